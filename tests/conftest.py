@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_shop import odd_tables
+from tests.rows import Inbox
 from tillhouse.operators.ordered import MIN_PIECE_ROWS_SETTING
 
 
@@ -15,6 +17,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .appName("tillhouse-tests")
         .config("spark.driver.memory", "4g")
+        # Tiny inputs need little memory, and touching less of it starts faster.
+        .config("spark.driver.extraJavaOptions", "-Xmn600m -XX:+UseParallelGC")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -32,6 +37,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def inbox(spark, tmp_path) -> Inbox:
+    """An input folder in which all tables exist and are empty."""
+    return Inbox(spark, tmp_path / "input")
+
+
+@pytest.fixture(scope="session")
+def odd_shop(spark, tmp_path_factory) -> Inbox:
+    """An input folder with a small shop that is full of awkward rows."""
+    folder = Inbox(spark, tmp_path_factory.mktemp("odd_shop"))
+    folder.add(**odd_tables())
+    return folder
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample shop at the sizes sf0.001, sf0.01 and sf0.1."""

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import SHOP_ZONE
+from tillhouse.functions.json_text import allow_repeated_keys, parse_document, text_at
 from tillhouse.functions.values import epoch_ms_or_null
-from tillhouse.plans.app_log import clean_records, parse_lines
+from tillhouse.operators.columns import with_computed
 from tillhouse.plans.traffic import page_views, with_lateness
 from tillhouse.sources.shop import Shop
 
@@ -23,8 +24,10 @@ def log_field_profile(spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE)
         for section, path in _SECTION_PATHS.items()
     ]
     day = shop.clock.day(epoch_ms_or_null(F.col("received_ms")))
+    allow_repeated_keys(spark)
     return (
-        clean_records(parse_lines(shop.app_log.read()))
+        with_computed(shop.app_log.read(), "document", parse_document("line"))
+        .where(text_at("document", "$.common.mid").isNotNull())
         .select(day.alias("dt"), F.inline(F.array(*sections)))
         .select("dt", "section", F.explode("members").alias("field", "value"))
         .groupBy("dt", "section", "field")

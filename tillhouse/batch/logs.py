@@ -84,8 +84,7 @@ def page_action_records(
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = Shop.open(spark, data_dir).app_log.read().select("seq", "line")
-    return app_log.parse_lines(lines).drop("document")
+    return app_log.parse_lines(Shop.open(spark, data_dir).app_log.read())
 
 
 def _length(list_name: str) -> Column:

@@ -1,75 +1,112 @@
-"""Strict reading of JSON text with Spark's variant type.
+"""Strict reading of JSON text.
 
-``from_json`` ignores trailing text and turns objects and booleans into strings, so it cannot tell
-a damaged line or a field of the wrong kind from a good one.
+On its own, ``from_json`` ignores trailing text, turns objects and booleans into strings, rejects
+quoted numbers and gives up on a whole list over one odd element. Spark's variant type can tell all
+of these apart but takes twice as long. So ``read_object`` trusts ``from_json`` only with texts in
+which nothing is irregular, and reads the few others again as variants.
+
+The expressions have a branch for every field of a schema. They are written as SQL, which reaches
+the JVM in one call where the same columns would take thousands.
 """
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
-
-from tillhouse.functions.values import parse_integer
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
-# How objects, lists and booleans begin once they are cast to text.
-_MAYBE_NOT_TEXT = r"^([\[{]|true|false)"
+_STRICT_OPTIONS = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'irregular')"""
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of several equal keys count. By default Spark rejects such an object."""
+    """Let the last of several equal keys count. By default variants reject such an object."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_document(text: Column) -> Column:
-    """Parse text that is exactly one standard JSON value into a variant; null otherwise.
+def read_object(column: str, schema: StructType) -> Column:
+    """Read text that is exactly one standard JSON object as a struct; null for any other text.
 
-    The parser stops after the first value. To notice trailing text, the value is parsed inside
-    a list, where a hash of the whole text has to come right after it.
+    Quotes around a number don't matter. A field that is absent or of the wrong kind is null.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(
-        F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    )
+    item = StructType([*schema, StructField("seal", LongType())]).simpleString()
+    sealed = f"items array<{item}>, irregular string"
+    value = "get(parsed.items, 0)"
+    members = ", ".join(f"{value}.{name} AS {name}" for name in schema.names)
+    choice = f"""
+        CASE WHEN parsed.irregular IS NULL
+              AND get(parsed.items, 1).seal = xxhash64({column})
+              AND ({_has_doubtful_text(value, schema)}) IS NOT TRUE
+             THEN if({value} IS NULL, NULL, struct({members}))
+             ELSE {_read_variant(column, schema)} END"""
+    parsed = f"from_json({_sealed(column)}, '{sealed}', {_STRICT_OPTIONS})"
+    return F.expr(_let("parsed", parsed, choice))
+
+
+def parse_document(column: str) -> Column:
+    """Parse text that is exactly one standard JSON value as a variant; null for any other text."""
+    return F.expr(_document(column))
 
-    def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return F.transform(F.array(sealed), unseal)[0]
+def text_at(column: str, path: str) -> Column:
+    """Return the string or number at a JSON path of a variant as text; null for other kinds."""
+    text = f"try_variant_get({column}, '{path}', 'string')"
+    return F.expr(_typed(text, StringType(), column, f"'{path}'"))
 
 
-def text_fields(document: Column, schema: StructType) -> Column:
-    """Give a document the shape of a schema, with every scalar as text.
+def _sealed(text: str) -> str:
+    """Put a text into a list, followed by its own hash.
 
-    The result is null unless the document is an object; so is every nested object or list that
-    is of the wrong kind.
+    Parsers stop after the first value. Here trailing text either breaks the list or takes the place
+    of the hash, which no text can contain itself.
     """
-    return F.try_variant_get(document, "$", _with_text_leaves(schema).simpleString())
+    return f"""concat('{{"items":[', {text}, ',{{"seal":', xxhash64({text}), '}}]}}')"""
 
 
-def typed_field(text: Column, data_type: DataType, document: Column, path: Column) -> Column:
-    """Convert the part of ``text_fields`` found at a JSON path to its declared type.
+def _let(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once, however often ``body`` uses its name."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-    Quotes around a number don't matter. A value of another kind becomes null.
-    """
+
+def _document(text: str) -> str:
+    is_intact = f"try_variant_get(sealed, '$.items[1].seal', 'bigint') = xxhash64({text})"
+    content = f"if({is_intact}, try_variant_get(sealed, '$.items[0]'), NULL)"
+    return _let("sealed", f"try_parse_json({_sealed(text)})", content)
+
+
+def _has_doubtful_text(value: str, data_type: DataType) -> str:
+    """Tell whether any string in a value could have been an object, a list or a boolean."""
     if isinstance(data_type, StructType):
-        members = [
-            typed_field(
-                text[field.name], field.dataType, document, F.concat(path, F.lit(f".{field.name}"))
-            ).alias(field.name)
-            for field in data_type
-        ]
-        return F.when(text.isNotNull(), F.struct(*members))
+        return " OR ".join(_has_doubtful_text(f"{value}.`{f.name}`", f.dataType) for f in data_type)
     if isinstance(data_type, ArrayType):
-        return F.transform(
-            text,
-            lambda element, index: typed_field(
-                element, data_type.elementType, document, F.format_string("%s[%d]", path, index)
-            ),
+        return f"exists({value}, element -> {_has_doubtful_text('element', data_type.elementType)})"
+    if isinstance(data_type, StringType):
+        return f"{value} LIKE '{{%' OR {value} LIKE '[%' OR {value} IN ('true', 'false')"
+    return "false"
+
+
+def _read_variant(text: str, schema: StructType) -> str:
+    texts = f"try_variant_get(document, '$', '{_with_text_leaves(schema).simpleString()}')"
+    typed = _typed("texts", schema, "document", "'$'")
+    return _let("document", _document(text), _let("texts", texts, typed))
+
+
+def _typed(text: str, data_type: DataType, document: str, path: str) -> str:
+    """Convert a value whose scalars are text, found at a path of the document, to its type."""
+    if isinstance(data_type, StructType):
+        members = ", ".join(
+            _typed(f"{text}.`{f.name}`", f.dataType, document, f"{path} || '.{f.name}'")
+            + f" AS `{f.name}`"
+            for f in data_type
         )
+        return f"if({text} IS NULL, NULL, struct({members}))"
+    if isinstance(data_type, ArrayType):
+        element = _typed("element", data_type.elementType, document, f"{path} || '[' || i || ']'")
+        return f"transform({text}, (element, i) -> {element})"
     if isinstance(data_type, StringType):
-        kind = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-        return F.when(~text.rlike(_MAYBE_NOT_TEXT), text).when(kind == "STRING", text)
-    return parse_integer(text, data_type.simpleString())
+        kind = f"schema_of_variant(try_variant_get({document}, {path}))"
+        return f"if({kind} RLIKE '^(OBJECT|ARRAY|BOOLEAN)', NULL, {text})"
+    return rf"if({text} RLIKE r'^-?\d+\z', try_cast({text} AS {data_type.simpleString()}), NULL)"
 
 
 def _with_text_leaves(data_type: DataType) -> DataType:

@@ -9,7 +9,6 @@ EPOCH_MS_LIMIT = 4_102_444_800_000
 
 # The patterns end in \z because $ would also accept a trailing line feed.
 _ID = r"^\d{1,18}\z"
-_INTEGER = r"^-?\d+\z"
 _AMOUNT = r"^-?\d{1,16}(\.\d{1,2})?\z"
 _TIME = r"^(19[7-9]\d|20\d\d)-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 _BIRTHDAY = r"^(19|20)\d\d-\d\d-\d\d\z"
@@ -24,11 +23,6 @@ def parse_id(text: Column) -> Column:
     return _read(text, _ID, "bigint")
 
 
-def parse_integer(text: Column, data_type: str = "bigint") -> Column:
-    """Read a whole number that fits the given type."""
-    return _read(text, _INTEGER, data_type)
-
-
 def parse_amount(text: Column) -> Column:
     """Read an amount of money with at most two decimals."""
     return _read(text, _AMOUNT, "decimal(18,2)")

@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
-from tillhouse.functions.json_text import (
-    allow_repeated_keys,
-    parse_document,
-    text_fields,
-    typed_field,
-)
+from tillhouse.functions.json_text import allow_repeated_keys, parse_document, read_object
 from tillhouse.functions.values import epoch_ms_or_null, parse_id
 from tillhouse.operators.columns import having, with_computed
 from tillhouse.operators.joins import lookup
@@ -23,42 +18,36 @@ _LINE = f"""
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's JSON ``document``, its typed fields, ``is_start`` and ``reason``.
+    """Return each line's ``seq`` and typed fields, with ``is_start`` and ``reason``.
 
     ``reason`` says why a line is unusable and is null for a clean one. Only unusable lines keep
     their text in ``line``.
     """
     allow_repeated_keys(lines.sparkSession)
-    schema = StructType.fromDDL(_LINE)
-    line, document, texts = F.col("line"), F.col("document"), F.col("_texts")
-    parsed = with_computed(lines, "document", parse_document(line))
-    parsed = with_computed(parsed, "_texts", text_fields(document, schema))
-    typed = parsed.withColumns(
-        {
-            field.name: typed_field(
-                texts[field.name], field.dataType, document, F.lit(f"$.{field.name}")
-            )
-            for field in schema
-        }
-    )
+    line, record = F.col("line"), F.col("record")
     reason = (
-        F.when(line.isNull() | ~line.rlike(r"[^ \t\r\n]"), "empty")
-        .when(texts.isNull(), "not_object")
-        .when(F.col("common").isNull(), "no_common")
-        .when(F.col("common.mid").isNull(), "no_mid")
+        F.when(record.isNull() & (line.isNull() | ~line.rlike(r"[^ \t\r\n]")), "empty")
+        .when(record.isNull(), "not_object")
+        .when(record["common"].isNull(), "no_common")
+        .when(record["common"]["mid"].isNull(), "no_mid")
     )
-    start_entries = F.try_variant_get(document, "$.start", "map<string,variant>")
-    return (
-        typed.withColumn("reason", reason)
-        .withColumns(
-            {
-                "line": F.when(F.col("reason").isNotNull(), line),
-                "is_start": F.coalesce(F.size(start_entries) > 0, F.lit(False)),
-                "displays": F.col("displays").cast(f"array<struct<{schemas.DISPLAY}>>"),
-                "ts": epoch_ms_or_null(F.col("ts")),
-            }
-        )
-        .drop("_texts")
+    # Only a start without its usual values needs a second look, to see whether it has keys at all.
+    start_entries = F.try_variant_get(parse_document("line"), "$.start", "map<string,variant>")
+    start = record["start"]
+    has_value = start["entry"].isNotNull() | start["loading_time"].isNotNull()
+    is_start = start.isNotNull() & (has_value | (F.size(start_entries) > 0))
+    parsed = with_computed(lines, "record", read_object("line", StructType.fromDDL(_LINE)))
+    return parsed.select(
+        "seq",
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), line).alias("line"),
+        is_start.alias("is_start"),
+        "record.common",
+        "record.start",
+        "record.page",
+        record["displays"].cast(f"array<struct<{schemas.DISPLAY}>>").alias("displays"),
+        "record.actions",
+        epoch_ms_or_null(record["ts"]).alias("ts"),
     )
 
 

@@ -29,6 +29,11 @@ class AppendedDataset(Source):
         self._file_schema = schema
         self._partition_column = partition.split()[0] if partition else None
 
+    @property
+    def file_columns(self) -> tuple[str, ...]:
+        """The columns without the one that only names partition folders."""
+        return column_names(self._file_schema)
+
     def read(self, before_batch: int | None = None) -> DataFrame:
         """Read the stored rows, optionally only those of micro-batches before the given one."""
         spark = self.location.spark

@@ -39,7 +39,7 @@ def start_log_split(shop: Shop, warehouse: Warehouse, run: Run) -> StreamingQuer
 
     def split(lines: DataFrame, batch_id: int) -> None:
         with (
-            cached(app_log.parse_lines(lines).drop("document")) as records,
+            cached(app_log.parse_lines(lines)) as records,
             cached(app_log.first_claims(records)) as claims,
         ):
             accepted = unseen(claims, warehouse.new_devices.read(before_batch=batch_id), ["mid"])
@@ -54,4 +54,4 @@ def start_log_split(shop: Shop, warehouse: Warehouse, run: Run) -> StreamingQuer
             writes = (partial(output.append, contents[output], batch_id) for output in outputs)
             run_together(shop.spark, *writes)
 
-    return job.start(job.follow(shop.app_log).select("seq", "line"), split)
+    return job.start(job.follow(shop.app_log), split)

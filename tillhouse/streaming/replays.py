@@ -7,6 +7,7 @@ interrupted replay resumes it.
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from tillhouse.warehouse import Warehouse
 
 _AUDIENCE = ("ar", "ch", "vc", "is_new")
 
+# Nobody waits for the single jumps of a replay, so it decides them in larger steps.
+_JUMP_CADENCE = timedelta(minutes=2)
+
 
 def replay(
     shop: Shop,
@@ -156,7 +160,7 @@ def user_jump_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Find the entry pages from which visitors bounced, each with its reason."""
-    warehouse = replay(Shop.open(spark, data_dir), ["jumps"], output_dir)
+    warehouse = replay(Shop.open(spark, data_dir), ["jumps"], output_dir, cadence=_JUMP_CADENCE)
     return warehouse.jumps.read().select("seq", "mid", "ts", *_AUDIENCE, "page.page_id", "reason")
 
 
@@ -218,7 +222,8 @@ def visitor_stats_stream(
 ) -> DataFrame:
     """Find first visits and bounces, and total them with the page views every ten seconds."""
     jobs = ["unique_visits", "jumps", "visitor_stats"]
-    return replay(Shop.open(spark, data_dir), jobs, output_dir).visitor_stats.read()
+    warehouse = replay(Shop.open(spark, data_dir), jobs, output_dir, cadence=_JUMP_CADENCE)
+    return warehouse.visitor_stats.read()
 
 
 def product_stats_stream(

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse import schemas
-from tillhouse.functions.event_time import LIVE_LATENESS, duration, event_window, with_event_time
+from tillhouse.functions.clock import millis
+from tillhouse.functions.event_time import (
+    LIVE_LATENESS,
+    duration,
+    event_ms_of,
+    event_window,
+    with_event_time,
+)
 from tillhouse.functions.measures import total
 from tillhouse.operators.columns import having
 from tillhouse.operators.joins import unseen
@@ -50,25 +57,32 @@ def start_unique_visits(
 
 
 def start_jumps(
-    shop: Shop, warehouse: Warehouse, run: Run, lateness: timedelta = LIVE_LATENESS
+    shop: Shop,
+    warehouse: Warehouse,
+    run: Run,
+    lateness: timedelta = LIVE_LATENESS,
+    cadence: timedelta = timedelta(seconds=10),
 ) -> StreamingQuery:
     """Store the entry pages that no further page of the visit follows within ten seconds.
 
-    Views wait in the state store, in windows of twice the wait that overlap by half. When the
-    watermark releases a window, it holds all that can decide the entries of its first half. So
-    state is spread by view and not by device, and no task has to buffer a device's views.
+    Views wait in the state store, in windows that start every ``cadence`` and reach ten seconds
+    into the next. When the watermark releases a window, it holds all that can decide the entries
+    before that overlap. So state is spread by view, and no task has to buffer a device's views.
+
+    A longer cadence stores fewer views twice but reports later. The first start fixes it.
     """
     job = StreamJob(shop.spark, run, "jumps", warehouse.jumps)
-    wait = traffic.JUMP_WAIT
+    cadence = timedelta(milliseconds=job.decide_once("cadence", lambda: millis(cadence)))
+    length = cadence + traffic.JUMP_WAIT
     views = shop.page_log.map(traffic.page_views)
-    job.flush_after([views], 2 * wait + lateness)
+    job.flush_after([views], length + lateness)
 
     record = F.struct(*schemas.column_names(schemas.PAGE_LOG))
-    in_first_half = F.col("event_time") < F.col("window.start") + F.expr(f"INTERVAL {duration(wait)}")
+    is_decided_here = F.col("ts") < event_ms_of(F.col("window.start")) + millis(cadence)
     released = (
         job.watermarked(job.follow(views), lateness)
-        .withColumns({"window": event_window(2 * wait, wait), "is_entry": traffic.is_entry()})
-        .withColumn("candidate", F.when(F.col("is_entry") & in_first_half, record))
+        .withColumns({"window": event_window(length, cadence), "is_entry": traffic.is_entry()})
+        .withColumn("candidate", F.when(F.col("is_entry") & is_decided_here, record))
         .groupBy("window", "mid", "ts", "seq", "is_entry", "candidate")
         .count()
     )
@@ -118,7 +132,12 @@ def start_view_dedup(shop: Shop, warehouse: Warehouse, run: Run) -> StreamingQue
 
     def keep_new(views: DataFrame, batch_id: int) -> None:
         firsts = views.groupBy(*content).agg(F.min("seq").alias("seq"))
-        with cached(firsts.withColumn("dt", shop.clock.day(F.col("ts")))) as messages:
+        messages = firsts.withColumn("dt", shop.clock.day(F.col("ts")))
+        if batch_id == 0:
+            # The first micro-batch may be a whole backlog, and has nothing to be compared with.
+            dataset.append(messages, batch_id)
+            return
+        with cached(messages):
             history = stored_on_days_of(dataset, messages, batch_id)
             dataset.append(unseen(messages, history, content), batch_id)
 

@@ -66,6 +66,10 @@ class Warehouse:
         self.order_values = AppendedDataset(root / "order_values", schemas.ORDER_VALUES, _BY_DAY)
         self.hourly_gmv = KeyedTable(root / "hourly_gmv", schemas.HOURLY_GMV, ["dt", "hour_of_day"])
 
+    def datasets(self) -> dict[str, AppendedDataset | KeyedTable]:
+        """Return all datasets by name, with the rows of all dimension tables as ``dimensions``."""
+        return {**vars(self), "dimensions": self.dimensions.rows}
+
     def row_counts(self) -> DataFrame:
         """Count the stored rows of the core datasets, each labelled by the step that fills it."""
         datasets = {
