@@ -57,6 +57,8 @@ def _split_rows(table: pa.Table) -> list[tuple[str, list]]:
     floating = {field.name for field in table.schema if pa.types.is_floating(field.type)}
     rows = []
     for row in table.to_pylist():
-        exact = [sorted(v) if isinstance(v, list) else v for k, v in row.items() if k not in floating]
+        exact = [v for k, v in row.items() if k not in floating]
+        # Maps arrive as lists of entries, in no particular order.
+        exact = [sorted(v) if isinstance(v, list) else v for v in exact]
         rows.append((repr(exact), [v for k, v in row.items() if k in floating]))
     return sorted(rows, key=lambda row: row[0])

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.odd_shop import odd_tables
 from tests.rows import Inbox
-from tillhouse.operators.ordered import MIN_PIECE_ROWS_SETTING
+from tillhouse.session import MIN_PIECE_ROWS_SETTING
 
 
 @pytest.fixture(scope="session")

@@ -191,19 +191,22 @@ class _Maker(Random):
             def created(offsets, at=at, order_id=order_id):
                 if order_id < len(_EDGE_TIMES):
                     return {"create_time": _EDGE_TIMES[order_id]}
-                return {"create_time": self.rarely(time_text(at + self.choice(offsets)), _ODD_TIMES)}
+                text = time_text(at + self.choice(offsets))
+                return {"create_time": self.rarely(text, _ODD_TIMES)}
 
             headers.append(self.header(order_id, user_id) | created([0]))
             for _ in range(40 if order_id == 5 else self.choice([0, 1, 2, 2, 4])):
                 lines.append(self.line(len(lines), order_id) | created([0, 0, 0, -5, 5, -6, 6]))
             for _ in range(self.choice([0, 1, 1, 2])):
-                payments.append(self.payment(len(payments), order_id) | created([0, 60, 900, -1, 901]))
+                payment = self.payment(len(payments), order_id)
+                payments.append(payment | created([0, 60, 900, -1, 901]))
             for table in self.choices([*_EVENT_TABLES, "cart_info", "other"], k=3):
                 number = sum(event["source_table"] == table for event in events)
                 event = self.sku_event(number, table, order_id, user_id)
                 events.append(event | created([0, 1, -DAY, -DAY - 1]))
         tables = {"order_info": headers, "order_detail": lines, "payment_info": payments}
-        return {name: self.delivered(rows) for name, rows in (tables | {"sku_events": events}).items()}
+        tables["sku_events"] = events
+        return {name: self.delivered(rows) for name, rows in tables.items()}
 
     def header(self, order_id, user_id):
         amounts = ["total_amount", "feight_fee", "coupon_reduce_amount", "original_total_amount"]
@@ -217,7 +220,8 @@ class _Maker(Random):
         }
 
     def line(self, detail_id, order_id):
-        amounts = ["order_price", "split_total_amount", "split_coupon_amount", "split_activity_amount"]
+        splits = ["split_total_amount", "split_coupon_amount", "split_activity_amount"]
+        amounts = ["order_price", *splits]
         return {
             "id": detail_id,
             "order_id": self.rarely(order_id, (None, 999)),
@@ -269,7 +273,7 @@ class _Maker(Random):
             "dim_sku_info": [self.sku(n) for n in range(1, 15) if n != 3],
             "dim_spu_info": [{"id": n, "spu_name": name} for n, name in enumerate(spu_names, 1)],
             "dim_base": [
-                {"id": n, "base_table": table, "dim_name": self.rarely(f"{table} {n}"), "iso_code": "X"}
+                dict(id=n, base_table=table, dim_name=self.rarely(f"{table} {n}"), iso_code="X")
                 for table, n in keys
             ],
         }
@@ -289,7 +293,7 @@ class _Maker(Random):
         makers = {
             "sku_info": lambda n: self.sku(n) | {"weight": n},
             "user_info": lambda n: self.user(n) | {"email": "nobody@example.com"},
-            "order_info": lambda n: {"id": n, "order_status": self.rarely(self.randint(1001, 1007))},
+            "order_info": lambda n: dict(id=n, order_status=self.rarely(self.randint(1001, 1007))),
             "base_trademark": lambda n: {"id": n},
         }
         current = {}
@@ -300,8 +304,9 @@ class _Maker(Random):
             current[key] = self.rarely(after)
             at = self.choice([0, 10, 12 * HOUR - 0.001, 12 * HOUR, self.start_time()])
             record = change(0, table, op, None if op == "d" else after, before, at)
-            topics = ["server", "server.shop", "server.shop.", f"s.shop_test.{table}", f".shop.{table}.x"]
+            topics = ["s", "s.shop", "s.shop.", f"s.shop_test.{table}", f".shop.{table}.x"]
             flaws = [*({"topic": topic} for topic in topics), {"op": "t"}, {"op": None}]
-            records.append(record | self.rarely({}, [*flaws, {"ts_ms": -5}, {"ts_ms": 2**62}], 0.15))
+            flaws += [{"ts_ms": -5}, {"ts_ms": 2**62}]
+            records.append(record | self.rarely({}, flaws, chance=0.15))
         self.shuffle(facts := records[:-250])
         return self.delivered(facts[::2] + records[-250:] + facts[1::2], numbered=True)

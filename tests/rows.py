@@ -52,9 +52,9 @@ def time_text(seconds: int) -> str:
     return str(NOON + timedelta(seconds=seconds))
 
 
-def view(seq, at, mid="m", came_from=None, page_id="home", sku=None, search=None, **columns) -> dict:
+def view(seq, at, mid="m", came_from=None, sku=None, search=None, **columns) -> dict:
     """A page view; an entry unless it ``came_from`` a page."""
-    page = {"page_id": page_id, "last_page_id": came_from, "during_time": 100}
+    page = {"page_id": "home", "last_page_id": came_from, "during_time": 100}
     if sku is not None:
         page |= {"page_id": "good_detail", "item": str(sku), "item_type": "sku_id"}
     if search is not None:
@@ -89,4 +89,5 @@ def change(seq, table, op="c", after=None, before=None, at=0) -> dict:
 
 def rule(seq, table, sink_type, sink_table, columns, on="insert", op="c", at=-DAY, **more) -> dict:
     sink = {"sink_type": sink_type, "sink_table": sink_table, "sink_columns": columns, **more}
-    return {"seq": seq, "ts_ms": ms(at), "op": op, "source_table": table, "operate_type": on, **sink}
+    key = {"source_table": table, "operate_type": on}
+    return {"seq": seq, "ts_ms": ms(at), "op": op, **key, **sink}

@@ -17,7 +17,7 @@ def route_rules_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find lost, reordered and redelivered changes by comparing each with the row's previous one."""
+    """Find lost, reordered and redelivered changes by comparing each with its row's last one."""
     # Maps cannot be compared, but their sorted entries can.
     change = F.struct(
         "change_type",

@@ -43,7 +43,7 @@ def late_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_visitor_flag_audit(spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE) -> DataFrame:
-    """Compare, per day, the devices that claim to be new with those really seen for the first time."""
+    """Compare, per day, the devices that claim to be new with those seen for the first time."""
     shop = Shop.open(spark, data_dir, zone)
     device_days = (
         page_views(shop.page_log.read())

@@ -17,7 +17,8 @@ def order_join_misses(spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE)
     shop = Shop.open(spark, data_dir, zone)
     created = shop.clock.epoch_ms(F.col("create_time"))
     own_ms, header_ms = F.col("own_ms"), F.col("header_ms")
-    headers = once_per_id(shop.order_info.read().select("id", created.alias("header_ms")), "order_id")
+    headers = shop.order_info.read().select("id", created.alias("header_ms"))
+    headers = once_per_id(headers, "order_id")
     lines, payments = (
         source.read().select("id", "order_id", created.alias("own_ms"))
         for source in (shop.order_detail, shop.payment_info)
@@ -45,7 +46,8 @@ def order_join_misses(spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE)
     )
 
     def lost(table: str, rows: DataFrame, reason: Column) -> DataFrame:
-        named = rows.select(F.lit(table).alias("source_table"), "id", "order_id", reason.alias("reason"))
+        source = F.lit(table).alias("source_table")
+        named = rows.select(source, "id", "order_id", reason.alias("reason"))
         return having(named, "reason")
 
     # Redeliveries are dropped last, when only the few lost records are left to shuffle.
@@ -113,7 +115,8 @@ def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     confirmed = having(shop.payment_info.read(), "callback_time")
     payments = per_order(confirmed, "total_amount", "payment_ct", "paid_amount")
     headers = shop.order_info.read().select("id", "total_amount", "feight_fee")
-    orders = lookup(lookup(once_per_id(headers, "order_id"), lines, "order_id"), payments, "order_id")
+    orders = lookup(once_per_id(headers, "order_id"), lines, "order_id")
+    orders = lookup(orders, payments, "order_id")
 
     owed = F.col("total_amount")
     freight = F.coalesce("feight_fee", F.lit(0))

@@ -10,5 +10,6 @@ WITH sections AS (
 )
 SELECT dt, section, field, count(*) AS line_ct,
        count(*) FILTER (
-           json_type(part, '/' || replace(replace(field, '~', '~0'), '/', '~1')) = 'NULL') AS null_ct
+           json_type(part, '/' || replace(replace(field, '~', '~0'), '/', '~1')) = 'NULL'
+       ) AS null_ct
 FROM members GROUP BY dt, section, field

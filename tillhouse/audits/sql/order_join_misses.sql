@@ -3,7 +3,7 @@ joined AS ${order_lines},
 verdicts AS (
     SELECT 'order_info' AS source_table, id, id AS order_id,
            CASE WHEN t IS NULL THEN 'bad_time'
-                WHEN NOT EXISTS (SELECT 1 FROM order_detail l WHERE l.order_id = h.id) THEN 'no_line'
+                WHEN NOT EXISTS (FROM order_detail l WHERE l.order_id = h.id) THEN 'no_line'
                 WHEN id NOT IN (SELECT order_id FROM joined) THEN 'outside_bound' END AS reason
     FROM headers h
     UNION

@@ -46,7 +46,8 @@ def order_status_timeline(
         ["order_id"],
     )
     status = F.when(~is_delete(), F.col("after_row")["order_status"])
-    steps = changes_by_id(Shop.open(spark, data_dir).changes.read(), "order_info", "order_id").select(
+    changes = Shop.open(spark, data_dir).changes.read()
+    steps = changes_by_id(changes, "order_info", "order_id").select(
         "order_id",
         *(
             F.when(status == code, F.col("ts_ms")).alias(f"{stage}_ms")

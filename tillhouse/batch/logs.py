@@ -16,7 +16,8 @@ from tillhouse.storage.replaced import replace_days, replace_table
 
 def log_dirty_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the raw lines that cannot be used, each with its reason, for repair and replay."""
-    return replace_table(app_log.dirty_lines(_records(spark, data_dir)), output_dir, "log_quarantine")
+    dirty = app_log.dirty_lines(_records(spark, data_dir))
+    return replace_table(dirty, output_dir, "log_quarantine")
 
 
 def log_start_records(

@@ -31,14 +31,12 @@ def product_stats_rebuild(
     output_dir: str | None = None,
     days: DayRange = ALL_DAYS,
     zone: str = SHOP_ZONE,
-    labelled: bool = True,
 ) -> DataFrame:
-    """Rebuild the ten-second product statistics, with product names unless ``labelled`` is off."""
+    """Rebuild the ten-second product statistics, with product names."""
     shop = Shop.open(spark, data_dir, zone).around(days)
-    dimensions = shop.dimensions if labelled else shop.dimensions.only()
     events = with_event_time(product_stats.all_events(shop))
     partial = product_stats.subtotals(events, event_window())
-    windows = product_stats.product_windows(partial, dimensions, shop.clock)
+    windows = product_stats.product_windows(partial, shop.dimensions, shop.clock)
     return replace_days(windows, output_dir, "product_windows", days)
 
 

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from tillhouse.catalog import queries
 from tillhouse.functions.clock import SHOP_ZONE, DayRange, ShopClock
 from tillhouse.reports.revenue import TODAY, gmv_of_dates
 from tillhouse.session import build_session
+from tillhouse.sources.jdbc import database_dimensions
 from tillhouse.sources.kafka import with_topics
 from tillhouse.sources.shop import Shop
 from tillhouse.storage.appended import AppendedDataset
@@ -43,7 +45,8 @@ def _build(args: argparse.Namespace) -> None:
     """Build or catch up all core layers from the raw inputs, and show their sizes."""
     options = _given(args, _JOB_OPTIONS)
     spark = build_session()
-    chain.build_warehouse(spark, args.input, args.warehouse, _run(args), args.zone, **options).show()
+    run = _run(args)
+    chain.build_warehouse(spark, args.input, args.warehouse, run, args.zone, **options).show()
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -53,6 +56,8 @@ def _stream(args: argparse.Namespace) -> None:
     shop = Shop.open(spark, args.input, args.zone)
     if args.topic:
         shop = with_topics(shop, args.kafka, dict(args.topic))
+    if args.dimensions_jdbc:
+        shop = replace(shop, dimensions=database_dimensions(spark, args.dimensions_jdbc))
     shop = chain.fed_by(args.after, shop, warehouse)
     chain.run_jobs(args.jobs, shop, warehouse, _run(args), **_given(args, _JOB_OPTIONS))
 
@@ -166,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--table", help="the database.table that table_capture follows")
     stream.add_argument("--kafka", default="localhost:9092", help="bootstrap servers for --topic")
     stream.add_argument("--topic", type=_assignment, action="append", metavar="INPUT=TOPIC")
+    stream.add_argument("--dimensions-jdbc", metavar="URL", help="read dimensions from a database")
 
     query = add("query", _query, reads, shows)
     query.add_argument("name", choices=list(queries()), metavar="NAME")

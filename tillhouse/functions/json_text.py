@@ -31,11 +31,11 @@ def read_object(column: str, schema: StructType) -> Column:
     """
     item = StructType([*schema, StructField("seal", LongType())]).simpleString()
     sealed = f"items array<{item}>, irregular string"
-    value = "get(parsed.items, 0)"
+    value = "get(parsed.items, 1)"
     members = ", ".join(f"{value}.{name} AS {name}" for name in schema.names)
     choice = f"""
         CASE WHEN parsed.irregular IS NULL
-              AND get(parsed.items, 1).seal = xxhash64({column})
+              AND {_is_intact(column, "get(parsed.items, {}).seal")}
               AND ({_has_doubtful_text(value, schema)}) IS NOT TRUE
              THEN if({value} IS NULL, NULL, struct({members}))
              ELSE {_read_variant(column, schema)} END"""
@@ -55,12 +55,18 @@ def text_at(column: str, path: str) -> Column:
 
 
 def _sealed(text: str) -> str:
-    """Put a text into a list, followed by its own hash.
+    """Put a text into a list, between two copies of its hash.
 
-    Parsers stop after the first value. Here trailing text either breaks the list or takes the place
-    of the hash, which no text can contain itself.
+    Parsers stop after the first value. Here anything more than one value either breaks the list or
+    displaces a hash, and no text can contain its own hash.
     """
-    return f"""concat('{{"items":[', {text}, ',{{"seal":', xxhash64({text}), '}}]}}')"""
+    seal = f"""'{{"seal":', xxhash64({text}), '}}'"""
+    return f"""concat('{{"items":[', {seal}, ',', {text}, ',', {seal}, ']}}')"""
+
+
+def _is_intact(text: str, seal_at: str) -> str:
+    """Check both seals, given an expression for the seal at the list index ``{}``."""
+    return " AND ".join(f"{seal_at.format(index)} = xxhash64({text})" for index in (0, 2))
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -69,8 +75,8 @@ def _let(name: str, value: str, body: str) -> str:
 
 
 def _document(text: str) -> str:
-    is_intact = f"try_variant_get(sealed, '$.items[1].seal', 'bigint') = xxhash64({text})"
-    content = f"if({is_intact}, try_variant_get(sealed, '$.items[0]'), NULL)"
+    is_intact = _is_intact(text, "try_variant_get(sealed, '$.items[{}].seal', 'bigint')")
+    content = f"if({is_intact}, try_variant_get(sealed, '$.items[1]'), NULL)"
     return _let("sealed", f"try_parse_json({_sealed(text)})", content)
 
 

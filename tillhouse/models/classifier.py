@@ -18,8 +18,10 @@ _PENALTY = 10.0
 
 
 def traits(features: Mapping[str, Column]) -> Column:
-    """Describe a row as ``name=value`` tokens. Null is a value, and an unseen value has no effect."""
-    tokens = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in features.items()]
+    """Describe a row as ``name=value`` tokens. Null is a value; an unseen one has no effect."""
+    tokens = [
+        F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in features.items()
+    ]
     return F.array(*tokens)
 
 

@@ -1,7 +1,7 @@
 """Forecasting the demand for each sku."""
 
 from datetime import date, timedelta
-from statistics import fmean, median
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from tillhouse.sources.shop import Shop
 from tillhouse.storage.scratch import materialize
 
 _HALF_LIFE_DAYS = 14
+_MAX_GROWTH = 1.25
+_WEEK = timedelta(weeks=1)
 
 
 def sku_demand_forecast(
@@ -23,7 +25,7 @@ def sku_demand_forecast(
     """Forecast each sku's ordered units for the days from ``cutoff`` on, next to the actual ones.
 
     A sku sells too rarely to show a weekly rhythm of its own. So the shop's demand is forecast by
-    weekday, and is divided among the skus by their shares, with recent days counting more.
+    weekday and growth, and is divided among the skus by their shares, recent days counting more.
     """
     lines = having(Shop.open(spark, data_dir).order_detail.read(), "sku_id")
     lines = with_required(lines.where(F.col("sku_num") > 0), "dt", parse_day(F.col("create_time")))
@@ -49,9 +51,23 @@ def sku_demand_forecast(
 
 
 def _expected_units(history: dict[date, int], target: date) -> float:
-    """Average the last four such weekdays, with the typical recent day counted as one more."""
-    recent = sorted(history)[-28:]
+    """Average the last four such weekdays, with the average recent day counted as one more.
+
+    Every day is first scaled by the growth since then.
+    """
+    recent = {day: history[day] for day in sorted(history)[-28:]}
     if not recent:
         return 0.0
-    typical = median(history[day] for day in recent)
-    return fmean([typical, *(history[day] for day in recent if day.weekday() == target.weekday())])
+    growth = _weekly_growth(recent)
+    scaled = {day: n * growth ** min((target - day) / _WEEK, 4) for day, n in recent.items()}
+    same_weekday = [n for day, n in scaled.items() if day.weekday() == target.weekday()]
+    return fmean([fmean(scaled.values()), *same_weekday])
+
+
+def _weekly_growth(history: dict[date, int]) -> float:
+    """Compare days with the same weekday a week before, limited so that one sale is no trend."""
+    paired = [day for day in history if day - _WEEK in history]
+    if not paired:
+        return 1.0
+    growth = sum(history[day] for day in paired) / sum(history[day - _WEEK] for day in paired)
+    return min(max(growth, 1 / _MAX_GROWTH), _MAX_GROWTH)

@@ -33,7 +33,8 @@ def device_user_identity(
 
     # Every device has one owner, so counting devices by owner counts each once.
     users = links.groupBy("uid").agg(F.count_if(F.col("uid") == F.col("owner")).alias("owned"))
-    members = lookup(users, components, "uid").withColumn("component", F.coalesce("component", "uid"))
+    component = F.coalesce("component", "uid")
+    members = lookup(users, components, "uid").withColumn("component", component)
     groups = members.groupBy("component").agg(
         F.min("uid").alias("group_id"),
         F.count("*").alias("user_ct"),
@@ -43,10 +44,11 @@ def device_user_identity(
 
 
 def sku_browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank skus by the browsing that flows to them: PageRank over moves from one sku to the next."""
+    """Rank skus by the browsing that flows to them: PageRank over the moves from sku to sku."""
     views = page_views(Shop.open(spark, data_dir).page_log.read())
     clicked = materialize(clicks(views).select("mid", "ts", "seq", "sku_id"))
-    moves = scan_in_order(clicked, ["mid"], ["ts", "seq"], last=last_before(F.struct("ts", "sku_id")))
+    last_click = last_before(F.struct("ts", "sku_id"))
+    moves = scan_in_order(clicked, ["mid"], ["ts", "seq"], last=last_click)
     edges = (
         moves.where(F.col("ts") - F.col("last.ts") <= millis(IDLE_LIMIT))
         .select(F.col("last.sku_id").alias("source"), F.col("sku_id").alias("target"))

@@ -74,7 +74,7 @@ def _linked_offers(history: DataFrame, audiences: DataFrame) -> DataFrame:
         inner_lookup(history, favourites, "uid")
         .withColumn("other", F.explode("favourites"))
         # Two favourites meet twice; count them once, like every other pair.
-        .where(~F.array_contains("favourites", F.col("sku_id")) | (F.col("sku_id") < F.col("other")))
+        .where("NOT array_contains(favourites, sku_id) OR sku_id < other")
     )
     both_ways = [
         F.struct(F.col(source).alias("sku_id"), F.col(target).alias("linked"))

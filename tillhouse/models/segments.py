@@ -41,7 +41,8 @@ def buyer_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> Dat
     points = _with_features(buyers)
     with cached(points.select("features")) as features:
         # k-means can settle in a poor local optimum, so the best of a few starts is kept.
-        fits = [KMeans(k=segments, seed=n, maxIter=50, tol=0.01).fit(features) for n in range(_ATTEMPTS)]
+        kmeans = KMeans(k=segments, maxIter=50, tol=0.01)
+        fits = [kmeans.fit(features, {kmeans.seed: seed}) for seed in range(_ATTEMPTS)]
         model = min(fits, key=lambda fit: fit.summary.trainingCost)
     spending = [centre[_MEASURES.index("amount")] for centre in model.clusterCenters()]
     by_spending = sorted(range(len(spending)), key=spending.__getitem__)

@@ -1,17 +1,12 @@
-"""Dimension lookups, key matching and the interval join."""
+"""Dimension lookups and filters by key."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import millis
 from tillhouse.operators.columns import with_computed
 
-# A time bucket is this many times as long as the join interval, so one row in eight needs two.
-_INTERVALS_PER_BUCKET = 8
-
 
 def lookup(rows: DataFrame, dimension: DataFrame, key: str, found: str | None = None) -> DataFrame:
     """Add the columns of a dimension with one row per key. A miss gives nulls and drops nothing.
@@ -64,52 +59,3 @@ def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how
     other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
     same = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]
     return rows.join(other_keys, same, how)
-
-
-def interval_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    earliest: timedelta,
-    latest: timedelta,
-    how: str = "inner",
-) -> DataFrame:
-    """Pair rows with equal keys where the right comes ``earliest`` to ``latest`` after the left.
-
-    Both ends are included, repeats multiply and null keys never match. ``how`` is ``inner`` or
-    ``left``. The sides, tables or watermarked streams, need ``event_ms`` and ``event_time`` and
-    share no other column but the keys. The right side's time is returned as ``matched_ms``.
-
-    A coarse time bucket is part of the join key. It spreads a key that is busy all the time over
-    many tasks, and keeps its rows from being compared with partners that are hours away.
-    """
-    low, high = millis(earliest), millis(latest)
-    width = _INTERVALS_PER_BUCKET * max(high - low, 1)
-    ms = F.col("event_ms")
-    reachable = F.sequence(F.floor((ms - high) / width), F.floor((ms - low) / width))
-
-    join_keys = [*keys, "_bucket"]
-    renamed = {name: f"_right_{name}" for name in (*join_keys, "event_time")}
-    left = left.withColumn("_bucket", F.floor(ms / width))
-    right = right.withColumn("_bucket", F.explode(reachable))
-    right = right.withColumnsRenamed({**renamed, "event_ms": "matched_ms"})
-
-    time = F.col("event_time")
-    in_interval = F.col(renamed["event_time"]).between(
-        time + F.expr(f"INTERVAL {low} MILLISECONDS"),
-        time + F.expr(f"INTERVAL {high} MILLISECONDS"),
-    )
-    same_keys = [F.col(key) == F.col(renamed[key]) for key in join_keys]
-    joined = left.join(right, [*same_keys, in_interval], how)
-    return joined.drop("_bucket", "event_time", *renamed.values())
-
-
-def salted(many: DataFrame, few: DataFrame, row_id: str, ways: int) -> tuple[DataFrame, DataFrame]:
-    """Add a join key ``salt`` that spreads each key of ``many`` over several tasks.
-
-    The rows of ``few`` are repeated for every salt, so an inner join returns the same pairs.
-    """
-    return (
-        many.withColumn("salt", F.pmod(F.hash(row_id), F.lit(ways))),
-        few.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1)))),
-    )

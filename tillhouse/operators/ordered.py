@@ -14,10 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Session setting: keys are not cut into pieces of fewer rows than this.
-MIN_PIECE_ROWS_SETTING = "spark.tillhouse.minPieceRows"
+from tillhouse.session import min_piece_rows, task_count
 
-_MIN_PIECE_ROWS = 20_000
 _PIECES_PER_TASK = 4
 _MAX_PIECES = 8192
 _SAMPLES_PER_PIECE = 20
@@ -138,12 +136,9 @@ def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
 def _cuts_of_hot_keys(rows: DataFrame, position: Column) -> list[list[int]]:
     """Cut the line of positions evenly, and keep the cuts of keys that fill a whole piece."""
     spark = rows.sparkSession
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    min_rows = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(_MIN_PIECE_ROWS)))
     row_count = rows.count()
-    pieces = min(tasks * _PIECES_PER_TASK, row_count // min_rows, _MAX_PIECES)
+    wanted = min(task_count(spark) * _PIECES_PER_TASK, _MAX_PIECES)
+    pieces = min(wanted, row_count // min_piece_rows(spark))
     if pieces < 3:
         return []
     fraction = min(1.0, pieces * _SAMPLES_PER_PIECE / row_count)

@@ -29,8 +29,9 @@ def learn_dictionary(runs: DataFrame) -> DataFrame:
         .where(F.col("uses") >= _MIN_WORD_USES)
         .select("word")
     )
-    checked = known.withColumns({"head": F.substring("word", 1, 2), "tail": F.substring("word", 3, 2)})
-    for half in ("head", "tail"):
+    halves = {"head": F.substring("word", 1, 2), "tail": F.substring("word", 3, 2)}
+    checked = known.withColumns(halves)
+    for half in halves:
         checked = lookup(checked, known.toDF(half), half, found=f"{half}_is_word")
     return checked.where(~(F.col("head_is_word") & F.col("tail_is_word"))).select("word")
 

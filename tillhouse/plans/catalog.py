@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions.values import typed_entries
 from tillhouse.operators.joins import lookup
+from tillhouse.session import fits_broadcast
 from tillhouse.sources.changes import changes_by_id, is_delete
 from tillhouse.sources.dimensions import Dimensions
 
@@ -19,6 +20,18 @@ def with_product_names(skus: DataFrame, dimensions: Dimensions) -> DataFrame:
     return named.withColumn("complete", complete).drop("_spu", "_trademark", "_category")
 
 
+def with_sku_labels(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Add each row's sku with its product names, and whether that sku is ``in_catalog``.
+
+    A small catalogue is broadcast table by table and the rows stay where they are. A large one is
+    put together first, so that the rows are shuffled once and not once per table.
+    """
+    skus = dimensions.skus()
+    if fits_broadcast(skus):
+        return with_product_names(lookup(rows, skus, "sku_id", found="in_catalog"), dimensions)
+    return lookup(rows, with_product_names(skus, dimensions), "sku_id", found="in_catalog")
+
+
 def sku_changes(changes: DataFrame) -> DataFrame:
     """Return the changes of the sku table with typed attributes and a flag ``deleted``."""
     return changes_by_id(changes, "sku_info", "sku_id").select(

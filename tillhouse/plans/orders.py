@@ -10,8 +10,9 @@ from tillhouse.functions.clock import ShopClock, age_on, millis
 from tillhouse.functions.event_time import with_event_time
 from tillhouse.functions.values import parse_birthday
 from tillhouse.operators.columns import with_required
-from tillhouse.operators.joins import inner_lookup, interval_join, lookup, salted
-from tillhouse.plans.catalog import with_product_names
+from tillhouse.operators.intervals import UNSALTED, Salting, interval_join
+from tillhouse.operators.joins import inner_lookup, lookup
+from tillhouse.plans.catalog import with_sku_labels
 from tillhouse.sources.dimensions import Dimensions
 from tillhouse.sources.shop import Shop
 
@@ -20,6 +21,7 @@ LINE_BOUND = timedelta(seconds=5)
 
 # A payment counts if it follows its order within this time.
 PAYMENT_BOUND = timedelta(minutes=15)
+_PAYMENT_INTERVAL = (timedelta(0), PAYMENT_BOUND)
 
 
 def timed(rows: DataFrame, clock: ShopClock, column: str = "create_time") -> DataFrame:
@@ -47,20 +49,19 @@ def join_lines(
     lines: DataFrame,
     clock: ShopClock,
     lateness: timedelta | None = None,
-    spread: int = 1,
+    saltings: tuple[Salting, Salting] = UNSALTED,
 ) -> DataFrame:
     """Pair each header with the lines that were created with it.
 
     Times in the result, the day ``dt`` among them, are the header's. Streams need a ``lateness``
-    to bound their state. Their joins cannot be split at run time as those of tables are, so
-    ``spread`` deals the lines of every order out to that many tasks.
+    to bound their state.
     """
     headers = timed(headers, clock).withColumnRenamed("id", "order_id")
-    headers = headers.drop("expire_time", "operate_time")
-    lines = timed(lines, clock).withColumnRenamed("id", "detail_id").drop("create_time")
-    lines, headers, keys = _prepare(lines, headers, lateness, spread)
-    pairs = interval_join(headers, lines, keys, -LINE_BOUND, LINE_BOUND)
-    return pairs.drop("salt", "matched_ms").withColumn("dt", clock.day(F.col("event_ms")))
+    headers = with_event_time(headers.drop("expire_time", "operate_time"), lateness)
+    lines = timed(lines, clock).withColumnRenamed("id", "detail_id")
+    lines = with_event_time(lines.drop("create_time"), lateness)
+    pairs = interval_join(headers, lines, "order_id", -LINE_BOUND, LINE_BOUND, saltings=saltings)
+    return pairs.drop("matched_ms").withColumn("dt", clock.day(F.col("event_ms")))
 
 
 def order_lines(shop: Shop) -> DataFrame:
@@ -75,7 +76,7 @@ def classified_lines(shop: Shop) -> DataFrame:
 
 
 def purchases(shop: Shop) -> DataFrame:
-    """Return order lines with the buyer and ``event_ms`` of their header, whatever their own time."""
+    """Return lines with the buyer and ``event_ms`` of their header, whatever their own time."""
     headers = timed(shop.order_info.read(), shop.clock).select("id", "user_id", "event_ms")
     return inner_lookup(shop.order_detail.read(), once_per_id(headers, "order_id"), "order_id")
 
@@ -85,20 +86,19 @@ def join_payments(
     payments: DataFrame,
     clock: ShopClock,
     lateness: timedelta | None = None,
-    spread: int = 1,
+    saltings: tuple[Salting, Salting] = UNSALTED,
 ) -> DataFrame:
     """Pair joined order lines with the payments that their order got in time.
 
     ``user_id`` and ``total_amount`` in the result are the payment's.
     """
     lines = timed(lines, clock).withColumnRenamed("create_time", "order_create_time")
-    lines = lines.drop("user_id", "total_amount")
-    payments = timed(payments, clock).withColumnsRenamed(
+    lines = with_event_time(lines.drop("user_id", "total_amount"), lateness)
+    payments = with_event_time(timed(payments, clock), lateness).withColumnsRenamed(
         {"id": "payment_id", "create_time": "payment_create_time"}
     )
-    lines, payments, keys = _prepare(lines, payments, lateness, spread)
-    pairs = interval_join(lines, payments, keys, timedelta(0), PAYMENT_BOUND)
-    return pairs.drop("salt", "event_ms", "matched_ms")
+    pairs = interval_join(lines, payments, "order_id", *_PAYMENT_INTERVAL, saltings=saltings)
+    return pairs.drop("event_ms", "matched_ms")
 
 
 def label_orders(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -110,8 +110,7 @@ def label_orders(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     labelled = lines.withColumnRenamed("sku_name", "line_sku_name")
     labelled = lookup(labelled, dimensions.users(), "user_id")
     labelled = lookup(labelled, dimensions.provinces(), "province_id")
-    skus = with_product_names(dimensions.skus(), dimensions)
-    labelled = lookup(labelled, skus, "sku_id", found="in_catalog")
+    labelled = with_sku_labels(labelled, dimensions)
     sku_name = F.when(F.col("in_catalog"), F.col("sku_name")).otherwise(F.col("line_sku_name"))
     return labelled.withColumns(
         {
@@ -127,27 +126,19 @@ def label_orders(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     ).select(*schemas.column_names(schemas.WIDE_ORDERS))
 
 
-def unpaid_orders(headers: DataFrame, payments: DataFrame, clock: ShopClock) -> DataFrame:
+def unpaid_orders(
+    headers: DataFrame, payments: DataFrame, clock: ShopClock, header_salting: Salting
+) -> DataFrame:
     """Return the headers that got no payment in time, with the deadline that they missed.
 
     Both inputs need event time. A stream gives a header once its watermark is past the deadline.
     """
     orders = headers.withColumnRenamed("id", "order_id")
     payments = payments.select("order_id", "event_ms", "event_time")
-    waited = interval_join(orders, payments, ["order_id"], timedelta(0), PAYMENT_BOUND, "left")
+    saltings = (header_salting, Salting())
+    waited = interval_join(orders, payments, "order_id", *_PAYMENT_INTERVAL, "left", saltings)
     return (
         waited.where(F.col("matched_ms").isNull())
         .withColumn("deadline", clock.text(F.col("event_ms") + millis(PAYMENT_BOUND)))
         .select(*schemas.column_names(schemas.UNPAID_ORDERS))
     )
-
-
-def _prepare(
-    lines: DataFrame, per_order: DataFrame, lateness: timedelta | None, spread: int
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Give both sides of a join by order their event time and join keys."""
-    keys = ["order_id"]
-    if spread > 1:
-        lines, per_order = salted(lines, per_order, "detail_id", spread)
-        keys.append("salt")
-    return with_event_time(lines, lateness), with_event_time(per_order, lateness), keys

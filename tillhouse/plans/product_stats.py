@@ -12,8 +12,7 @@ from tillhouse.functions.clock import ShopClock
 from tillhouse.functions.event_time import window_bounds
 from tillhouse.functions.measures import money_total, total
 from tillhouse.operators.columns import having, union_all
-from tillhouse.operators.joins import lookup
-from tillhouse.plans.catalog import with_product_names
+from tillhouse.plans.catalog import with_sku_labels
 from tillhouse.plans.orders import join_payments, order_lines, timed
 from tillhouse.plans.traffic import clicks, page_views, sku_displays
 from tillhouse.sources.dimensions import Dimensions
@@ -118,9 +117,9 @@ def product_windows(partial: DataFrame, dimensions: Dimensions, clock: ShopClock
 
     Labels are looked up after aggregating, so once per sku and window rather than per event.
     """
-    skus = with_product_names(dimensions.skus(), dimensions).withColumnRenamed("price", "sku_price")
     return (
-        lookup(sku_totals(partial, "window"), skus, "sku_id")
+        with_sku_labels(sku_totals(partial, "window"), dimensions)
+        .withColumnRenamed("price", "sku_price")
         .withColumns({**window_bounds(clock), "dt": clock.day(F.col("ts"))})
         .select(*schemas.column_names(schemas.PRODUCT_STATS), "dt")
     )

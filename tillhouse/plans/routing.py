@@ -10,6 +10,7 @@ from tillhouse import schemas
 from tillhouse.functions.values import typed_entries
 from tillhouse.operators.columns import having
 from tillhouse.operators.ranking import first_per_key, last_per_key
+from tillhouse.session import fits_broadcast
 from tillhouse.sources.changes import is_delete
 
 # The values of sink_type: a fact topic, a dimension table and an analytic table.
@@ -19,6 +20,8 @@ ANALYTIC_SINK = "clickhouse"
 
 RULE_KEY = ("source_table", "operate_type")
 
+_MAX_RULE_BYTES = 32 << 20
+
 
 def current_rules(rule_log: DataFrame) -> DataFrame:
     """Fold the rule log into the rules now in force."""
@@ -102,6 +105,9 @@ def _layout_per_rule(rule_log: DataFrame) -> DataFrame:
 
 def _decide(changes: DataFrame, rules: DataFrame, applies: Column) -> DataFrame:
     rules = rules.withColumnRenamed("seq", "rule_seq").withColumn("listed", _listed_columns())
+    # A few tables make most of the changes, so a shuffle by table would be badly skewed.
+    if fits_broadcast(rules, _MAX_RULE_BYTES):
+        rules = F.broadcast(rules)
     is_its_rule = (
         (F.col("table_name") == F.col("source_table"))
         & (F.col("change_type") == F.col("operate_type"))

@@ -17,7 +17,7 @@ from tillhouse.storage.scratch import materialize
 
 
 def buyer_demographics(spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE) -> DataFrame:
-    """Break down each category's buyers and revenue by gender and by age on the day of the order."""
+    """Break down each category's buyers and revenue by gender and by age when ordering."""
     shop = Shop.open(spark, data_dir, zone)
     users = shop.dimensions.users().withColumn("birthday", parse_birthday(F.col("birthday")))
     birthday = F.col("birthday")

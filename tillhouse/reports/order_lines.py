@@ -100,7 +100,7 @@ def order_source_attribution(
     """Credit each order line to the buyer's last click on that sku in the day before the order."""
     shop = Shop.open(spark, data_dir, zone)
     lines = purchases(shop).select(
-        "id", "order_id", "user_id", "sku_id", F.col("split_total_amount").alias("amount"), "event_ms"
+        "id", "order_id", "user_id", "sku_id", "split_total_amount", "event_ms"
     )
     clicked = clicks(page_views(shop.page_log.read())).select(
         F.col("uid").alias("user_id"), "sku_id", "event_ms", "seq", "ch", "page.source_type"
@@ -117,7 +117,7 @@ def order_source_attribution(
         "detail_id",
         "order_id",
         "sku_id",
-        "amount",
+        F.col("split_total_amount").alias("amount"),
         click["seq"].alias("click_seq"),
         click["ch"].alias("ch"),
         click["source_type"].alias("source_type"),

@@ -25,7 +25,7 @@ def category_top_skus(
         .groupBy("sku_id")
         .agg(total("sku_num").alias("units"), money_total("split_total_amount").alias("amount"))
     )
-    skus = having(shop.dimensions.skus(), "category3_id").select("sku_id", "sku_name", "category3_id")
+    skus = having(shop.dimensions.skus(), "category3_id").drop("price", "spu_id", "tm_id")
     sold = materialize(sales.join(skus, "sku_id"))
     order = [F.desc("units"), F.desc("amount"), "sku_id"]
     categories = lookup(

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.batch.stats import product_stats_rebuild
+from tillhouse.batch.stats import product_stats_daily
 from tillhouse.functions.clock import SHOP_ZONE, ShopClock
 from tillhouse.functions.measures import MONEY_TOTAL, money_total, ratio
 from tillhouse.operators.columns import having
@@ -57,7 +57,7 @@ def gmv_on_day(
     zone: str = SHOP_ZONE,
 ) -> DataFrame:
     """Build and store the product statistics, and answer the dashboard's GMV requests from them."""
-    stored = product_stats_rebuild(spark, data_dir, zone=zone, labelled=False)
+    stored = product_stats_daily(spark, data_dir, zone=zone)
     return gmv_of_dates(stored, ShopClock(zone), date_keys)
 
 
@@ -90,7 +90,10 @@ def trademark_top_gmv(
     totals = (
         having(classified_lines(shop), "tm_id")
         .groupBy("dt", "tm_id")
-        .agg(money_total("order_price").alias("gmv"), F.count_distinct("order_id").alias("order_ct"))
+        .agg(
+            money_total("order_price").alias("gmv"),
+            F.count_distinct("order_id").alias("order_ct"),
+        )
     )
     leaders = top_per_group(totals, ["dt"], [F.desc("gmv"), "tm_id"], top)
     return lookup(leaders, shop.dimensions.trademarks(), "tm_id").select(
@@ -99,7 +102,7 @@ def trademark_top_gmv(
 
 
 def gmv_rollup(spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE) -> DataFrame:
-    """Give revenue, orders and buyers for the shop (level 0), category, trademark and product (3)."""
+    """Give revenue, orders and buyers by shop (level 0), category, trademark and product (3)."""
     hierarchy = ["category3_id", "tm_id", "spu_id"]
     level = F.lit(len(hierarchy)) - F.bit_count(F.grouping_id())
     return (

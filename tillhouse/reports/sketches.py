@@ -19,6 +19,7 @@ _QUANTILE_ACCURACY = 2000
 # With this many counters, a phrase's count is off by well under 0.05% of all searches.
 _TRACKED_PHRASES = 10_000
 _FREQUENT_SHARE = 0.0015
+_HOUR_MS = 3_600_000
 
 _LEVELS = {
     "day_channel_area": ("dt", "ch", "ar"),
@@ -107,13 +108,20 @@ def approx_top_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the search phrases that make up about 0.15% or more of all searches, in one pass."""
     texts = searches(page_views(Shop.open(spark, data_dir).page_log.read()))
     phrases = with_computed(texts, "phrase", phrase(F.col("text"))).where(F.col("phrase") != "")
+    # Merging by hour first keeps the sketches of all input tasks from meeting in a single one.
+    hourly = phrases.groupBy(F.floor(F.col("event_ms") / _HOUR_MS)).agg(
+        F.expr(f"approx_top_k_accumulate(phrase, {_TRACKED_PHRASES})").alias("sketch"),
+        F.count("*").alias("search_ct"),
+    )
+    merged = f"approx_top_k_combine(sketch, {_TRACKED_PHRASES})"
     # Twice as many phrases as can really reach the share, to leave room for estimation errors.
     most = int(2 / _FREQUENT_SHARE)
-    summary = phrases.agg(
-        F.expr(f"approx_top_k(phrase, {most}, {_TRACKED_PHRASES})").alias("leaders"),
-        F.count("*").alias("total_ct"),
+    # With a constant key, no searches give no row rather than an empty sketch, which Spark rejects.
+    summary = hourly.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate({merged}, {most})").alias("leaders"),
+        F.sum("search_ct").alias("total_ct"),
     )
-    leaders = summary.select(F.inline("leaders"), "total_ct").toDF("phrase", "search_ct", "total_ct")
+    leaders = summary.select(F.inline("leaders").alias("phrase", "search_ct"), "total_ct")
     return leaders.where(F.col("search_ct") >= _FREQUENT_SHARE * F.col("total_ct"))
 
 

@@ -84,10 +84,11 @@ def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the moves from page to page, for path diagrams. Entries come from a null page."""
     views = having(page_views(Shop.open(spark, data_dir).page_log.read()), "page.page_id")
     from_page = F.when(~is_entry(), F.col("page.last_page_id"))
+    departures = F.sum("move_ct").over(Window.partitionBy("from_page"))
     return (
         views.groupBy(from_page.alias("from_page"), F.col("page.page_id").alias("to_page"))
         .agg(F.count("*").alias("move_ct"), F.count_distinct("mid").alias("device_ct"))
-        .withColumn("share", ratio("move_ct", F.sum("move_ct").over(Window.partitionBy("from_page"))))
+        .withColumn("share", ratio("move_ct", departures))
     )
 
 

@@ -7,6 +7,9 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Session setting: a hot key is not split into pieces of fewer rows than this.
+MIN_PIECE_ROWS_SETTING = "spark.tillhouse.minPieceRows"
+
 
 def build_session(app_name: str = "tillhouse") -> SparkSession:
     """Return a session that splits skewed join partitions even at the cost of another shuffle."""
@@ -22,6 +25,24 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def task_count(spark: SparkSession) -> int:
+    """Return the number of tasks that a shuffle can keep busy."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def min_piece_rows(spark: SparkSession) -> int:
+    """Return the fewest rows that are worth a task of their own."""
+    return int(spark.conf.get(MIN_PIECE_ROWS_SETTING, "20000"))
+
+
+def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:
+    """Check Spark's size estimate against a limit, by default the session's broadcast threshold."""
+    if max_bytes is None:
+        max_bytes = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= max_bytes
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a block and put the earlier ones back afterwards."""

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.values import parse_id, typed_entries
+from tillhouse.operators.joins import matching
+from tillhouse.session import cached, fits_broadcast
 from tillhouse.sources.base import empty_frame
 from tillhouse.sources.parquet import INPUT_SCHEMAS, InputTable
-from tillhouse.storage.dimension_store import DimensionStore
 
 USERS = "dim_user_info"
 SKUS = "dim_sku_info"
@@ -59,13 +62,13 @@ class Dimensions:
         return cls(spark, read_table)
 
     @classmethod
-    def from_store(cls, spark: SparkSession, store: DimensionStore) -> Dimensions:
-        """Read from the store that the routing job keeps current."""
+    def from_entries(cls, spark: SparkSession, entries: Callable[[str], DataFrame]) -> Dimensions:
+        """Read from tables of ``pk`` and ``attrs``, such as those of the dimension store."""
 
         def read_table(name: str) -> DataFrame:
             # Keys are text there. Leaving out spellings such as '007' keeps the ids unique.
             key = parse_id(F.col("pk"))
-            rows = store.entries(name).where(key.cast("string") == F.col("pk"))
+            rows = entries(name).where(key.cast("string") == F.col("pk"))
             typed = rows.select("pk", *typed_entries(F.col("attrs"), _SCHEMAS[name]))
             return typed.withColumn("id", key).drop("pk")
 
@@ -81,6 +84,30 @@ class Dimensions:
 
         return Dimensions(self._spark, read_table)
 
+    @contextmanager
+    def cut_to(self, batch: DataFrame) -> Iterator[Dimensions]:
+        """Lend out the dimensions with the large ones cut down to what a micro-batch refers to.
+
+        A lookup cannot broadcast its facts, so it would shuffle a large dimension for every small
+        batch. Filtering by the batch's keys only scans it, and what is left can be broadcast.
+        """
+        read_table = cache(self._read_table)
+        large = [name for name in (USERS, SKUS, SPUS) if not fits_broadcast(read_table(name))]
+        parts: dict[str, DataFrame] = {}
+        with ExitStack() as caches:
+
+            def cut(name: str, facts: DataFrame, key: str) -> None:
+                if name in large and key in facts.columns and fits_broadcast(facts.select(key)):
+                    wanted = matching(read_table(name), facts.select(key).toDF("id"), ["id"])
+                    parts[name] = caches.enter_context(cached(wanted))
+
+            if large:
+                caches.enter_context(cached(batch))
+                cut(USERS, batch, "user_id")
+                cut(SKUS, batch, "sku_id")
+                cut(SPUS, parts.get(SKUS, read_table(SKUS)), "spu_id")
+            yield Dimensions(self._spark, lambda name: parts.get(name, read_table(name)))
+
     def users(self) -> DataFrame:
         """Return ``user_id``, ``user_gender``, ``user_level`` and ``birthday``."""
         users = self._read_table(USERS).select("id", "gender", "user_level", "birthday")

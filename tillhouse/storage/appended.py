@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,15 +36,13 @@ class AppendedDataset(Source):
         """The columns without the one that only names partition folders."""
         return column_names(self._file_schema)
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """Read the stored rows, optionally only those of micro-batches before the given one."""
-        spark = self.location.spark
-        if not self.location.exists():
-            return empty_frame(spark, self.schema)
-        rows = spark.read.schema(f"{self.schema}, batch bigint").parquet(self.location.path)
-        if before_batch is not None:
-            rows = rows.where(F.col("batch") < before_batch)
-        return rows.drop("batch")
+    def read(self) -> DataFrame:
+        return self._read_folders([self.location]).drop("batch")
+
+    def history(self, partitions: Iterable[str], before_batch: int) -> DataFrame:
+        """Read what earlier micro-batches stored in some partitions, without listing the others."""
+        rows = self._read_folders(self.partition(value).location for value in partitions)
+        return rows.where(F.col("batch") < before_batch).drop("batch")
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """Follow the dataset.
@@ -84,3 +84,10 @@ class AppendedDataset(Source):
         for name in (outbox / batch).names():
             if name.startswith(f"{self._partition_column}="):
                 (outbox / batch / name).move_to(self.location / name / batch)
+
+    def _read_folders(self, folders: Iterable[Location]) -> DataFrame:
+        spark, schema = self.location.spark, f"{self.schema}, batch bigint"
+        paths = [folder.path for folder in folders if folder.exists()]
+        if not paths:
+            return empty_frame(spark, schema)
+        return spark.read.schema(schema).option("basePath", self.location.path).parquet(*paths)

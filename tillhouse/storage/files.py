@@ -36,6 +36,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def size(self) -> int:
+        """Return the bytes of all files at or below this path."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def make_folder(self) -> None:
         """Create the folder and its parents where they are missing."""
         system, path = self._resolve()
@@ -69,6 +74,11 @@ class Location:
         finally:
             stream.close()
 
+    def discard(self) -> None:
+        """Remove this path. Only for paths that the caller has created itself in the same run."""
+        system, path = self._resolve()
+        system.delete(path, True)
+
     @contextmanager
     def temporary(self) -> Iterator[Location]:
         """Lend out a new hidden path in this folder, and remove what is left there afterwards."""
@@ -76,11 +86,10 @@ class Location:
         try:
             yield own
         finally:
-            system, path = own._resolve()
-            system.delete(path, True)
+            own.discard()
 
     def publish_once(self, name: str, write: Callable[[Location], None]) -> None:
-        """Create ``name`` in this folder, all at once. If it exists already, the first one stays."""
+        """Create ``name`` in this folder, all at once. If it exists, the first one stays."""
         with self.temporary() as draft:
             write(draft)
             if not (self / name).exists():

@@ -1,27 +1,35 @@
 """Tables with a primary key that jobs keep current by upsert."""
 
 from collections.abc import Sequence
+from time import monotonic
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import union_all
-from tillhouse.operators.joins import matching, not_matching
+from tillhouse.operators.joins import matching, not_matching, unseen
 from tillhouse.operators.ranking import last_per_key
 from tillhouse.schemas import column_names
 from tillhouse.sources.base import empty_frame
 from tillhouse.storage.files import Location
 
+# What a version folder holds: all rows, all changes since the last full copy, or one upsert.
 _FULL = "full"
+_MERGED = "merged"
 _CHANGES = "changes"
 
+_READER_GRACE_SECONDS = 3600
+
 
 class KeyedTable:
     """Numbered Parquet folders: a full copy of the table, then the rows of each later upsert.
 
     An upsert writes only its own rows, and they appear all at once, so readers see the old table
-    or the new one. After ``max_change_sets`` upserts the next one writes a new full copy. Nothing
-    is ever deleted, because a reader may still be using it; see ``superseded``.
+    or the new one. At ``max_change_sets`` the changes are merged into one folder. Only when such
+    merges have cost as much as the table itself is a new full copy written.
+
+    A writer removes the superseded folders that it wrote itself, once readers have had an hour to
+    finish. Those of earlier runs stay; see ``superseded``.
 
     A table has one writer at a time. Null is a key value like any other.
     """
@@ -39,6 +47,8 @@ class KeyedTable:
         self.keys = list(keys)
         self._partition_by = partition_by
         self._max_change_sets = max_change_sets
+        self._own_in_use: set[str] = set()
+        self._own_superseded_at: dict[str, float] = {}
 
     def exists(self) -> bool:
         """Tell whether the table has been written, even if with no rows."""
@@ -46,15 +56,11 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """Read the table as it stands now."""
-        versions = self._current_versions()
+        versions = _in_use(self._versions())
         if not versions:
             return empty_frame(self.location.spark, self.schema)
-        full, *change_sets = (self._read_folder(self.location / name) for name in versions)
-        if not change_sets:
-            return full
-        numbered = (rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(change_sets))
-        changes = last_per_key(union_all(*numbered), self.keys, "_version")
-        return self._overlay(full, changes.drop("_version"))
+        full = self._read_folder(self.location / versions[0])
+        return self._overlay(full, self._newest_rows(versions[1:])) if versions[1:] else full
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """Read the stored rows that have the key of one of the given rows."""
@@ -63,29 +69,60 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows, at most one per key, replacing stored rows with the same key."""
         rows = rows.select(*column_names(self.schema))
-        versions = self._current_versions()
+        versions = self._versions()
         number = int(versions[-1].partition("-")[0]) + 1 if versions else 0
-        kind = _CHANGES if 0 < len(versions) <= self._max_change_sets else _FULL
-        if versions and kind == _FULL:
+        kind = self._next_kind(versions)
+        if kind == _MERGED:
+            rows = self._overlay(self._newest_rows(_in_use(versions)[1:]), rows)
+        elif kind == _FULL and versions:
             rows = self._overlay(self.read(), rows)
         with self.location.temporary() as drafts:
             draft = drafts / kind
             rows.write.parquet(draft.path, partitionBy=self._partition_by)
             if kind == _FULL or not self._read_folder(draft).isEmpty():
-                draft.move_to(self.location / f"{number:010d}-{kind}")
+                name = f"{number:010d}-{kind}"
+                draft.move_to(self.location / name)
+                self._own_in_use.add(name)
+                self._retire_own_folders(_in_use([*versions, name]))
 
     def upsert_changed(self, rows: DataFrame) -> None:
         """Upsert the rows that differ from the stored ones, so that a rerun writes nothing."""
-        self.upsert(not_matching(rows, self.read(), column_names(self.schema)))
+        self.upsert(unseen(rows, self.read(), column_names(self.schema)))
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Insert the rows whose key is new, and leave stored rows as they are."""
-        self.upsert(not_matching(rows, self.read(), self.keys))
+        self.upsert(unseen(rows, self.read(), self.keys))
 
     def superseded(self) -> list[str]:
         """List the folders that new readers no longer use, for a retention policy to remove."""
-        current = self._current_versions()
-        return [(self.location / name).path for name in self._versions() if name < current[0]]
+        versions = self._versions()
+        return [(self.location / name).path for name in sorted({*versions} - {*_in_use(versions)})]
+
+    def _retire_own_folders(self, in_use: list[str]) -> None:
+        now = monotonic()
+        self._own_superseded_at |= dict.fromkeys(self._own_in_use.difference(in_use), now)
+        self._own_in_use.intersection_update(in_use)
+        for name, since in list(self._own_superseded_at.items()):
+            if now - since > _READER_GRACE_SECONDS:
+                (self.location / name).discard()
+                del self._own_superseded_at[name]
+
+    def _next_kind(self, versions: list[str]) -> str:
+        if not versions:
+            return _FULL
+        full, *change_sets = _in_use(versions)
+        if len(change_sets) < self._max_change_sets:
+            return _CHANGES
+        merges = {name for name in _from_last(versions, _FULL) if name.endswith(_MERGED)}
+        spent = sum((self.location / name).size() for name in merges.union(change_sets))
+        return _MERGED if 0 < spent < (self.location / full).size() else _FULL
+
+    def _newest_rows(self, versions: list[str]) -> DataFrame:
+        tagged = (
+            self._read_folder(self.location / name).withColumn("_version", F.lit(number))
+            for number, name in enumerate(versions)
+        )
+        return last_per_key(union_all(*tagged), self.keys, "_version").drop("_version")
 
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return not_matching(stored, changes, self.keys).unionByName(changes)
@@ -97,7 +134,13 @@ class KeyedTable:
     def _versions(self) -> list[str]:
         return [name for name in self.location.names() if name[0].isdigit()]
 
-    def _current_versions(self) -> list[str]:
-        versions = self._versions()
-        start = max((n for n, name in enumerate(versions) if name.endswith(_FULL)), default=0)
-        return versions[start:]
+
+def _in_use(versions: list[str]) -> list[str]:
+    """Return the last full copy and the change sets that apply to it."""
+    since_full = _from_last(versions, _FULL)
+    return since_full[:1] + _from_last(since_full[1:], _MERGED)
+
+
+def _from_last(versions: list[str], kind: str) -> list[str]:
+    start = max((n for n, name in enumerate(versions) if name.endswith(kind)), default=0)
+    return versions[start:]

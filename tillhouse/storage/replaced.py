@@ -20,7 +20,7 @@ def replace_table(
 def replace_days(
     rows: DataFrame, output_dir: str | None, name: str, days: DayRange = ALL_DAYS
 ) -> DataFrame:
-    """Write a folder for each ``dt`` of the rows within ``days``, keep all others, return the table.
+    """Write a folder per ``dt`` of the rows within ``days``, keep all others, return the table.
 
     Rebalancing gives a small day one file and spreads a large day over many tasks.
     """

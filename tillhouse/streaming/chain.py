@@ -114,7 +114,8 @@ def fed_by(names: Collection[str], shop: Shop, warehouse: Warehouse) -> Shop:
     if "change_capture" in names:
         shop = replace(shop, changes=warehouse.change_messages.map(from_messages))
     if any(name in names for name in (*_ROUTERS, "dimension_upsert")):
-        shop = replace(shop, dimensions=Dimensions.from_store(shop.spark, warehouse.dimensions))
+        stored = Dimensions.from_entries(shop.spark, warehouse.dimensions.entries)
+        shop = replace(shop, dimensions=stored)
     if any(name in names for name in _ROUTERS):
         sku_events = (_routed_sku_events(warehouse, table) for table in codes.SKU_EVENT_TABLES)
         shop = replace(

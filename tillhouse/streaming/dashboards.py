@@ -11,10 +11,10 @@ from tillhouse.functions.measures import MONEY_TOTAL, money_total
 from tillhouse.operators.columns import having
 from tillhouse.operators.joins import matching, not_matching
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.plans.orders import join_lines
 from tillhouse.plans.traffic import clicks, page_views
 from tillhouse.session import cached
 from tillhouse.sources.shop import Shop
+from tillhouse.streaming.orders import joined_orders
 from tillhouse.streaming.runner import Run, StreamJob, stored_on_days_of
 from tillhouse.warehouse import Warehouse
 
@@ -67,10 +67,8 @@ def start_running_gmv(
     """
     values, table = warehouse.order_values, warehouse.hourly_gmv
     job = StreamJob(shop.spark, run, "running_gmv", values)
-    spread = job.decide_once("spread", lambda: spread)
-    headers, lines = job.follow(shop.order_info), having(job.follow(shop.order_detail), "sku_id")
     hour = F.hour(shop.clock.wall_time(F.col("event_ms"))).alias("hour_of_day")
-    sales = join_lines(headers, lines, shop.clock, retention, spread)
+    sales = having(joined_orders(job, shop, retention, spread), "sku_id")
 
     def update_hours(batch: DataFrame, batch_id: int) -> None:
         per_order = batch.groupBy(*table.keys, "order_id")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.values import epoch_ms_or_null
-from tillhouse.operators.joins import unseen
 from tillhouse.plans import app_log
 from tillhouse.session import cached, run_together
 from tillhouse.sources.shop import Shop
@@ -25,16 +24,10 @@ def start_log_intake(shop: Shop, warehouse: Warehouse, run: Run) -> StreamingQue
 def start_log_split(shop: Shop, warehouse: Warehouse, run: Run) -> StreamingQuery:
     """Split raw lines into launches, pages, displays and dirty lines, parsing each line once.
 
-    A device may claim to be new only once. The accepted claims are a dataset of their own, so they
-    never expire and can be queried like any other.
+    A device may claim to be new only once. The accepted claims are a table of their own, so they
+    never expire, and a retried micro-batch finds there the very claims that it accepted before.
     """
-    outputs = (
-        warehouse.dirty_lines,
-        warehouse.new_devices,
-        warehouse.starts,
-        warehouse.pages,
-        warehouse.displays,
-    )
+    outputs = (warehouse.dirty_lines, warehouse.starts, warehouse.pages, warehouse.displays)
     job = StreamJob(shop.spark, run, "log_split", *outputs)
 
     def split(lines: DataFrame, batch_id: int) -> None:
@@ -42,11 +35,10 @@ def start_log_split(shop: Shop, warehouse: Warehouse, run: Run) -> StreamingQuer
             cached(app_log.parse_lines(lines)) as records,
             cached(app_log.first_claims(records)) as claims,
         ):
-            accepted = unseen(claims, warehouse.new_devices.read(before_batch=batch_id), ["mid"])
-            repaired = app_log.repair_new_flag(records, accepted)
+            warehouse.new_devices.insert_missing(claims)
+            repaired = app_log.repair_new_flag(records, warehouse.new_devices.rows_for(claims))
             contents = {
                 warehouse.dirty_lines: app_log.dirty_lines(records),
-                warehouse.new_devices: accepted,
                 warehouse.starts: app_log.start_records(repaired),
                 warehouse.pages: app_log.page_records(repaired),
                 warehouse.displays: app_log.display_records(app_log.page_records(records)),

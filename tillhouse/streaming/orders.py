@@ -20,21 +20,31 @@ def wide_order_lateness(lateness: timedelta) -> timedelta:
     return lateness + orders.LINE_BOUND
 
 
+def joined_orders(job: StreamJob, shop: Shop, lateness: timedelta, spread: int) -> DataFrame:
+    """Follow headers and lines, and pair them.
+
+    Orders that are huge in the backlog are split over many tasks. To be ready for such orders in
+    later input, deal the lines of every order out to ``spread`` tasks. The first start fixes both.
+    """
+    saltings = (
+        job.salting("headers", shop.order_info, "id"),
+        job.salting("lines", shop.order_detail, "order_id", spread),
+    )
+    headers, lines = job.follow(shop.order_info), job.follow(shop.order_detail)
+    return orders.join_lines(headers, lines, shop.clock, lateness, saltings)
+
+
 def start_wide_orders(
     shop: Shop, warehouse: Warehouse, run: Run, lateness: timedelta = LIVE_LATENESS, spread: int = 1
 ) -> StreamingQuery:
-    """Join headers to their lines, and label them from the dimensions as these stand then.
-
-    Raise ``spread`` before the first start if single orders have more lines than a task can take.
-    """
+    """Join headers to their lines, and label them from the dimensions as these stand then."""
     job = StreamJob(shop.spark, run, "wide_orders", warehouse.wide_orders)
-    spread = job.decide_once("spread", lambda: spread)
-    headers, lines = job.follow(shop.order_info), job.follow(shop.order_detail)
 
     def label(batch: DataFrame, batch_id: int) -> None:
-        warehouse.wide_orders.append(orders.label_orders(batch, shop.dimensions), batch_id)
+        with shop.dimensions.cut_to(batch) as dimensions:
+            warehouse.wide_orders.append(orders.label_orders(batch, dimensions), batch_id)
 
-    return job.start(orders.join_lines(headers, lines, shop.clock, lateness, spread), label)
+    return job.start(joined_orders(job, shop, lateness, spread), label)
 
 
 def start_wide_payments(
@@ -42,9 +52,13 @@ def start_wide_payments(
 ) -> StreamingQuery:
     """Join payments to the wide order lines created up to fifteen minutes before them."""
     job = StreamJob(shop.spark, run, "wide_payments", warehouse.wide_payments)
-    spread = job.decide_once("spread", lambda: spread)
+    saltings = (
+        job.salting("lines", warehouse.wide_orders, "order_id", spread),
+        job.salting("payments", shop.payment_info, "order_id"),
+    )
     lines, payments = job.follow(warehouse.wide_orders), job.follow(shop.payment_info)
-    paid = orders.join_payments(lines, payments, shop.clock, wide_order_lateness(lateness), spread)
+    lateness = wide_order_lateness(lateness)
+    paid = orders.join_payments(lines, payments, shop.clock, lateness, saltings)
     return job.start(paid, warehouse.wide_payments.append)
 
 
@@ -60,6 +74,7 @@ def start_unpaid_orders(
         job.watermarked(job.follow(headers), lateness),
         job.watermarked(job.follow(payments), lateness),
         shop.clock,
+        job.salting("headers", shop.order_info, "id"),
     )
 
     def alert(batch: DataFrame, batch_id: int) -> None:

@@ -39,7 +39,7 @@ def replay(
 ) -> Warehouse:
     """Run jobs to the end of the shop's input and return their warehouse.
 
-    ``idle`` names upstream jobs that don't run but whose output, empty if new, is read all the same.
+    ``idle`` names upstream jobs that don't run but whose output, empty if new, is still read.
     """
     warehouse_dir, run = _locations(shop.spark, output_dir)
     warehouse = Warehouse(shop.spark, warehouse_dir)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from enum import StrEnum
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.clock import millis
 from tillhouse.functions.event_time import duration, event_time_of, with_event_time
 from tillhouse.operators.columns import union_all
+from tillhouse.operators.intervals import Salting
 from tillhouse.session import is_local, overriding
 from tillhouse.sources.base import Source
 from tillhouse.storage.appended import AppendedDataset
@@ -84,13 +86,17 @@ class StreamJob:
         """Read a source as a stream, at the pace that the run allows."""
         return source.stream(self._run.max_files)
 
-    def decide_once(self, name: str, decide: Callable[[], int | None]) -> int | None:
-        """Return a number that is worked out the first time and is the same after any restart."""
+    def decide_once(self, name: str, decide: Callable[[], Any]) -> Any:
+        """Return a JSON value that is worked out the first time and is the same after a restart."""
         decisions = self._folder / "decisions"
         if not (decisions / name).exists():
             decisions.publish_once(name, lambda draft: draft.write_text(json.dumps(decide())))
         return json.loads((decisions / name).read_text())
 
+    def salting(self, name: str, source: Source, key: str, usual: int = 1) -> Salting:
+        """Salt one side of a stream join for the hot keys that it has at the job's first start."""
+        return Salting(*self.decide_once(name, lambda: Salting.measure(source.read(), key, usual)))
+
     def watermarked(self, rows: DataFrame, lateness: timedelta) -> DataFrame:
         """Add event time, with a watermark that ``flush_after`` can move past the last row.
 
@@ -101,14 +107,19 @@ class StreamJob:
             (self._folder / "flushes").make_folder()
             self._flush_marks = self._spark.readStream.text((self._folder / "flushes").path)
         mark = F.col("value").cast("bigint")
-        # Spark moves filters in front of the watermark unless they mention event time. Hence marks
-        # get numbers that pass the null checks of joins, and are told apart by their event time.
-        numbers = [(mark - 1).alias(name) for name, kind in rows.dtypes if kind == "bigint"]
-        marks = self._flush_marks.select(event_time_of(mark).alias("event_time"), *numbers)
+        # Spark moves filters in front of a watermark unless they mention event time. So a mark is
+        # told apart by an event time that disagrees with its event_ms.
+        marks = self._flush_marks.select(
+            event_time_of(mark).alias("event_time"), (mark - 1).alias("event_ms")
+        )
+        is_row = F.col("event_time") == event_time_of(F.col("event_ms"))
+        # Tying every column to that test keeps later filters behind the watermark too. It also
+        # makes the state's schema the same whichever inputs are empty in a micro-batch.
         return (
             union_all(with_event_time(rows), marks)
             .withWatermark("event_time", duration(lateness))
-            .where(F.col("event_time") == event_time_of(F.col("event_ms")))
+            .where(is_row)
+            .withColumns({name: F.when(is_row, F.col(name)) for name in rows.columns})
         )
 
     def flush_after(self, sources: Sequence[Source], wait: timedelta) -> None:
@@ -161,8 +172,8 @@ class StreamJob:
 def stored_on_days_of(dataset: AppendedDataset, rows: DataFrame, batch_id: int) -> DataFrame:
     """Read what earlier micro-batches stored on the days of ``rows``, and no other partition."""
     # Valid times span 130 years, which bounds the list of days.
-    days = [row.dt for row in rows.select("dt").distinct().collect()]
-    return dataset.read(before_batch=batch_id).where(F.col("dt").isin(days))
+    days = [str(row.dt) for row in rows.select("dt").distinct().collect()]
+    return dataset.history(days, before_batch=batch_id)
 
 
 def highest_seq(source: Source) -> int | None:

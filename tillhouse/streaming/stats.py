@@ -59,8 +59,9 @@ def start_product_stats(
     )
 
     def label(closed: DataFrame, batch_id: int) -> None:
-        windows = product_stats.product_windows(closed, shop.dimensions, shop.clock)
-        warehouse.product_stats.append(windows, batch_id)
+        with shop.dimensions.cut_to(closed) as dimensions:
+            windows = product_stats.product_windows(closed, dimensions, shop.clock)
+            warehouse.product_stats.append(windows, batch_id)
 
     return job.start(product_stats.subtotals(events, event_window()), label)
 
@@ -84,7 +85,8 @@ def start_keyword_stats(
     job = StreamJob(shop.spark, run, "keyword_stats", warehouse.keyword_stats)
     texts = shop.page_log.map(page_views).map(searches)
     job.flush_after([texts], STATS_WINDOW + lateness)
-    keywords = job.follow(texts).select("event_ms", F.explode(words(F.col("text"))).alias("keyword"))
+    keyword = F.explode(words(F.col("text"))).alias("keyword")
+    keywords = job.follow(texts).select("event_ms", keyword)
     windows = (
         job.watermarked(keywords, lateness)
         .groupBy(event_window(), "keyword")

@@ -25,7 +25,7 @@ class Warehouse:
         self.starts = AppendedDataset(root / "starts", schemas.STARTS)
         self.pages = AppendedDataset(root / "pages", schemas.PAGES)
         self.displays = AppendedDataset(root / "displays", schemas.DISPLAYS)
-        self.new_devices = AppendedDataset(root / "new_devices", "mid string, seq bigint")
+        self.new_devices = KeyedTable(root / "new_devices", "mid string, seq bigint", ["mid"])
 
         # Database changes
         self.change_messages = AppendedDataset(root / "change_messages", schemas.CHANGE_MESSAGES)
