@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         # Tiny inputs need little memory, and touching less of it starts faster.
         .config("spark.driver.extraJavaOptions", "-Xmn600m -XX:+UseParallelGC")
         .config("spark.buffer.pageSize", "1m")
+        # Lets streaming queries share generated code.
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -20,7 +20,7 @@ def places(inbox, tmp_path):
     return [f"--{option}={folder}" for option, folder in folders.items()]
 
 
-def test_a_built_warehouse_answers_the_dashboard_and_sql(inbox, places, capsys):
+def test_a_built_warehouse_answers_the_dashboard_sql_and_reports(inbox, places, capsys):
     order = {"id": "1", "order_id": "1", "sku_id": "7", "order_price": "19.99"}
     order["create_time"] = time_text(0)
     tables = list(enumerate(["order_info", "order_detail"]))
@@ -39,6 +39,8 @@ def test_a_built_warehouse_answers_the_dashboard_and_sql(inbox, places, capsys):
         assert json.loads(capsys.readouterr().out) == {"status": 0, "data": gmv}
     main(["sql", places[1], "SELECT sum(order_price) AS gmv FROM wide_orders"])
     assert "19.99" in capsys.readouterr().out
+    main(["query", "gmv_by_day", places[1].replace("--warehouse", "--input")])
+    assert "|2024-02-20|19.99|" in capsys.readouterr().out
 
 
 def test_a_wrong_input_schema_stops_the_build_before_any_write(inbox, places, tmp_path):

@@ -212,7 +212,11 @@ def test_a_line_sees_the_changes_made_before_its_day(feed, warehouse):
 def test_an_older_change_cannot_bring_back_a_deleted_row(feed, warehouse):
     feed("mirror", db_changes=[change(2, "t", "d", before={"id": "1"})])
     feed("mirror", db_changes=[change(1, "t", after={"id": "1"})])
+    assert rows_of(warehouse.mirrored(), "pk") == []
     assert rows_of(warehouse.mirror.read(), "last_seq", "deleted") == [(2, True)]
+    returned = change(3, "t", "u", {"id": "1", "new": None})
+    feed("mirror", db_changes=[returned, change(4, "other", after={"id": "1"})])
+    assert rows_of(warehouse.mirrored("t"), "attrs") == [({"id": "1", "new": None},)]
 
 
 def test_a_new_checkpoint_is_refused_for_an_output_that_has_data(feed, inbox, warehouse, tmp_path):

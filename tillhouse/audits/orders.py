@@ -159,6 +159,6 @@ def business_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     counts = uses.groupBy("field", "code").agg(F.count_distinct("id").alias("row_ct"))
     field_total = F.sum("row_ct").over(Window.partitionBy("field"))
-    return lookup(counts, shop.code_labels.read(), "code").select(
+    return lookup(counts, shop.dimensions.code_labels(), "code").select(
         "field", "code", "label", "row_ct", ratio("row_ct", field_total).alias("share")
     )

@@ -24,8 +24,8 @@ def log_start_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the app launches, with the new-visitor flag repaired."""
-    needed = _records(spark, data_dir).select("seq", "reason", "is_start", "common", "start", "ts")
-    with cached(needed) as records:
+    needed = _records(spark, data_dir).where(F.col("is_start") | app_log.claims_to_be_new())
+    with cached(needed.drop("line", "page", "displays", "actions")) as records:
         repaired = app_log.repair_new_flag(records, app_log.first_claims(records))
         return replace_table(app_log.start_records(repaired), output_dir, "start_records")
 

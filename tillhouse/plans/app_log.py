@@ -1,12 +1,12 @@
 """From raw app-log lines to typed launches, pages and displays."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.functions.json_text import allow_repeated_keys, parse_document, read_object
-from tillhouse.functions.values import epoch_ms_or_null, parse_id
+from tillhouse.functions.values import epoch_ms_or_null
 from tillhouse.operators.columns import having, with_computed
 from tillhouse.operators.joins import lookup
 
@@ -61,9 +61,14 @@ def clean_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("reason").isNull())
 
 
+def claims_to_be_new() -> Column:
+    """Tell whether a record says that its visitor is new."""
+    return F.col("common.is_new") == "1"
+
+
 def first_claims(records: DataFrame) -> DataFrame:
     """Return ``mid`` and ``seq`` of each device's first record that claims a new visitor."""
-    claims = clean_records(records).where(F.col("common.is_new") == "1")
+    claims = clean_records(records).where(claims_to_be_new())
     return claims.groupBy(F.col("common.mid").alias("mid")).agg(F.min("seq").alias("seq"))
 
 
@@ -74,8 +79,8 @@ def repair_new_flag(records: DataFrame, accepted_claims: DataFrame) -> DataFrame
     unique, so a busy device does not skew it.
     """
     marked = lookup(clean_records(records), accepted_claims.select("seq"), "seq", found="_accepted")
-    flag = F.col("common.is_new")
-    repaired = F.when((flag == "1") & ~F.col("_accepted"), "0").otherwise(flag)
+    is_repeat = claims_to_be_new() & ~F.col("_accepted")
+    repaired = F.when(is_repeat, "0").otherwise(F.col("common.is_new"))
     common = F.col("common").withField("is_new", repaired)
     return marked.withColumn("common", common).drop("_accepted")
 
@@ -96,9 +101,3 @@ def display_records(pages: DataFrame) -> DataFrame:
     shown = pages.select("seq", "page.page_id", F.posexplode("displays").alias("index", "display"))
     position = (F.col("index") + 1).alias("position")
     return having(shown, "display").select("seq", position, "page_id", "display.*")
-
-
-def as_page_log(pages: DataFrame) -> DataFrame:
-    """Give page records the schema of the page topic, where ``uid`` is a number."""
-    numbered = pages.withColumn("uid", parse_id(F.col("uid")))
-    return numbered.select(*schemas.column_names(schemas.PAGE_LOG))

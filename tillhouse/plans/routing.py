@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.functions.values import typed_entries
 from tillhouse.operators.columns import having
 from tillhouse.operators.ranking import first_per_key, last_per_key
 from tillhouse.session import fits_broadcast
@@ -58,11 +57,6 @@ def unrouted(decided: DataFrame) -> DataFrame:
     return having(decided, "reason")
 
 
-def typed_facts(routed_changes: DataFrame, schema: str) -> DataFrame:
-    """Read payloads as rows of a fact table. Absent and malformed values are null."""
-    return routed_changes.select(*typed_entries(F.col("payload"), schema))
-
-
 def initial_layouts(rule_log: DataFrame) -> DataFrame:
     """Return each dimension table's layout as given by the first rule that names it."""
     return first_per_key(_layout_per_rule(rule_log), ["sink_table"], "seq").drop("seq")

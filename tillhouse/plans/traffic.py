@@ -53,9 +53,11 @@ def clicks(views: DataFrame) -> DataFrame:
     return with_required(product_pages, "sku_id", sku_of(F.col("page")))
 
 
-def sku_displays(views: DataFrame) -> DataFrame:
-    """Repeat each view for every sku that it shows, adding ``display`` and ``sku_id``."""
-    shown = views.withColumn("display", F.explode("displays"))
+def sku_displays(views: DataFrame, *fields: str) -> DataFrame:
+    """Repeat each view for every sku that it shows, adding ``sku_id`` and ``display.<field>``."""
+    # Exploding the list itself would read all of its fields from storage.
+    needed = (F.col(f"displays.{name}").alias(name) for name in ("item", "item_type", *fields))
+    shown = views.withColumn("display", F.explode(F.arrays_zip(*needed)))
     return with_required(shown, "sku_id", sku_of(F.col("display")))
 
 

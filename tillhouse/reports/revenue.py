@@ -142,7 +142,7 @@ def payment_stats_daily(spark: SparkSession, data_dir: str, zone: str = SHOP_ZON
             F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").alias("median_delay"),
         )
     )
-    labels = shop.code_labels.read().withColumnRenamed("code", "payment_type")
+    labels = shop.dimensions.code_labels().withColumnRenamed("code", "payment_type")
     return lookup(totals, labels, "payment_type").select(
         "dt",
         "payment_type",

@@ -103,7 +103,7 @@ def display_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
     in_time = F.col("next.ts") - F.col("ts") <= millis(IDLE_LIMIT)
     is_clicked = in_time & (F.col("next.opened_sku") == F.col("sku_id"))
     return (
-        sku_displays(followed)
+        sku_displays(followed, "display_type", "display_order")
         .groupBy("page_id", "display.display_type", "display.display_order")
         .agg(F.count("*").alias("display_ct"), F.count_if(is_clicked).alias("click_ct"))
         .withColumn("click_rate", ratio("click_ct", "display_ct"))

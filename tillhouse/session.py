@@ -12,10 +12,13 @@ MIN_PIECE_ROWS_SETTING = "spark.tillhouse.minPieceRows"
 
 
 def build_session(app_name: str = "tillhouse") -> SparkSession:
-    """Return a session that splits skewed join partitions even at the cost of another shuffle."""
+    """Return a session with the settings that suit the warehouse's jobs."""
     return (
         SparkSession.builder.appName(app_name)
+        # Split hot join keys even at the cost of another shuffle.
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # Recording the source line of every column slows down the planning of each micro-batch.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 

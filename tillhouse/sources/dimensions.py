@@ -1,4 +1,4 @@
-"""The six dimensions that facts are labelled with."""
+"""The dimensions that facts are labelled with."""
 
 from __future__ import annotations
 
@@ -22,6 +22,7 @@ SPUS = "dim_spu_info"
 PROVINCES = "dim_base_province"
 TRADEMARKS = "dim_base_trademark"
 CATEGORIES = "dim_base_category3"
+CODES = "dim_base_dic"
 
 _SCHEMAS = {
     USERS: schemas.DIM_USER_INFO,
@@ -30,6 +31,7 @@ _SCHEMAS = {
     PROVINCES: "id bigint, name string, area_code string, iso_code string, iso_3166_2 string",
     TRADEMARKS: "id bigint, tm_name string",
     CATEGORIES: "id bigint, name string",
+    CODES: "id bigint, name string",
 }
 
 
@@ -141,3 +143,8 @@ class Dimensions:
         """Return ``category3_id`` and ``category3_name``."""
         names = {"id": "category3_id", "name": "category3_name"}
         return self._read_table(CATEGORIES).withColumnsRenamed(names)
+
+    def code_labels(self) -> DataFrame:
+        """Return each business ``code``, as text, with its ``label``."""
+        codes = self._read_table(CODES)
+        return codes.select(F.col("id").cast("string").alias("code"), F.col("name").alias("label"))

@@ -41,7 +41,8 @@ class InputTable(Source):
         return self._spark.read.schema(self._schema).parquet(self._location.path)
 
     def stream(self, max_files: int | None = None) -> DataFrame:
-        reader = self._spark.readStream.schema(self._schema)
+        # By default Spark would skip a new file whose modification time is a week behind.
+        reader = self._spark.readStream.schema(self._schema).option("maxFileAge", "36500d")
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         if self._location.is_file():

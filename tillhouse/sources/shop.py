@@ -5,14 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import SHOP_ZONE, DayRange, ShopClock
+from tillhouse.sources import stored
 from tillhouse.sources.base import Source
 from tillhouse.sources.changes import uniform_changes
 from tillhouse.sources.dimensions import Dimensions
 from tillhouse.sources.parquet import InputTable
+from tillhouse.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -34,14 +36,17 @@ class Shop:
     order_detail: Source
     payment_info: Source
     sku_events: Source
-    code_labels: Source
     dimensions: Dimensions
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE) -> Shop:
-        """Describe the Parquet tables in a folder. Only those that a job reads have to exist."""
+        """Describe the Parquet tables in a folder. Only those that a job reads have to exist.
+
+        The folder may also be a warehouse. Its stored pages, changes, facts and dimensions then
+        stand in for the tables.
+        """
         table = partial(InputTable, spark, data_dir)
-        return cls(
+        shop = cls(
             spark=spark,
             clock=ShopClock(zone),
             app_log=table("app_log"),
@@ -53,9 +58,18 @@ class Shop:
             order_detail=table("order_detail"),
             payment_info=table("payment_info"),
             sku_events=table("sku_events"),
-            code_labels=table("dim_base").map(_code_labels),
             dimensions=Dimensions.from_tables(spark, data_dir),
         )
+        warehouse = Warehouse(spark, data_dir)
+        layers = {
+            warehouse.pages: stored.split_pages,
+            warehouse.change_messages: stored.captured_changes,
+            warehouse.routed: stored.routed_facts,
+        }
+        for dataset, topics in layers.items():
+            if dataset.has_batches():
+                shop = replace(shop, **topics(warehouse))
+        return shop
 
     def around(self, days: DayRange) -> Shop:
         """Return the shop with only the pages and facts that can bear on the given days."""
@@ -68,9 +82,3 @@ class Shop:
                 for topic in ("order_info", "order_detail", "payment_info", "sku_events")
             },
         )
-
-
-def _code_labels(dim_base: DataFrame) -> DataFrame:
-    return dim_base.where(F.col("base_table") == "base_dic").select(
-        F.col("id").cast("string").alias("code"), F.col("dim_name").alias("label")
-    )

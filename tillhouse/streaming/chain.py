@@ -1,30 +1,20 @@
 """Running several jobs so that each layer reads what the layer before it has stored."""
 
 import inspect
-import logging
 from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse import codes, schemas
 from tillhouse.functions.clock import SHOP_ZONE
-from tillhouse.operators.columns import union_all
-from tillhouse.plans.app_log import as_page_log
-from tillhouse.plans.routing import typed_facts
-from tillhouse.sources.base import Derived, Source
-from tillhouse.sources.changes import from_messages
-from tillhouse.sources.dimensions import Dimensions
+from tillhouse.sources import stored
 from tillhouse.sources.parquet import InputTable
 from tillhouse.sources.shop import Shop
 from tillhouse.streaming import capture, dashboards, logs, orders, pricing, routing, stats, visits
+from tillhouse.streaming.group import JobGroup
 from tillhouse.streaming.runner import Mode, Run
 from tillhouse.warehouse import Warehouse
 
-_log = logging.getLogger(__name__)
-
 _ROUTERS = ("routing", "timed_routing")
 
 # Every job with the jobs whose output it can read. A job comes after all of those.
@@ -56,6 +46,16 @@ JOBS = {
     ),
 }
 
+# The jobs whose output takes the place of input topics for the jobs after them.
+_SUPPLIED_TOPICS = {
+    "log_intake": stored.landed_log,
+    "log_split": stored.split_pages,
+    "change_capture": stored.captured_changes,
+    "routing": stored.routed_facts,
+    "timed_routing": stored.routed_facts,
+    "dimension_upsert": stored.upserted_dimensions,
+}
+
 LOG_PATH = ("log_split", "unique_visits", "jumps", "visitor_stats")
 DATABASE_PATH = ("change_capture", "routing", "wide_orders", "wide_payments", "product_stats")
 CORE_JOBS = (*LOG_PATH, *DATABASE_PATH, "province_stats")
@@ -87,63 +87,25 @@ def run_jobs(
     Each job gets the ``options`` that it has a parameter for.
     """
     _check_request(names, options)
-    queries: dict[str, StreamingQuery] = {}
-    try:
-        for name in filter(names.__contains__, JOBS):
-            start, suppliers = JOBS[name]
-            upstream = [supplier for supplier in suppliers if supplier in queries]
+    with JobGroup() as group:
+        for name, (start, suppliers) in JOBS.items():
+            if name not in names:
+                continue
+            upstream = [supplier for supplier in suppliers if supplier in names]
             if run.mode != Mode.LIVE:
-                _wait_for([queries[supplier] for supplier in upstream])
+                group.wait_for(upstream)
             own_options = {key: options[key] for key in _parameters(name) & options.keys()}
-            queries[name] = start(fed_by(upstream, shop, warehouse), warehouse, run, **own_options)
-        _wait_for(queries.values())
-    finally:
-        for query in queries.values():
-            query.stop()
-    for name, query in queries.items():
-        if dropped := late_row_count(query):
-            _log.warning("%s dropped %d rows or groups that arrived too late", name, dropped)
+            group.add(name, start(fed_by(upstream, shop, warehouse), warehouse, run, **own_options))
+        group.wait_for(names)
 
 
 def fed_by(names: Collection[str], shop: Shop, warehouse: Warehouse) -> Shop:
     """Return the shop with the stored output of the named jobs in place of its own topics."""
-    if "log_intake" in names:
-        shop = replace(shop, app_log=warehouse.raw_log)
-    if "log_split" in names:
-        shop = replace(shop, page_log=warehouse.pages.map(as_page_log))
-    if "change_capture" in names:
-        shop = replace(shop, changes=warehouse.change_messages.map(from_messages))
-    if any(name in names for name in (*_ROUTERS, "dimension_upsert")):
-        stored = Dimensions.from_entries(shop.spark, warehouse.dimensions.entries)
-        shop = replace(shop, dimensions=stored)
-    if any(name in names for name in _ROUTERS):
-        sku_events = (_routed_sku_events(warehouse, table) for table in codes.SKU_EVENT_TABLES)
-        shop = replace(
-            shop,
-            order_info=_routed_facts(warehouse, "order_info", schemas.ORDER_INFO),
-            order_detail=_routed_facts(warehouse, "order_detail", schemas.ORDER_DETAIL),
-            payment_info=_routed_facts(warehouse, "payment_info", schemas.PAYMENT_INFO),
-            sku_events=Derived(union_all, *sku_events),
-        )
+    for name in _SUPPLIED_TOPICS.keys() & names:
+        shop = replace(shop, **_SUPPLIED_TOPICS[name](warehouse))
     return shop
 
 
-def late_row_count(query: StreamingQuery) -> int:
-    """Count what the query's recent micro-batches dropped for being behind the watermark."""
-    operators = (state for progress in query.recentProgress for state in progress.stateOperators)
-    return sum(state.numRowsDroppedByWatermark for state in operators)
-
-
-def _routed_facts(warehouse: Warehouse, table: str, schema: str) -> Source:
-    """The rules send a table's inserts to the destination ``dwd_<table>``."""
-    return warehouse.routed.partition(f"dwd_{table}").map(typed_facts, schema)
-
-
-def _routed_sku_events(warehouse: Warehouse, table: str) -> Source:
-    facts = _routed_facts(warehouse, table, schemas.SKU_EVENTS)
-    return facts.map(lambda rows: rows.withColumn("source_table", F.lit(table)))
-
-
 def _parameters(name: str) -> set[str]:
     return set(inspect.signature(JOBS[name][0]).parameters)
 
@@ -155,10 +117,3 @@ def _check_request(names: Collection[str], options: Collection[str]) -> None:
         raise ValueError(f"none of the jobs has the options {sorted(unused)}")
     if len(rivals := {*_ROUTERS, "dimension_upsert"}.intersection(names)) > 1:
         raise ValueError(f"only one of {sorted(rivals)} can write to a warehouse")
-
-
-def _wait_for(queries: Collection[StreamingQuery]) -> None:
-    """Wait until all queries have ended, and raise as soon as one has failed."""
-    running = list(queries)
-    while running:
-        running = [query for query in running if not query.awaitTermination(timeout=1)]

@@ -118,8 +118,7 @@ def cdc_table_mirror(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Mirror every captured table, and return the rows that exist at the end."""
-    warehouse = replay(Shop.open(spark, data_dir), ["mirror"], output_dir)
-    return warehouse.mirror.read().where(~F.col("deleted")).drop("deleted", "table_folder")
+    return replay(Shop.open(spark, data_dir), ["mirror"], output_dir).mirrored()
 
 
 def db_route_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -33,24 +33,24 @@ def start_unique_visits(
     A day is remembered until ``retention`` after its end; entries that come later are dropped.
 
     ``dropDuplicates`` would keep an arbitrary entry of a micro-batch, and send all entries of a
-    busy device to one task. An aggregate does neither. It notes when each device and day was first
-    seen, and only the micro-batch of that moment writes the entry.
+    busy device to one task. An aggregate does neither. It also notes the times of the micro-batches
+    that saw a device and day, and the entry is written only while there has been just one.
     """
     job = StreamJob(shop.spark, run, "unique_visits", warehouse.unique_visits)
-    record = F.struct(*schemas.column_names(schemas.PAGE_LOG)).alias("record")
-    batch_time = F.current_timestamp()
-    entries = traffic.entries(job.follow(shop.page_log)).select(
-        "mid",
-        # On the wall clock, epoch-aligned windows of a day are shop days.
-        shop.clock.wall_ms(F.col("ts")).alias("event_ms"),
-        F.struct(batch_time.alias("seen_at"), "seq", record).alias("arrival"),
+    record = F.struct(*schemas.column_names(schemas.PAGE_LOG))
+    # On the wall clock, epoch-aligned windows of a day are shop days.
+    entries = traffic.entries(job.follow(shop.page_log)).withColumns(
+        {"event_ms": shop.clock.wall_ms(F.col("ts")), "batch_time": F.current_timestamp()}
     )
     firsts = (
         with_event_time(entries, retention)
         .groupBy("mid", event_window(timedelta(days=1)))
-        .agg(F.min("arrival").alias("first"))
-        .where(F.col("first.seen_at") == batch_time)
-        .select("first.record.*")
+        .agg(
+            F.min_by(record, "seq").alias("first"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_news"),
+        )
+        .where("is_news")
+        .select("first.*")
         .withColumn("dt", shop.clock.day(F.col("ts")))
     )
     return job.start(firsts, warehouse.unique_visits.append, "update")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.functions.text import folder_name
 from tillhouse.operators.columns import union_all
 from tillhouse.storage.appended import AppendedDataset
 from tillhouse.storage.dimension_store import DimensionStore
@@ -70,6 +71,13 @@ class Warehouse:
         """Return all datasets by name, with the rows of all dimension tables as ``dimensions``."""
         return {**vars(self), "dimensions": self.dimensions.rows}
 
+    def mirrored(self, table_name: str | None = None) -> DataFrame:
+        """Read the rows that exist in the mirror of one table, or in those of all tables."""
+        rows = self.mirror.read().where(~F.col("deleted"))
+        if table_name is not None:
+            rows = rows.where(F.col("table_folder") == folder_name(F.lit(table_name)))
+        return rows.drop("deleted", "table_folder")
+
     def row_counts(self) -> DataFrame:
         """Count the stored rows of the core datasets, each labelled by the step that fills it."""
         datasets = {
