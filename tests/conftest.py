@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.odd_shop import odd_tables
 from tests.rows import Inbox
-from tillhouse.session import MIN_PIECE_ROWS_SETTING
+from tillhouse.session import MIN_PIECE_ROWS_SETTING, overriding
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +39,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def few_state_stores(spark):
+    """For modules that run many micro-batches, whose cost is mostly one commit per partition."""
+    with overriding(spark, {"spark.sql.shuffle.partitions": "3"}):
+        yield
+
+
 @pytest.fixture
 def inbox(spark, tmp_path) -> Inbox:
     """An input folder in which all tables exist and are empty."""

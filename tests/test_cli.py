@@ -12,6 +12,8 @@ from tests.rows import DAY, change, header, line, log_line, ms, rule, time_text
 from tillhouse.cli import main
 from tillhouse.sources.parquet import SchemaMismatch
 
+pytestmark = pytest.mark.usefixtures("few_state_stores")
+
 
 @pytest.fixture
 def places(inbox, tmp_path):

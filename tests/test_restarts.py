@@ -6,6 +6,7 @@ cleanly. The replay that takes the last part must then store exactly what the SQ
 for the whole input.
 """
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -19,9 +20,11 @@ from tests.rows import Inbox
 from tillhouse.catalog import queries
 from tillhouse.definitions import definition
 from tillhouse.streaming import chain
-from tillhouse.streaming.runner import Run
+from tillhouse.streaming.runner import Mode, Run
 from tillhouse.warehouse import Warehouse
 
+pytestmark = pytest.mark.usefixtures("few_state_stores")
+
 # The odd shop has rows from 1970 and 2099, and none may count as late.
 PATIENCE = timedelta(days=50_000)
 
@@ -102,3 +105,26 @@ def outcomes(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("name", SCENARIOS)
 def test_result_survives_crashes(name, outcomes):
     outcomes[name].result()
+
+
+def test_all_core_jobs_running_at_once_store_the_same(spark, inbox, tmp_path):
+    tables = odd_tables(seed=3)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    run = Run(str(tmp_path / "checkpoints"), Mode.LIVE, interval=timedelta(milliseconds=500))
+    jobs, options = SCENARIOS["warehouse_full_run"]
+    inbox.add(**part_of(tables, 0, "warehouse_full_run"))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(chain.run_jobs, jobs, inbox.shop, warehouse, run, **options)
+        try:
+            while len(spark.streams.active) < len(jobs) and not running.done():
+                time.sleep(0.2)
+            inbox.add(**part_of(tables, 1, "warehouse_full_run"))
+            for query in spark.streams.active:
+                query.processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        running.result()
+    inbox.add(**part_of(tables, 2, "warehouse_full_run"))
+    counts = queries()["warehouse_full_run"](spark, inbox.path, str(tmp_path))
+    assert_matches_sql(counts, definition("warehouse_full_run"), inbox.path)

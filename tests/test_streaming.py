@@ -11,9 +11,11 @@ from tests.rows import DAY, HOUR, change, header, line, log_line, ms, payment, r
 from tillhouse.session import overriding
 from tillhouse.streaming import chain
 from tillhouse.streaming.routing import start_routing
-from tillhouse.streaming.runner import Mode, Run
+from tillhouse.streaming.runner import Mode, Run, StreamJob
 from tillhouse.warehouse import Warehouse
 
+pytestmark = pytest.mark.usefixtures("few_state_stores")
+
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
@@ -84,6 +86,17 @@ def test_a_window_is_written_once_and_a_flush_does_not_end_the_job(feed, warehou
     assert counts() == [(time_text(0), 2), (time_text(10), 2), (time_text(30), 1)]
 
 
+def test_a_flush_that_stopped_before_its_last_step_is_completed(feed, warehouse, monkeypatch):
+    settings = StreamJob._settings
+    no_last_step = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    with monkeypatch.context() as patch:
+        patch.setattr(StreamJob, "_settings", lambda job: settings(job) | no_last_step)
+        feed("keyword_stats", mode=Mode.FLUSH, page_log=[view(1, 0, search="tea")])
+    assert rows_of(warehouse.keyword_stats.read(), "keyword") == []
+    feed("keyword_stats", mode=Mode.FLUSH)
+    assert rows_of(warehouse.keyword_stats.read(), "keyword") == [("tea",)]
+
+
 def test_visitor_windows_wait_for_the_jump_job(feed, warehouse):
     jobs = ("unique_visits", "jumps", "visitor_stats")
     feed(*jobs, page_log=[view(1, 0, mid="a"), view(2, 15, mid="b")])

@@ -7,9 +7,10 @@ from tillhouse import codes
 from tillhouse.functions.clock import SHOP_ZONE
 from tillhouse.functions.measures import MONEY_TOTAL, money_total, ratio
 from tillhouse.operators.columns import having, union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import inner_lookup, lookup
 from tillhouse.plans.orders import is_created_with, is_paid_in_time, once_per_id, order_lines
 from tillhouse.sources.shop import Shop
+from tillhouse.storage.scratch import materialize
 
 
 def order_join_misses(spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE) -> DataFrame:
@@ -27,17 +28,22 @@ def order_join_misses(spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE)
     def own_fault() -> Column:
         return F.when(own_ms.isNull(), "bad_time").when(~F.col("has_order"), "no_order")
 
-    lines = lookup(lines, headers, "order_id", found="has_order")
-    line_reason = own_fault().when(~is_created_with(own_ms, header_ms), "outside_bound")
-
-    joined = F.bool_or(is_created_with(own_ms, header_ms)).alias("joined")
-    headers = lookup(headers, lines.groupBy("order_id").agg(joined), "order_id").withColumn(
-        "header_reason",
+    is_joined = is_created_with(own_ms, header_ms)
+    outcomes = (
+        inner_lookup(lines.drop("id").distinct(), headers, "order_id")
+        .groupBy("order_id")
+        .agg(F.bool_or(is_joined).alias("joined"))
+    )
+    header_reason = (
         F.when(header_ms.isNull(), "bad_time")
         .when(F.col("joined").isNull(), "no_line")
-        .when(~F.col("joined"), "outside_bound"),
+        .when(~F.col("joined"), "outside_bound")
     )
+    judged = lookup(headers, outcomes, "order_id").withColumn("header_reason", header_reason)
+    headers = materialize(judged)
 
+    lines = lookup(lines, headers, "order_id", found="has_order")
+    line_reason = own_fault().when(~is_joined, "outside_bound")
     payments = lookup(payments, headers, "order_id", found="has_order")
     payment_reason = (
         own_fault()

@@ -1,5 +1,7 @@
 """Iterative graph algorithms. Each pass is written to shared storage, which cuts its lineage."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,25 +61,35 @@ def page_rank(
 
     The evenly spread part needs a total over all nodes. It is refreshed only once per pass, which
     converges as fast and lets a pass run several steps as one plan, on one shuffle of the edges.
+
+    Groups of nodes with no way out settle only at the rate of the damping. Once the change falls at
+    just that rate, the rest of their way is taken in one jump (power extrapolation; Haveliwala and
+    others, 2003).
     """
+    slowest_decay = damping**_STEPS_PER_PASS
     with scratch_root(nodes.sparkSession).temporary() as work:
         links = materialize(_damped_links(nodes, edges, damping), work)
         # Here scores average 1 rather than add up to it, so the start needs no count of the nodes.
-        scores = nodes.select("node", F.lit(1.0).alias("score"))
-        spread = 1 - damping
+        start = nodes.select("node", F.lit(1.0).alias("score"))
+        spread, last_change = 1 - damping, math.inf
         for _ in range(_MAX_PASSES):
+            scores = start
             for _ in range(_STEPS_PER_PASS):
                 scores = _flow(scores, links, spread)
             scores = materialize(scores, work)
-            summary = scores.agg(
-                F.sum("score").alias("total"),
-                F.avg(F.col("score") * (1 - F.col("passed_on"))).alias("spread"),
-                F.max(F.abs(1 - F.col("previous") / F.col("score"))).alias("change"),
+            total, next_spread, change = scores.agg(
+                F.sum("score"),
+                F.avg(F.col("score") * (1 - F.col("passed_on"))),
+                F.max(F.abs(1 - F.col("previous") / F.col("score"))),
             ).first()
-            if summary.change is None or summary.change <= tolerance:
-                share = F.col("score") / F.lit(summary.total)
+            if change is None or change <= tolerance:
+                share = F.col("score") / F.lit(total)
                 return materialize(scores.select("node", share.alias("score")))
-            spread = summary.spread
+            if math.isclose(change / last_change, slowest_decay, rel_tol=0.2):
+                ahead = slowest_decay / (1 - slowest_decay)
+                scores = _extrapolated(start, scores, ahead)
+                next_spread += ahead * (next_spread - spread)
+            start, spread, last_change = scores, next_spread, change
     raise ArithmeticError(f"PageRank did not converge in {_MAX_PASSES * _STEPS_PER_PASS} steps")
 
 
@@ -110,3 +122,10 @@ def _flow(scores: DataFrame, links: DataFrame, spread: float) -> DataFrame:
             F.max("passed_on").alias("passed_on"),
         )
     )
+
+
+def _extrapolated(start: DataFrame, end: DataFrame, ahead: float) -> DataFrame:
+    """Move every score on by the share ``ahead`` of the way that it has just come."""
+    both = end.join(start.select("node", F.col("score").alias("start")), "node")
+    further = F.col("score") + ahead * (F.col("score") - F.col("start"))
+    return both.select("node", F.greatest(further, F.lit(0.0)).alias("score"))

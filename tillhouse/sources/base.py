@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """Return no rows, in a form that lets Spark remove joins and unions with them."""
-    return spark.range(0).limit(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
+    no_row = F.lit(None).cast(f"struct<{schema}>").alias("row")
+    return spark.range(0).limit(0).select(no_row).select("row.*")
 
 
 class Source(ABC):

@@ -25,7 +25,8 @@ def start_priced_lines(shop: Shop, warehouse: Warehouse, run: Run) -> StreamingQ
 
     The stored dimension has a row per sku and day on which a change becomes visible. Each
     micro-batch upserts its changes and then looks up its lines, so a backlog of many days and a
-    line that arrives days late both get the right version.
+    line that arrives days late both get the right version. It begins as the sku dimension stands
+    at the job's first start.
     """
     job = StreamJob(shop.spark, run, "priced_lines", warehouse.priced_lines)
     skus = warehouse.daily_skus

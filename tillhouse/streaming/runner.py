@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from enum import StrEnum
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,10 +78,9 @@ class StreamJob:
         self._flush_marks: DataFrame | None = None
         if not (self._folder / "query").exists():
             # Micro-batches would be numbered from 0 again and be mistaken for replays.
-            for used in filter(AppendedDataset.has_batches, outputs):
-                raise FileExistsError(
-                    f"{used.location.path} was not written from the checkpoint {self._folder.path}"
-                )
+            used = [output.location.path for output in outputs if output.has_batches()]
+            if used:
+                raise FileExistsError(f"{self._folder.path} is new, but there is data in {used}")
 
     def follow(self, source: Source) -> DataFrame:
         """Read a source as a stream, at the pace that the run allows."""
@@ -133,7 +133,9 @@ class StreamJob:
         newest = times.agg(F.max("event_ms")).first()[0]
         if newest is not None:
             mark = str(newest + millis(wait + _FLUSH_MARGIN))
-            (self._folder / "flushes").publish_once(mark, lambda draft: draft.write_text(mark))
+            # Always a new file: a flush that was interrupted needs new input to be taken up again.
+            name = f"{mark}-{uuid4().hex}"
+            (self._folder / "flushes").publish_once(name, lambda draft: draft.write_text(mark))
 
     def start(
         self, rows: DataFrame, write: Callable[[DataFrame, int], None], output_mode: str = "append"

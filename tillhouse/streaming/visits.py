@@ -97,9 +97,12 @@ def start_jumps(
 
 
 def start_sessions(
-    shop: Shop, warehouse: Warehouse, run: Run, lateness: timedelta = LIVE_LATENESS
+    shop: Shop, warehouse: Warehouse, run: Run, lateness: timedelta = timedelta(hours=6)
 ) -> StreamingQuery:
-    """Store each device's sessions, once they have ended with thirty idle minutes."""
+    """Store each device's sessions, once they have ended with thirty idle minutes.
+
+    One late view can join two sessions, so by default they are held back for hours.
+    """
     job = StreamJob(shop.spark, run, "sessions", warehouse.sessions)
     views = shop.page_log.map(traffic.page_views)
     job.flush_after([views], traffic.IDLE_LIMIT + lateness)
