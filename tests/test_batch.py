@@ -63,6 +63,8 @@ def test_missing_dimension_tables_are_created_and_others_left_alone(spark, inbox
     store = Warehouse(spark, str(tmp_path)).dimensions
     assert store.table("old").dtypes == [("id", "string"), ("name", "string")]
     assert (store.table("new").columns, store.table("new").count()) == (["a.b"], 0)
+    Warehouse(spark, str(tmp_path)).create_views()
+    assert spark.sql("SELECT name FROM old").isEmpty()
 
 
 def test_the_catalog_is_published_with_lower_camel_names(spark, odd_shop, tmp_path):

@@ -9,8 +9,10 @@ import pytest
 
 from tests.compare import rows_of
 from tests.rows import DAY, change, header, line, log_line, ms, rule, time_text
+from tillhouse.catalog import queries
 from tillhouse.cli import main
 from tillhouse.sources.parquet import SchemaMismatch
+from tillhouse.streaming.chain import JOBS
 
 pytestmark = pytest.mark.usefixtures("few_state_stores")
 
@@ -76,6 +78,13 @@ def test_an_option_that_a_query_does_not_take_is_refused(inbox):
         main(["query", "page_flow", f"--input={inbox.path}", "--top=3"])
 
 
+def test_every_job_and_query_is_documented():
+    root = Path(__file__).parents[1]
+    for page, names in (("README.md", JOBS), ("docs/queries.md", queries())):
+        text = (root / page).read_text(encoding="utf-8")
+        assert [name for name in names if f"`{name}`" not in text] == []
+
+
 def test_the_list_describes_jobs_and_queries(capsys):
     main(["list"])
     listing = capsys.readouterr().out

@@ -14,9 +14,10 @@ from tillhouse.functions.event_time import with_event_time
 from tillhouse.operators import ordered
 from tillhouse.operators.as_of import as_of_join
 from tillhouse.operators.graphs import connected_components, page_rank
-from tillhouse.operators.intervals import Salting, interval_join
+from tillhouse.operators.intervals import interval_join
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.pairs import recurring_pairs
+from tillhouse.operators.salting import Salting, salted
 from tillhouse.operators.segmentation import learn_dictionary, segment
 from tillhouse.session import MIN_PIECE_ROWS_SETTING, overriding
 
@@ -110,7 +111,7 @@ def test_interval_join_includes_both_bounds_across_buckets(spark, how, saltings)
     left = with_event_time(spark.createDataFrame(lefts, "key int, event_ms bigint, l int"))
     right = with_event_time(spark.createDataFrame(rights, "key int, event_ms bigint, r int"))
     bounds = timedelta(milliseconds=-1), timedelta(milliseconds=2)
-    joined = interval_join(left, right, "key", *bounds, how, saltings)
+    joined = interval_join(*salted(left, right, "key", saltings), *bounds, how)
 
     expected = []
     for key, at, n in lefts:

@@ -199,6 +199,30 @@ def test_an_order_is_reported_unpaid_only_when_its_time_is_up(feed, warehouse):
     assert rows_of(warehouse.unpaid_orders.read(), "order_id", "deadline") == [(1, time_text(900))]
 
 
+def test_floods_of_copies_are_salted_without_changing_any_join(feed, warehouse):
+    feed(
+        "wide_orders",
+        "wide_payments",
+        "unpaid_orders",
+        mode=Mode.FLUSH,
+        order_info=[header(1, 0), header(2, 0)] * 20,
+        order_detail=[line(1, 1, 0)] * 30,
+        payment_info=[payment(1, 1, 901), payment(2, 2, 901)] * 40 + [payment(3, 1, 60)],
+    )
+    assert warehouse.wide_orders.read().count() == 20 * 30
+    assert warehouse.wide_payments.read().count() == 20 * 30
+    assert rows_of(warehouse.unpaid_orders.read(), "order_id") == [(2,)]
+
+
+def test_join_state_is_dropped_once_no_partner_can_come(spark, feed, tmp_path):
+    for n in range(3):
+        feed("wide_orders", order_info=[header(n, n * HOUR)], order_detail=[line(n, n, n * HOUR)])
+    for side, row_id in (("left", "order_id"), ("right", "detail_id")):
+        reader = spark.read.format("statestore").option("joinSide", side)
+        state = reader.load(str(tmp_path / "checkpoints" / "wide_orders" / "query"))
+        assert set(rows_of(state, f"value.{row_id}")) == {(1,), (2,)}
+
+
 def test_a_late_order_corrects_its_hour_and_the_rest_of_the_day(feed, warehouse):
     def hours():
         return rows_of(warehouse.hourly_gmv.read(), "hour_of_day", "gmv", "order_ct", "day_gmv")
@@ -238,6 +262,14 @@ def test_a_new_checkpoint_is_refused_for_an_output_that_has_data(feed, inbox, wa
         chain.run_jobs(["log_intake"], inbox.shop, warehouse, Run(str(tmp_path / "elsewhere")))
 
 
+def test_jobs_respect_the_state_provider_of_the_session_and_leave_its_settings(spark, feed):
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with overriding(spark, {"spark.sql.streaming.stateStore.providerClass": on_heap}):
+        settings = spark.conf.getAll
+        feed("wide_orders", order_info=[header(1, 0)], order_detail=[line(1, 1, 0)])
+        assert spark.conf.getAll == settings
+
+
 def test_a_backlog_can_be_taken_file_by_file(inbox, warehouse, tmp_path):
     for seq in range(2):
         inbox.add(app_log=[log_line(seq, "text")])

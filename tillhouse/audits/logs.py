@@ -49,6 +49,7 @@ def new_visitor_flag_audit(spark: SparkSession, data_dir: str, zone: str = SHOP_
         page_views(shop.page_log.read())
         .groupBy("mid", shop.clock.day(F.col("ts")).alias("dt"))
         .agg(F.bool_or(F.col("is_new").eqNullSafe("1")).alias("claims"))
+        # However busy a device is, only one row per day is left of it.
         .withColumn("is_first", F.col("dt") == F.min("dt").over(Window.partitionBy("mid")))
     )
     claims, is_first = F.col("claims"), F.col("is_first")

@@ -25,9 +25,6 @@ def order_join_misses(spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE)
         for source in (shop.order_detail, shop.payment_info)
     )
 
-    def own_fault() -> Column:
-        return F.when(own_ms.isNull(), "bad_time").when(~F.col("has_order"), "no_order")
-
     is_joined = is_created_with(own_ms, header_ms)
     outcomes = (
         inner_lookup(lines.drop("id").distinct(), headers, "order_id")
@@ -42,14 +39,12 @@ def order_join_misses(spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE)
     judged = lookup(headers, outcomes, "order_id").withColumn("header_reason", header_reason)
     headers = materialize(judged)
 
+    own_fault = F.when(own_ms.isNull(), "bad_time").when(~F.col("has_order"), "no_order")
     lines = lookup(lines, headers, "order_id", found="has_order")
-    line_reason = own_fault().when(~is_joined, "outside_bound")
+    line_reason = own_fault.when(~is_joined, "outside_bound")
     payments = lookup(payments, headers, "order_id", found="has_order")
-    payment_reason = (
-        own_fault()
-        .when(F.col("header_reason").isNotNull(), "order_lost")
-        .when(~is_paid_in_time(own_ms, header_ms), "outside_bound")
-    )
+    order_lost = own_fault.when(F.col("header_reason").isNotNull(), "order_lost")
+    payment_reason = order_lost.when(~is_paid_in_time(own_ms, header_ms), "outside_bound")
 
     def lost(table: str, rows: DataFrame, reason: Column) -> DataFrame:
         source = F.lit(table).alias("source_table")

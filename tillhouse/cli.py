@@ -54,12 +54,14 @@ def _stream(args: argparse.Namespace) -> None:
     spark = build_session()
     warehouse = Warehouse(spark, args.warehouse)
     shop = Shop.open(spark, args.input, args.zone)
+    options = _given(args, _JOB_OPTIONS)
     if args.topic:
-        shop = with_topics(shop, args.kafka, dict(args.topic))
+        # A topic has an end per partition, which only the broker can start a stream at.
+        shop = with_topics(shop, args.kafka, dict(args.topic), options.pop("start_at", "oldest"))
     if args.dimensions_jdbc:
         shop = replace(shop, dimensions=database_dimensions(spark, args.dimensions_jdbc))
     shop = chain.fed_by(args.after, shop, warehouse)
-    chain.run_jobs(args.jobs, shop, warehouse, _run(args), **_given(args, _JOB_OPTIONS))
+    chain.run_jobs(args.jobs, shop, warehouse, _run(args), **options)
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -82,11 +84,9 @@ def _gmv(args: argparse.Namespace) -> None:
 
 
 def _sql(args: argparse.Namespace) -> None:
-    """Run a SQL query in which the stored datasets are tables."""
+    """Run a SQL query over the stored datasets and dimension tables."""
     spark = build_session()
-    for name, dataset in Warehouse(spark, args.warehouse).datasets().items():
-        if dataset.location.exists():
-            dataset.read().createOrReplaceTempView(name)
+    Warehouse(spark, args.warehouse).create_views()
     _deliver(spark.sql(args.statement), args)
 
 

@@ -27,10 +27,10 @@ def bounce_prediction(
 ) -> DataFrame:
     """Give each entry page from ``cutoff`` on its chance of being a bounce, next to the outcome."""
     shop = Shop.open(spark, data_dir, zone)
-    known = ["ch", "is_new", "os", "vc", "page_id", "signed_in"]
+    known = ["ch", "is_new", "os", "vc", "page_id"]
     views = (
         page_views(shop.page_log.read())
-        .withColumns({"page_id": F.col("page.page_id"), "signed_in": F.col("uid").isNotNull()})
+        .withColumn("page_id", F.col("page.page_id"))
         .select("mid", "ts", "seq", is_entry().alias("is_entry"), *known)
     )
     features = {name: F.col(name) for name in known}

@@ -10,8 +10,9 @@ from tillhouse.functions.clock import ShopClock, age_on, millis
 from tillhouse.functions.event_time import with_event_time
 from tillhouse.functions.values import parse_birthday
 from tillhouse.operators.columns import with_required
-from tillhouse.operators.intervals import UNSALTED, Salting, interval_join
+from tillhouse.operators.intervals import interval_join
 from tillhouse.operators.joins import inner_lookup, lookup
+from tillhouse.operators.salting import SALTS, UNSALTED, Salting, salted
 from tillhouse.plans.catalog import with_sku_labels
 from tillhouse.sources.dimensions import Dimensions
 from tillhouse.sources.shop import Shop
@@ -60,8 +61,8 @@ def join_lines(
     headers = with_event_time(headers.drop("expire_time", "operate_time"), lateness)
     lines = timed(lines, clock).withColumnRenamed("id", "detail_id")
     lines = with_event_time(lines.drop("create_time"), lateness)
-    pairs = interval_join(headers, lines, "order_id", -LINE_BOUND, LINE_BOUND, saltings=saltings)
-    return pairs.drop("matched_ms").withColumn("dt", clock.day(F.col("event_ms")))
+    pairs = interval_join(*salted(headers, lines, "order_id", saltings), -LINE_BOUND, LINE_BOUND)
+    return pairs.drop("matched_ms", *SALTS).withColumn("dt", clock.day(F.col("event_ms")))
 
 
 def order_lines(shop: Shop) -> DataFrame:
@@ -97,8 +98,8 @@ def join_payments(
     payments = with_event_time(timed(payments, clock), lateness).withColumnsRenamed(
         {"id": "payment_id", "create_time": "payment_create_time"}
     )
-    pairs = interval_join(lines, payments, "order_id", *_PAYMENT_INTERVAL, saltings=saltings)
-    return pairs.drop("event_ms", "matched_ms")
+    pairs = interval_join(*salted(lines, payments, "order_id", saltings), *_PAYMENT_INTERVAL)
+    return pairs.drop("event_ms", "matched_ms", *SALTS)
 
 
 def label_orders(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -126,19 +127,29 @@ def label_orders(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     ).select(*schemas.column_names(schemas.WIDE_ORDERS))
 
 
-def unpaid_orders(
-    headers: DataFrame, payments: DataFrame, clock: ShopClock, header_salting: Salting
+def unmatched_headers(
+    headers: DataFrame, payments: DataFrame, saltings: tuple[Salting, Salting]
 ) -> DataFrame:
-    """Return the headers that got no payment in time, with the deadline that they missed.
+    """Return the headers that met no payment in time, in the share of payments that they saw.
 
     Both inputs need event time. A stream gives a header once its watermark is past the deadline.
     """
     orders = headers.withColumnRenamed("id", "order_id")
     payments = payments.select("order_id", "event_ms", "event_time")
-    saltings = (header_salting, Salting())
-    waited = interval_join(orders, payments, "order_id", *_PAYMENT_INTERVAL, "left", saltings)
+    sides = salted(orders, payments, "order_id", saltings)
+    waited = interval_join(*sides, *_PAYMENT_INTERVAL, "left")
+    share = F.col("right_salt") if saltings[1].splits else F.lit(0)
+    return waited.where(F.col("matched_ms").isNull()).select(
+        "order_id", "user_id", "total_amount", "create_time", "event_ms", share.alias("share")
+    )
+
+
+def unpaid_orders(unmatched: DataFrame, payment_salting: Salting, clock: ShopClock) -> DataFrame:
+    """Return each order that went unmatched in every share once, with the deadline it missed."""
     return (
-        waited.where(F.col("matched_ms").isNull())
+        unmatched.groupBy(*unmatched.drop("share").columns)
+        .agg(F.count_distinct("share").alias("shares"))
+        .where(F.col("shares") == payment_salting.ways("order_id"))
         .withColumn("deadline", clock.text(F.col("event_ms") + millis(PAYMENT_BOUND)))
         .select(*schemas.column_names(schemas.UNPAID_ORDERS))
     )

@@ -84,6 +84,7 @@ def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the moves from page to page, for path diagrams. Entries come from a null page."""
     views = having(page_views(Shop.open(spark, data_dir).page_log.read()), "page.page_id")
     from_page = F.when(~is_entry(), F.col("page.last_page_id"))
+    # Runs over the counted moves, of which a page has at most one per other page.
     departures = F.sum("move_ct").over(Window.partitionBy("from_page"))
     return (
         views.groupBy(from_page.alias("from_page"), F.col("page.page_id").alias("to_page"))

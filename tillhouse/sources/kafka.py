@@ -22,29 +22,32 @@ _DEBEZIUM_EVENT = """
 
 
 class KafkaTopic(Source):
-    """The raw records of one topic, from its oldest offset. The checkpoint tracks the position."""
+    """The raw records of one topic. A new stream starts at the ``oldest`` or the ``newest``."""
 
-    def __init__(self, spark: SparkSession, servers: str, topic: str) -> None:
+    def __init__(self, spark: SparkSession, servers: str, topic: str, start_at: str) -> None:
         self._spark = spark
-        self._options = {
-            "kafka.bootstrap.servers": servers,
-            "subscribe": topic,
-            "startingOffsets": "earliest",
-        }
+        self._options = {"kafka.bootstrap.servers": servers, "subscribe": topic}
+        self._starting_offsets = {"oldest": "earliest", "newest": "latest"}[start_at]
 
     def read(self) -> DataFrame:
         return self._spark.read.format("kafka").options(**self._options).load()
 
     def stream(self, max_files: int | None = None) -> DataFrame:
-        return self._spark.readStream.format("kafka").options(**self._options).load()
+        reader = self._spark.readStream.format("kafka").options(**self._options)
+        return reader.option("startingOffsets", self._starting_offsets).load()
 
 
-def with_topics(shop: Shop, servers: str, topics: Mapping[str, str]) -> Shop:
-    """Return the shop with some inputs, such as ``app_log``, read from the given topics."""
-    sources = {
-        name: KafkaTopic(shop.spark, servers, topic).map(decode_records, name)
-        for name, topic in topics.items()
-    }
+def with_topics(
+    shop: Shop, servers: str, topics: Mapping[str, str], start_at: str = "oldest"
+) -> Shop:
+    """Return the shop with some inputs, such as ``app_log``, read from the given topics.
+
+    The rule log is always read from its beginning.
+    """
+    sources = {}
+    for name, topic in topics.items():
+        start = "oldest" if name == "table_process" else start_at
+        sources[name] = KafkaTopic(shop.spark, servers, topic, start).map(decode_records, name)
     if "db_changes" in sources:
         sources["changes"] = sources["db_changes"].map(uniform_changes)
     return replace(shop, **sources)

@@ -68,6 +68,10 @@ class DimensionStore:
         )
         self.rows.upsert(merged.withColumn("table_folder", folder_name(F.col("sink_table"))))
 
+    def table_names(self) -> list[str]:
+        """List the tables that have been created."""
+        return sorted(name for (name,) in self.layouts.read().select("sink_table").collect())
+
     def entries(self, name: str) -> DataFrame:
         """Read one table as ``pk`` and ``attrs``. An unknown table has no rows."""
         rows = self.rows.read().where(F.col("table_folder") == folder_name(F.lit(name)))

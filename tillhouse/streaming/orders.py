@@ -70,15 +70,15 @@ def start_unpaid_orders(
     headers = shop.order_info.map(orders.timed, shop.clock)
     payments = shop.payment_info.map(orders.timed, shop.clock)
     job.flush_after([headers], orders.PAYMENT_BOUND + lateness)
-    unpaid = orders.unpaid_orders(
-        job.watermarked(job.follow(headers), lateness),
-        job.watermarked(job.follow(payments), lateness),
-        shop.clock,
+    saltings = (
         job.salting("headers", shop.order_info, "id"),
+        job.salting("payments", shop.payment_info, "order_id"),
     )
+    sides = [job.watermarked(job.follow(source), lateness) for source in (headers, payments)]
 
-    def alert(batch: DataFrame, batch_id: int) -> None:
-        # Copies of a header share their deadline, so they are released together.
-        warehouse.unpaid_orders.append(batch.distinct(), batch_id)
+    def alert(unmatched: DataFrame, batch_id: int) -> None:
+        # All copies of a header have the same deadline, so they are released together.
+        unpaid = orders.unpaid_orders(unmatched, saltings[1], shop.clock)
+        warehouse.unpaid_orders.append(unpaid, batch_id)
 
-    return job.start(unpaid, alert)
+    return job.start(orders.unmatched_headers(*sides, saltings), alert)

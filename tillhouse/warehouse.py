@@ -71,6 +71,14 @@ class Warehouse:
         """Return all datasets by name, with the rows of all dimension tables as ``dimensions``."""
         return {**vars(self), "dimensions": self.dimensions.rows}
 
+    def create_views(self) -> None:
+        """Offer the existing datasets and dimension tables, as they stand now, to SQL by name."""
+        for name in filter(str.isidentifier, self.dimensions.table_names()):
+            self.dimensions.table(name).createOrReplaceTempView(f"`{name}`")
+        for name, dataset in self.datasets().items():
+            if dataset.location.exists():
+                dataset.read().createOrReplaceTempView(name)
+
     def mirrored(self, table_name: str | None = None) -> DataFrame:
         """Read the rows that exist in the mirror of one table, or in those of all tables."""
         rows = self.mirror.read().where(~F.col("deleted"))
