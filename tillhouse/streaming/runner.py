@@ -18,27 +18,11 @@ from tillhouse.functions.clock import millis
 from tillhouse.functions.event_time import duration, event_time_of, with_event_time
 from tillhouse.operators.columns import union_all
 from tillhouse.operators.salting import Salting
-from tillhouse.session import is_local, overriding
+from tillhouse.session import overriding
 from tillhouse.sources.base import Source
 from tillhouse.storage.appended import AppendedDataset
 from tillhouse.storage.files import Location
-
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# Applied where the session has no value of its own.
-_DEFAULTS = {
-    # State can be larger than the heap.
-    _STATE_PROVIDER: _ROCKSDB,
-    # Merging sessions before the shuffle keeps a very busy device from filling one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-_ROCKSDB_DEFAULTS = {
-    # A commit uploads only what changed, a write needs no read, and a join needs only one store.
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
+from tillhouse.streaming.settings import missing_defaults
 
 _FLUSH_MARGIN = timedelta(seconds=1)
 
@@ -165,13 +149,7 @@ class StreamJob:
             return writer.start()
 
     def _settings(self) -> Mapping[str, str]:
-        defaults = dict(_DEFAULTS)
-        if self._spark.conf.get(_STATE_PROVIDER, None) in (None, _ROCKSDB):
-            defaults |= _ROCKSDB_DEFAULTS
-        if is_local(self._spark):
-            cores = self._spark.sparkContext.defaultParallelism
-            defaults["spark.sql.shuffle.partitions"] = str(cores)
-        settings = {k: v for k, v in defaults.items() if self._spark.conf.get(k, None) is None}
+        settings = missing_defaults(self._spark)
         # A micro-batch without input is only worth running if the watermark releases rows.
         waits = self._flush_marks is not None
         return {**settings, "spark.sql.streaming.noDataMicroBatches.enabled": str(waits).lower()}
