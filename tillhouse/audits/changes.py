@@ -8,6 +8,7 @@ from tillhouse.operators.ordered import last_before, scan_in_order
 from tillhouse.plans.routing import RULE_KEY, current_rules
 from tillhouse.sources.changes import row_key
 from tillhouse.sources.shop import Shop
+from tillhouse.storage.scratch import materialize
 
 
 def route_rules_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def cdc_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = Shop.open(spark, data_dir).changes.read()
     keyed = changes.select("seq", "table_name", row_key().alias("pk"), change.alias("change"))
     paired = scan_in_order(
-        having(keyed, "pk"),
+        materialize(having(keyed, "pk")),
         ["table_name", "pk"],
         ["seq"],
         previous=last_before(F.struct("seq", "change")),

@@ -1,5 +1,7 @@
 """Rebuilding the log datasets from archived input."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tillhouse.storage.replaced import replace_days, replace_table
 
 def log_dirty_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the raw lines that cannot be used, each with its reason, for repair and replay."""
-    dirty = app_log.dirty_lines(_records(spark, data_dir))
+    dirty = app_log.dirty_lines(_records(spark, data_dir, page_parts=()))
     return replace_table(dirty, output_dir, "log_quarantine")
 
 
@@ -24,8 +26,8 @@ def log_start_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the app launches, with the new-visitor flag repaired."""
-    needed = _records(spark, data_dir).where(F.col("is_start") | app_log.claims_to_be_new())
-    with cached(needed.drop("line", "page", "displays", "actions")) as records:
+    parsed = _records(spark, data_dir, page_parts=())
+    with cached(parsed.where(F.col("is_start") | app_log.claims_to_be_new())) as records:
         repaired = app_log.repair_new_flag(records, app_log.first_claims(records))
         return replace_table(app_log.start_records(repaired), output_dir, "start_records")
 
@@ -37,7 +39,8 @@ def log_page_records(
 
     The stored table has the lists of displays and actions. The result gives their lengths.
     """
-    with cached(_records(spark, data_dir).drop("line", "start")) as records:
+    parsed = _records(spark, data_dir, page_parts=("page", "displays", "actions"))
+    with cached(parsed.drop("line", "start")) as records:
         repaired = app_log.repair_new_flag(records, app_log.first_claims(records))
         stored = replace_table(app_log.page_records(repaired), output_dir, "page_records")
     return stored.select(
@@ -55,7 +58,8 @@ def log_display_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the displays: one row per thing shown, tagged with its page."""
-    displays = app_log.display_records(app_log.page_records(_records(spark, data_dir)))
+    records = _records(spark, data_dir, page_parts=("page", "displays"))
+    displays = app_log.display_records(records)
     return replace_table(displays, output_dir, "display_records")
 
 
@@ -84,8 +88,8 @@ def page_action_records(
     return replace_days(records, output_dir, "action_records")
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return app_log.parse_lines(Shop.open(spark, data_dir).app_log.read())
+def _records(spark: SparkSession, data_dir: str, page_parts: Sequence[str]) -> DataFrame:
+    return app_log.parse_lines(Shop.open(spark, data_dir).app_log.read(), page_parts)
 
 
 def _length(list_name: str) -> Column:

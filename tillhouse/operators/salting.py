@@ -18,6 +18,7 @@ from tillhouse.session import min_piece_rows, task_count
 SALTS = ("left_salt", "right_salt")
 
 _MAX_HOT_KEYS = 100
+_SAMPLES_PER_PIECE = 100
 
 
 class Salting(NamedTuple):
@@ -29,11 +30,19 @@ class Salting(NamedTuple):
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, usual: int = 1) -> Salting:
-        """Give the largest keys as many tasks as their rows fill."""
+        """Give the largest keys, as found in a sample, as many tasks as their rows fill."""
         piece, tasks = min_piece_rows(rows.sparkSession), task_count(rows.sparkSession)
-        large = having(rows, key).groupBy(key).count().where(F.col("count") >= 2 * piece)
-        largest = large.orderBy(F.desc("count")).head(_MAX_HOT_KEYS)
-        return cls(usual, [(value, max(min(n // piece, tasks), usual)) for value, n in largest])
+        fraction = min(1.0, _SAMPLES_PER_PIECE / piece)
+        largest = (
+            having(rows.select(key), key)
+            .sample(fraction, seed=0)
+            .groupBy(key)
+            .agg(F.floor(F.count("*") / (fraction * piece)).alias("pieces"))
+            .where(F.col("pieces") > usual)
+            .orderBy(F.desc("pieces"))
+            .head(_MAX_HOT_KEYS)
+        )
+        return cls(usual, [(value, max(min(pieces, tasks), usual)) for value, pieces in largest])
 
     def ways(self, key: str) -> Column:
         """Return the number of tasks for a row's key."""

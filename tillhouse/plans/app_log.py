@@ -1,5 +1,7 @@
 """From raw app-log lines to typed launches, pages and displays."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,19 +12,24 @@ from tillhouse.functions.values import epoch_ms_or_null
 from tillhouse.operators.columns import having, with_computed
 from tillhouse.operators.joins import lookup
 
-# What the app sends. A display's display_order is called order here.
-_LINE = f"""
-    common struct<{schemas.DEVICE}>, start struct<{schemas.LAUNCH}>, page struct<{schemas.PAGE}>,
-    displays array<struct<{schemas.DISPLAY.replace("display_order", "order")}>>,
-    actions array<struct<{schemas.ACTION}>>, ts bigint"""
+_LINE = f"common struct<{schemas.DEVICE}>, start struct<{schemas.LAUNCH}>, ts bigint"
+_PAGE_PARTS = {
+    "page": f"struct<{schemas.PAGE}>",
+    "displays": f"array<struct<{schemas.DISPLAY}>>",
+    "actions": f"array<struct<{schemas.ACTION}>>",
+}
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, page_parts: Sequence[str] = tuple(_PAGE_PARTS)) -> DataFrame:
     """Return each line's ``seq`` and typed fields, with ``is_start`` and ``reason``.
 
     ``reason`` says why a line is unusable and is null for a clean one. Only unusable lines keep
-    their text in ``line``.
+    their text in ``line``. Of ``page``, ``displays`` and ``actions``, which cost the most to read,
+    only the ``page_parts`` are returned.
     """
+    fields = ", ".join([_LINE, *(f"{part} {_PAGE_PARTS[part]}" for part in page_parts)])
+    # The app calls a display's display_order just order.
+    as_sent = StructType.fromDDL(fields.replace("display_order", "order"))
     allow_repeated_keys(lines.sparkSession)
     line, record = F.col("line"), F.col("record")
     reason = (
@@ -36,7 +43,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     start = record["start"]
     has_value = start["entry"].isNotNull() | start["loading_time"].isNotNull()
     is_start = start.isNotNull() & (has_value | (F.size(start_entries) > 0))
-    parsed = with_computed(lines, "record", read_object("line", StructType.fromDDL(_LINE)))
+    parsed = with_computed(lines, "record", read_object("line", as_sent))
     return parsed.select(
         "seq",
         reason.alias("reason"),
@@ -44,9 +51,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         is_start.alias("is_start"),
         "record.common",
         "record.start",
-        "record.page",
-        record["displays"].cast(f"array<struct<{schemas.DISPLAY}>>").alias("displays"),
-        "record.actions",
+        *(record[part].cast(_PAGE_PARTS[part]).alias(part) for part in page_parts),
         epoch_ms_or_null(record["ts"]).alias("ts"),
     )
 
@@ -96,8 +101,9 @@ def page_records(records: DataFrame) -> DataFrame:
     return pages.select("seq", "common.*", "page", "displays", "actions", "ts")
 
 
-def display_records(pages: DataFrame) -> DataFrame:
+def display_records(records: DataFrame) -> DataFrame:
     """Return one row per thing that a page showed, with its place in the list counted from 1."""
+    pages = clean_records(records).where(~F.col("is_start"))
     shown = pages.select("seq", "page.page_id", F.posexplode("displays").alias("index", "display"))
     position = (F.col("index") + 1).alias("position")
     return having(shown, "display").select("seq", position, "page_id", "display.*")

@@ -51,7 +51,7 @@ def rolling_active_devices(spark: SparkSession, data_dir: str, zone: str = SHOP_
 
 def app_start_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report launch times and opening-ad skips per operating system and app version."""
-    starts = start_records(parse_lines(Shop.open(spark, data_dir).app_log.read()))
+    starts = start_records(parse_lines(Shop.open(spark, data_dir).app_log.read(), page_parts=()))
     loading = F.greatest("loading_time", F.lit(_UNTIMED)).alias("loading_ms")
     has_ad = F.col("open_ad_id").isNotNull()
     histogram = starts.groupBy("os", "vc", loading).agg(

@@ -41,7 +41,7 @@ def start_log_split(shop: Shop, warehouse: Warehouse, run: Run) -> StreamingQuer
                 warehouse.dirty_lines: app_log.dirty_lines(records),
                 warehouse.starts: app_log.start_records(repaired),
                 warehouse.pages: app_log.page_records(repaired),
-                warehouse.displays: app_log.display_records(app_log.page_records(records)),
+                warehouse.displays: app_log.display_records(records),
             }
             writes = (partial(output.append, contents[output], batch_id) for output in outputs)
             run_together(shop.spark, *writes)
