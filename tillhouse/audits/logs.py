@@ -1,10 +1,13 @@
 """Checks on the app log and the page topic."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import SHOP_ZONE
 from tillhouse.functions.json_text import allow_repeated_keys, parse_document, text_at
+from tillhouse.functions.measures import ratio
 from tillhouse.functions.values import epoch_ms_or_null
 from tillhouse.operators.columns import with_computed
 from tillhouse.plans.traffic import page_views, with_lateness
@@ -42,6 +45,32 @@ def late_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.withColumn("behind_ms", F.col("high_ts") - F.col("ts"))
 
 
+def lateness_loss_curve(
+    spark: SparkSession,
+    data_dir: str,
+    allowances: Sequence[int] = (2, 10, 60, 600, 3600, 21600, 86400),
+    zone: str = SHOP_ZONE,
+) -> DataFrame:
+    """Show per day how many views each lateness allowance, in seconds, would lose at most."""
+    shop = Shop.open(spark, data_dir, zone)
+    overdue_ms = F.col("high_ts") - F.col("window_end")
+    losses = [
+        F.struct(
+            F.lit(seconds).alias("lateness_seconds"),
+            F.count_if(overdue_ms >= seconds * 1000).alias("late_ct"),
+        )
+        for seconds in allowances
+    ]
+    return (
+        with_lateness(page_views(shop.page_log.read()).select("seq", "ts"))
+        .groupBy(shop.clock.day(F.col("ts")).alias("dt"))
+        .agg(F.count("*").alias("view_ct"), F.array(*losses).alias("losses"))
+        .select("dt", "view_ct", F.inline("losses"))
+        .withColumn("late_share", ratio("late_ct", "view_ct"))
+        .select("dt", "lateness_seconds", "view_ct", "late_ct", "late_share")
+    )
+
+
 def new_visitor_flag_audit(spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE) -> DataFrame:
     """Compare, per day, the devices that claim to be new with those seen for the first time."""
     shop = Shop.open(spark, data_dir, zone)
