@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.compare import rows_of, sql_rows
-from tests.rows import view
+from tests.rows import DAY, Inbox, view
 from tillhouse.definitions import definition
 from tillhouse.models.networks import device_user_identity, sku_browse_rank
 from tillhouse.reports import sketches
@@ -39,6 +39,14 @@ def test_visitors_are_estimated_at_every_level(spark, data_dir):
     assert_estimates(estimated, sql_rows(exact, data_dir), columns=1)
 
 
+def test_sketches_of_separate_runs_count_a_device_once(spark, tmp_path):
+    for day, devices in enumerate(["ab", "bc"]):
+        part = Inbox(spark, tmp_path / f"day-{day}")
+        part.add(page_log=[view(n, day * DAY, mid) for n, mid in enumerate(devices)])
+        rollup = sketches.approx_visitors_rollup(spark, part.path, str(tmp_path))
+    assert rows_of(rollup.where("level = 'channel'"), "entry_ct", "device_ct") == [(4, 3)]
+
+
 def test_sku_audiences_are_estimated(spark, data_dir):
     exact = f"""
         SELECT sku, count(shown), count(clicked), count(DISTINCT shown), count(DISTINCT clicked)
@@ -115,3 +123,11 @@ def test_browse_rank_is_the_page_rank_of_moves_between_skus(spark, odd_shop):
     scores = np.array([row[2] for row in ranked])
     inflow = scores / weights.sum(axis=1) @ weights
     assert scores == pytest.approx(0.15 / len(index) + 0.85 * inflow, rel=1e-7)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [sketches.approx_top_searches, search_keyword_segments, device_user_identity, sku_browse_rank],
+)
+def test_no_traffic_gives_no_rows(spark, inbox, query):
+    assert query(spark, inbox.path).collect() == []

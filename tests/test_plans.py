@@ -7,6 +7,7 @@ from tillhouse.batch.stats import product_stats_daily
 from tillhouse.functions.clock import DayRange
 from tillhouse.plans.orders import label_orders, order_lines
 from tillhouse.plans.product_stats import all_events
+from tillhouse.plans.traffic import page_views, sku_displays
 from tillhouse.reports.revenue import gmv_of_dates, trademark_top_gmv
 from tillhouse.reports.visits import page_flow
 from tillhouse.session import overriding
@@ -22,6 +23,13 @@ def test_only_the_needed_nested_columns_are_read(spark, odd_shop, capsys):
     assert schema == "struct<mid:string,page:struct<page_id:string,last_page_id:string>,ts:bigint>"
 
 
+def test_displays_are_read_without_the_rest_of_the_page_or_of_the_list(odd_shop, capsys):
+    shown = sku_displays(page_views(odd_shop.shop.page_log.read())).select("sku_id")
+    (schema,) = re.findall(r"ReadSchema: (.*)", plan_of(shown, capsys))
+    assert "page:struct<page_id:string>" in schema
+    assert "displays:array<struct<item:string,item_type:string>>" in schema
+
+
 def test_a_day_range_is_pushed_into_every_scan(odd_shop, capsys):
     shop = odd_shop.shop.around(DayRange(first=date(2024, 2, 25)))
     filters = re.findall(r"PushedFilters: (.*)", plan_of(all_events(shop), capsys))

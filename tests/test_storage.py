@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date
 from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,3 +143,9 @@ def test_only_the_rebuilt_days_are_replaced(spark, tmp_path):
 def test_lineage_is_cut_in_the_shared_folder(spark, frame):
     (file,) = materialize(frame((1, "a"))).inputFiles()
     assert scratch_root(spark).path.removeprefix("file:") in file
+
+
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_root(SimpleNamespace(sparkContext=context, conf={}))

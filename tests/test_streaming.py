@@ -146,6 +146,15 @@ def test_a_running_router_picks_up_new_rules_and_new_columns(inbox, warehouse, t
     assert stored == {"id": "1", "name": "Ada", "note": None, "vip": "yes"}
 
 
+def test_a_late_change_follows_the_rule_of_its_own_time(feed, warehouse):
+    feed("timed_routing", table_process=[rule(1, "t", "kafka", "old", "id", at=0)])
+    feed("timed_routing", table_process=[rule(2, "t", "kafka", "new", "id", at=10)])
+    changes = [change(seq, "t", after={"id": "1"}, at=at) for seq, at in enumerate([10, 9.999, -1])]
+    feed("timed_routing", db_changes=changes)
+    assert rows_of(warehouse.routed.read(), "seq", "sink_table") == [(0, "new"), (1, "old")]
+    assert rows_of(warehouse.unrouted.read(), "seq", "reason") == [(2, "no_rule")]
+
+
 def test_dimension_updates_reach_a_running_order_job(feed, inbox, warehouse, tmp_path):
     start, _ = chain.JOBS["wide_orders"]
     shop = chain.fed_by(["dimension_upsert"], inbox.shop, warehouse)
@@ -164,6 +173,29 @@ def test_dimension_updates_reach_a_running_order_job(feed, inbox, warehouse, tmp
     assert names == [(0, "first name"), (1, "second name")]
 
 
+def test_wide_orders_get_all_six_labels_from_routed_dimensions(feed, warehouse):
+    created = {"create_time": time_text(0)}
+    rows = {
+        "user_info": {"id": "1", "gender": "F", "birthday": "2000-01-01"},
+        "base_province": {"id": "2", "name": "North"},
+        "sku_info": dict(id="3", sku_name="Tea", spu_id="4", tm_id="5", category3_id="6"),
+        "spu_info": {"id": "4", "spu_name": "Teas"},
+        "base_trademark": {"id": "5", "tm_name": "Leaf"},
+        "base_category3": {"id": "6", "name": "Drinks"},
+    }
+    sinks = {table: ("hbase", f"dim_{table}") for table in rows}
+    rows["order_info"] = {"id": "7", "user_id": "1", "province_id": "2", **created}
+    rows["order_detail"] = {"id": "8", "order_id": "7", "sku_id": "3", **created}
+    rules, changes = [], []
+    for seq, (table, row) in enumerate(rows.items()):
+        rules.append(rule(seq, table, *sinks.get(table, ("kafka", f"dwd_{table}")), ",".join(row)))
+        changes.append(change(seq, table, after=row))
+    feed("routing", "wide_orders", table_process=rules, db_changes=changes)
+    labels = ("user_age", "province_name", "sku_name", "spu_name", "tm_name", "category3_name")
+    expected = (24, "North", "Tea", "Teas", "Leaf", "Drinks")
+    assert rows_of(warehouse.wide_orders.read(), *labels) == [expected]
+
+
 def test_large_dimensions_are_cut_down_to_a_micro_batch(spark, inbox):
     inbox.add(
         dim_sku_info=[{"id": n, "spu_id": n + 1} for n in range(20_000)],

@@ -23,8 +23,9 @@ IDLE_LIMIT = timedelta(minutes=30)
 
 def page_views(page_log: DataFrame) -> DataFrame:
     """Keep the records that have a device, a page and a valid time, which becomes ``event_ms``."""
-    # Naming one field lets a scan that needs no other tell whether there is a page from that alone.
-    has_page = F.col("page.page_id").isNotNull() | F.col("page").isNotNull()
+    # The first test adds nothing logically. But unless the value of some field is used, Spark reads
+    # all fields of a struct just to see whether it is null.
+    has_page = (F.col("page.page_id") != "") | F.col("page").isNotNull()
     views = having(page_log, "mid").where(has_page & is_epoch_ms(F.col("ts")))
     return views.withColumn("event_ms", F.col("ts"))
 
