@@ -78,6 +78,11 @@ def test_an_option_that_a_query_does_not_take_is_refused(inbox):
         main(["query", "page_flow", f"--input={inbox.path}", "--top=3"])
 
 
+def test_a_missing_warehouse_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        main(["gmv", f"--warehouse={tmp_path / 'typo'}"])
+
+
 def test_every_job_and_query_is_documented():
     root = Path(__file__).parents[1]
     for page, names in (("README.md", JOBS), ("docs/queries.md", queries())):

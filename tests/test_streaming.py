@@ -321,3 +321,8 @@ def test_a_backlog_can_be_taken_file_by_file(inbox, warehouse, tmp_path):
 def test_mistaken_requests_are_refused(feed, jobs, options, complaint):
     with pytest.raises(ValueError, match=complaint):
         feed(*jobs, options=options)
+
+
+def test_a_flush_without_its_upstream_jobs_is_refused(feed):
+    with pytest.raises(ValueError, match="'jumps'. must run before"):
+        feed("unique_visits", "visitor_stats", mode=Mode.FLUSH)

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tillhouse.sources.jdbc import database_dimensions
 from tillhouse.sources.kafka import with_topics
 from tillhouse.sources.shop import Shop
 from tillhouse.storage.appended import AppendedDataset
+from tillhouse.storage.files import Location
 from tillhouse.streaming import chain, publishing
 from tillhouse.streaming.runner import Mode, Run
 from tillhouse.warehouse import Warehouse
@@ -77,7 +79,7 @@ def _query(args: argparse.Namespace) -> None:
 
 def _gmv(args: argparse.Namespace) -> None:
     """Print a day's gross merchandise value from the stored product statistics, as JSON."""
-    stats = Warehouse(build_session(), args.warehouse).product_stats.read()
+    stats = _existing_warehouse(args).product_stats.read()
     answer = gmv_of_dates(stats, ShopClock(args.zone), [args.date])
     reply = F.struct("status", F.col("gmv").alias("data"))
     print(answer.select(F.to_json(reply, {"ignoreNullFields": "false"})).first()[0])
@@ -85,24 +87,31 @@ def _gmv(args: argparse.Namespace) -> None:
 
 def _sql(args: argparse.Namespace) -> None:
     """Run a SQL query over the stored datasets and dimension tables."""
-    spark = build_session()
-    Warehouse(spark, args.warehouse).create_views()
-    _deliver(spark.sql(args.statement), args)
+    _existing_warehouse(args).create_views()
+    _deliver(build_session().sql(args.statement), args)
 
 
 def _publish(args: argparse.Namespace) -> None:
     """Forward a stored dataset to Kafka or to a database table."""
-    dataset = Warehouse(build_session(), args.warehouse).datasets().get(args.dataset)
+    dataset = _existing_warehouse(args).datasets().get(args.dataset)
     if not isinstance(dataset, AppendedDataset):
         raise SystemExit(f"{args.dataset} is not a dataset that can be followed")
     if args.kafka:
         system, sink = "kafka", publishing.kafka_sink(args.kafka, args.to)
     else:
         system, sink = "jdbc", publishing.jdbc_sink(args.jdbc, args.to or args.dataset)
-    name = f"publish_{args.dataset}_to_{system}"
+    name = f"publish_{args.dataset}_to_{system}_{quote(args.to or 'default', safe='')}"
     publishing.start_publishing(dataset, sink, _run(args), name).awaitTermination()
 
 
+def _existing_warehouse(args: argparse.Namespace) -> Warehouse:
+    """Open a warehouse for reading. A mistyped folder would otherwise look like an empty one."""
+    spark = build_session()
+    if not Location(spark, args.warehouse).exists():
+        raise SystemExit(f"there is no warehouse at {args.warehouse}")
+    return Warehouse(spark, args.warehouse)
+
+
 def _run(args: argparse.Namespace) -> Run:
     return Run(args.checkpoints, **_given(args, ("mode", "interval", "max_files")))
 

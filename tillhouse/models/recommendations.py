@@ -104,6 +104,10 @@ def _popular_offers(history: DataFrame, audiences: DataFrame, top: int) -> DataF
         ["rarity", "sku_id"],
         place=sum_before(F.lit(1)),
     ).fillna({"place": 0})
-    places = F.explode(F.sequence(F.lit(0), F.col("count") + top - 1)).alias("place")
-    offers = inner_lookup(users.select("uid", places), chart, "place")
-    return offers.select("uid", "sku_id", (F.col("user_ct") / user_ct).alias("score"))
+    # Users ask for whole pages of the chart, so a huge history expands in many tasks, not in one.
+    page = F.floor(F.col("place") / top).alias("page")
+    entry = F.struct("sku_id", (F.col("user_ct") / user_ct).alias("score"))
+    pages = chart.groupBy(page).agg(F.collect_list(entry).alias("entries"))
+    wanted = F.explode(F.sequence(F.lit(0), F.ceil(F.col("count") / top))).alias("page")
+    offers = inner_lookup(users.select("uid", wanted), pages, "page")
+    return offers.select("uid", F.inline("entries"))

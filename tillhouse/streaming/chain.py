@@ -87,6 +87,8 @@ def run_jobs(
     Each job gets the ``options`` that it has a parameter for.
     """
     _check_request(names, options)
+    if run.mode == Mode.FLUSH:
+        _check_suppliers(names, warehouse)
     with JobGroup() as group:
         for name, (start, suppliers) in JOBS.items():
             if name not in names:
@@ -117,3 +119,11 @@ def _check_request(names: Collection[str], options: Collection[str]) -> None:
         raise ValueError(f"none of the jobs has the options {sorted(unused)}")
     if len(rivals := {*_ROUTERS, "dimension_upsert"}.intersection(names)) > 1:
         raise ValueError(f"only one of {sorted(rivals)} can write to a warehouse")
+
+
+def _check_suppliers(names: Collection[str], warehouse: Warehouse) -> None:
+    """Refuse to close windows for good without an input that only another job can supply."""
+    needed = {supplier for name in names for supplier in JOBS[name][1]} - _SUPPLIED_TOPICS.keys()
+    outputs = warehouse.datasets()
+    if absent := [job for job in needed.difference(names) if not outputs[job].has_batches()]:
+        raise ValueError(f"{sorted(absent)} must run before or with this flush")

@@ -21,16 +21,6 @@ _WITH_ROCKSDB = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
-# The local file system keeps checksums of its own, and Spark's usual way to rename starts several
-# shell commands there for every checkpoint file.
-_ON_ONE_MACHINE = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 
 def missing_defaults(spark: SparkSession) -> dict[str, str]:
     """Return the defaults that apply to this session and that it has not set."""
@@ -38,6 +28,6 @@ def missing_defaults(spark: SparkSession) -> dict[str, str]:
     if spark.conf.get(_STATE_PROVIDER, None) in (None, _ROCKSDB):
         defaults |= _WITH_ROCKSDB
     if is_local(spark):
-        cores = spark.sparkContext.defaultParallelism
-        defaults |= {**_ON_ONE_MACHINE, "spark.sql.shuffle.partitions": str(cores)}
+        # Every partition has a state store of its own, and one machine has no use for 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
