@@ -15,7 +15,7 @@ from tillhouse.sources.shop import Shop
 from tillhouse.storage.scratch import materialize
 
 _HALF_LIFE_DAYS = 14
-_MAX_GROWTH = 1.25
+_TREND_DAMPING = 0.8
 _WEEK = timedelta(weeks=1)
 
 
@@ -36,7 +36,7 @@ def sku_demand_forecast(
     # One row per day, and valid times span only 130 years.
     history = dict(sales.where(day < cutoff).groupBy("dt").agg(F.sum("units")).collect())
     last_day = max(history, default=cutoff)
-    weighted = {d: n * 0.5 ** ((last_day - d).days / _HALF_LIFE_DAYS) for d, n in history.items()}
+    weighted = {d: history[d] * weight for d, weight in _recency(history).items()}
 
     horizon = [cutoff + timedelta(days=n) for n in range(horizon_days)]
     shop_units = sum(_expected_units(history, target) for target in horizon)
@@ -50,24 +50,32 @@ def sku_demand_forecast(
     return having(forecast, "train_units")
 
 
+def _recency(history: dict[date, int]) -> dict[date, float]:
+    """Weigh every day, the newest with 1."""
+    last_day = max(history, default=None)
+    return {day: 0.5 ** ((last_day - day).days / _HALF_LIFE_DAYS) for day in history}
+
+
 def _expected_units(history: dict[date, int], target: date) -> float:
-    """Average the last four such weekdays, with the average recent day counted as one more.
+    """Average all such weekdays by recency, with the average day counted as one more.
 
-    Every day is first scaled by the growth since then.
+    Every day is first scaled by the growth since then, which fades from week to week.
     """
-    recent = {day: history[day] for day in sorted(history)[-28:]}
-    if not recent:
+    if not history:
         return 0.0
-    growth = _weekly_growth(recent)
-    scaled = {day: n * growth ** min((target - day) / _WEEK, 4) for day, n in recent.items()}
-    same_weekday = [n for day, n in scaled.items() if day.weekday() == target.weekday()]
-    return fmean([fmean(scaled.values()), *same_weekday])
+    weights = _recency(history)
+    growth = _weekly_growth(history, weights)
+    scaled = {
+        day: n * growth ** ((1 - _TREND_DAMPING ** ((target - day) / _WEEK)) / (1 - _TREND_DAMPING))
+        for day, n in history.items()
+    }
+    average = fmean(scaled.values(), weights.values())
+    alike = [day for day in history if day.weekday() == target.weekday()]
+    return fmean([average, *map(scaled.get, alike)], [1, *map(weights.get, alike)])
 
 
-def _weekly_growth(history: dict[date, int]) -> float:
-    """Compare days with the same weekday a week before, limited so that one sale is no trend."""
+def _weekly_growth(history: dict[date, int], weights: dict[date, float]) -> float:
+    """Compare all days with the same weekday a week before."""
     paired = [day for day in history if day - _WEEK in history]
-    if not paired:
-        return 1.0
-    growth = sum(history[day] for day in paired) / sum(history[day - _WEEK] for day in paired)
-    return min(max(growth, 1 / _MAX_GROWTH), _MAX_GROWTH)
+    earlier = sum(weights[day] * history[day - _WEEK] for day in paired)
+    return sum(weights[day] * history[day] for day in paired) / earlier if earlier else 1.0

@@ -1,7 +1,7 @@
 """Recommending skus from click histories.
 
-The model links each sku to the skus that its viewers also open. Links are counted between a user's
-few favourites and the rest of their history, so the work is linear in the clicks.
+The model links the skus that a user opens within a few clicks of each other, so every click counts
+and the work is linear in the clicks.
 """
 
 from datetime import date
@@ -20,12 +20,12 @@ from tillhouse.sources.shop import Shop
 from tillhouse.storage.replaced import replace_table
 from tillhouse.storage.scratch import materialize, scratch_root
 
-_FAVOURITES_PER_USER = 5
-_LINKS_PER_SKU = 30
-
 # Added to a sku's viewers when its links are weighed, so that one visit proves little.
 _SHRINKAGE = 5
 
+# The shop as a whole is in every user's history, and is linked to each sku by all its viewers.
+_SHOP = -1
+
 
 def sku_recommendations(
     spark: SparkSession,
@@ -34,27 +34,28 @@ def sku_recommendations(
     cutoff: date = DEFAULT_CUTOFF,
     top: int = 10,
     zone: str = SHOP_ZONE,
+    reach: int = 5,
 ) -> DataFrame:
     """Store for every signed-in user the best skus that they had not opened before ``cutoff``.
 
-    A sku scores by its links from the user's history. The most popular unseen skus compete too, so
-    a user gets fewer than ``top`` only if no other skus were clicked at all.
+    Two skus are linked by the users who opened them at most ``reach`` clicks apart. A sku scores by
+    its strongest link from the user's history, or by its popularity if that is more. So a user gets
+    fewer than ``top`` only if no other skus were clicked at all.
     """
     shop = Shop.open(spark, data_dir, zone)
     signed_in = having(page_views(shop.page_log.read()), "uid")
     training = clicks(signed_in.where(shop.clock.day(F.col("ts")) < cutoff))
     with scratch_root(spark).temporary() as work:
-        history = training.groupBy("uid", "sku_id").agg(
-            F.count("*").alias("click_ct"), F.max("ts").alias("last_ts")
-        )
+        clicked = materialize(training.select("uid", "ts", "seq", "sku_id"), work)
+        history = clicked.groupBy("uid", "sku_id").agg(F.count("*").alias("click_ct"))
         history = materialize(history, work)
-        audiences = materialize(history.groupBy("sku_id").agg(F.count("*").alias("user_ct")), work)
-        offers = _linked_offers(history, audiences).unionByName(
-            _popular_offers(history, audiences, top)
-        )
+        shop_visits = history.select("uid", F.lit(_SHOP), F.lit(1)).distinct()
+        popularity = history.groupBy(F.lit(_SHOP).alias("shop"), "sku_id").count()
+        links = materialize(_links(clicked, reach).union(popularity), work)
         unseen = (
-            offers.groupBy("uid", "sku_id")
-            .agg(F.round(F.sum("score"), 9).alias("score"))
+            _offers(history.union(shop_visits), links, top)
+            .groupBy("uid", "sku_id")
+            .agg(F.round(F.max("score"), 9).alias("score"))
             .join(history, ["uid", "sku_id"], "left_anti")
         )
         best = top_per_group(unseen, ["uid"], [F.desc("score"), "sku_id"], top)
@@ -62,52 +63,41 @@ def sku_recommendations(
         return replace_table(best.select(*columns), output_dir, "sku_recommendations")
 
 
-def _linked_offers(history: DataFrame, audiences: DataFrame) -> DataFrame:
-    """Offer each user the skus linked to those in their history."""
-    liking = [F.desc("click_ct"), F.desc("last_ts"), "sku_id"]
-    favourites = (
-        top_per_group(history, ["uid"], liking, _FAVOURITES_PER_USER)
-        .groupBy("uid")
-        .agg(F.collect_list("sku_id").alias("favourites"))
-    )
-    pairs = (
-        inner_lookup(history, favourites, "uid")
-        .withColumn("other", F.explode("favourites"))
-        # Two favourites meet twice; count them once, like every other pair.
-        .where("NOT array_contains(favourites, sku_id) OR sku_id < other")
-    )
+def _links(clicked: DataFrame, reach: int) -> DataFrame:
+    """Count the users who opened ``sku_id`` and ``linked`` close together, in either order."""
+    steps = scan_in_order(clicked, ["uid"], ["ts", "seq"], step=sum_before(F.lit(1)))
+    steps = steps.fillna({"step": 0}).select("uid", "step", "sku_id")
+    following = F.explode(F.sequence(F.col("step") + 1, F.col("step") + reach)).alias("step")
+    earlier = steps.select("uid", following, F.col("sku_id").alias("other"))
     both_ways = [
         F.struct(F.col(source).alias("sku_id"), F.col(target).alias("linked"))
         for source, target in (("sku_id", "other"), ("other", "sku_id"))
     ]
-    shared = pairs.select(F.inline(F.array(*both_ways))).groupBy("sku_id", "linked").count()
-    weighed = inner_lookup(shared, audiences, "sku_id").withColumn(
-        "weight", F.col("count") / (F.col("user_ct") + _SHRINKAGE)
+    pairs = steps.join(earlier, ["uid", "step"]).where("sku_id != other")
+    by_user = pairs.select("uid", F.inline(F.array(*both_ways))).distinct()
+    return by_user.groupBy("sku_id", "linked").count()
+
+
+def _offers(history: DataFrame, links: DataFrame, top: int) -> DataFrame:
+    """Follow the links from each sku of a history for as long as they can still win.
+
+    Behind ``top`` unseen skus of one list, no later link of that list can make the ``top``. So the
+    result is that of following all links. Lists are fetched by the page, which lets a huge history
+    expand in many tasks.
+    """
+    ranked = links.withColumn("rarity", -F.col("count"))
+    ranked = scan_in_order(ranked, ["sku_id"], ["rarity", "linked"], place=sum_before(F.lit(1)))
+    page = F.floor(F.coalesce("place", F.lit(0)) / top).alias("page")
+    pages = ranked.groupBy(F.struct("sku_id", page).alias("wanted")).agg(
+        F.collect_list(F.struct("linked", "count")).alias("links")
     )
-    links = (
-        top_per_group(weighed, ["sku_id"], [F.desc("weight"), "linked"], _LINKS_PER_SKU)
-        .groupBy("sku_id")
-        .agg(F.collect_list(F.struct("linked", "weight")).alias("links"))
+    audiences = history.groupBy("sku_id").agg(F.count("*").alias("user_ct"))
+    depths = history.groupBy("uid").agg(F.ceil(F.count("*") / top).alias("last_page"))
+    requests = (
+        inner_lookup(inner_lookup(history, audiences, "sku_id"), depths, "uid")
+        .withColumn("page", F.explode(F.sequence(F.lit(0), "last_page")))
+        .withColumn("wanted", F.struct("sku_id", "page"))
     )
-    offers = inner_lookup(history, links, "sku_id").select("uid", "click_ct", F.inline("links"))
-    score = F.col("weight") * F.sqrt("click_ct")
+    offers = inner_lookup(requests, pages, "wanted").select("*", F.inline("links"))
+    score = F.col("count") / (F.col("user_ct") + _SHRINKAGE) * F.sqrt("click_ct")
     return offers.select("uid", F.col("linked").alias("sku_id"), score.alias("score"))
-
-
-def _popular_offers(history: DataFrame, audiences: DataFrame, top: int) -> DataFrame:
-    """Offer each user enough of the most viewed skus that ``top`` of them must be unseen."""
-    users = history.groupBy("uid").count()
-    user_ct = max(users.count(), 1)
-    chart = scan_in_order(
-        audiences.withColumn("rarity", -F.col("user_ct")),
-        [],
-        ["rarity", "sku_id"],
-        place=sum_before(F.lit(1)),
-    ).fillna({"place": 0})
-    # Users ask for whole pages of the chart, so a huge history expands in many tasks, not in one.
-    page = F.floor(F.col("place") / top).alias("page")
-    entry = F.struct("sku_id", (F.col("user_ct") / user_ct).alias("score"))
-    pages = chart.groupBy(page).agg(F.collect_list(entry).alias("entries"))
-    wanted = F.explode(F.sequence(F.lit(0), F.ceil(F.col("count") / top))).alias("page")
-    offers = inner_lookup(users.select("uid", wanted), pages, "page")
-    return offers.select("uid", F.inline("entries"))

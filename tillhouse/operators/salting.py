@@ -17,7 +17,6 @@ from tillhouse.session import min_piece_rows, task_count
 
 SALTS = ("left_salt", "right_salt")
 
-_MAX_HOT_KEYS = 100
 _SAMPLES_PER_PIECE = 100
 
 
@@ -30,19 +29,19 @@ class Salting(NamedTuple):
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, usual: int = 1) -> Salting:
-        """Give the largest keys, as found in a sample, as many tasks as their rows fill."""
+        """Give every hot key, as found in a sample, as many tasks as its rows fill.
+
+        A key is hot from half of what an average task gets, so there are at most two per task.
+        """
         piece, tasks = min_piece_rows(rows.sparkSession), task_count(rows.sparkSession)
         fraction = min(1.0, _SAMPLES_PER_PIECE / piece)
-        largest = (
-            having(rows.select(key), key)
-            .sample(fraction, seed=0)
-            .groupBy(key)
-            .agg(F.floor(F.count("*") / (fraction * piece)).alias("pieces"))
-            .where(F.col("pieces") > usual)
-            .orderBy(F.desc("pieces"))
-            .head(_MAX_HOT_KEYS)
-        )
-        return cls(usual, [(value, max(min(pieces, tasks), usual)) for value, pieces in largest])
+        sample = having(rows.select(key), key).sample(fraction, seed=0)
+        sampled, per_piece = sample.count(), fraction * piece
+        least = max(sampled / (2 * tasks), (usual + 1) * per_piece)
+        if sampled < least:
+            return cls(usual, [])
+        hot = sorted(sample.groupBy(key).count().where(F.col("count") >= least).collect())
+        return cls(usual, [(value, max(min(int(n / per_piece), tasks), usual)) for value, n in hot])
 
     def ways(self, key: str) -> Column:
         """Return the number of tasks for a row's key."""

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import phrase
-from tillhouse.operators.joins import lookup
-
-_MIN_WORD_USES = 2
+from tillhouse.operators.joins import inner_lookup, lookup
+from tillhouse.storage.scratch import materialize
 
 
 def script_runs(text: Column) -> Column:
@@ -17,40 +16,48 @@ def script_runs(text: Column) -> Column:
     return F.regexp_extract_all(phrase(text), F.lit(r"\p{IsHan}+|[^\p{IsHan} ]+"), 0)
 
 
-def learn_dictionary(runs: DataFrame) -> DataFrame:
-    """Return as ``word`` the short Chinese runs that recur, given each ``run`` with a count ``ct``.
+def learn_dictionary(runs: DataFrame, min_uses: int = 2) -> DataFrame:
+    """Return as ``word`` the Chinese runs that recur, given each ``run`` with a count ``ct``.
 
-    A run of four characters is left out if it is just two shorter words in a row.
+    Words may have any length. A run is left out if it is just shorter words in a row.
     """
-    known = (
-        runs.where(F.col("run").rlike(r"^\p{IsHan}{2,4}\z"))
+    known = materialize(
+        runs.where(F.col("run").rlike(r"^\p{IsHan}{2}"))
         .groupBy(F.col("run").alias("word"))
         .agg(F.sum("ct").alias("uses"))
-        .where(F.col("uses") >= _MIN_WORD_USES)
+        .where(F.col("uses") >= min_uses)
         .select("word")
     )
-    halves = {"head": F.substring("word", 1, 2), "tail": F.substring("word", 3, 2)}
-    checked = known.withColumns(halves)
-    for half in halves:
-        checked = lookup(checked, known.toDF(half), half, found=f"{half}_is_word")
-    return checked.where(~(F.col("head_is_word") & F.col("tail_is_word"))).select("word")
+    parts = segment(known.toDF("run"), known, whole_runs=False)
+    parts = lookup(parts.select("run", F.explode("words").alias("word")), known, "word", "is_word")
+    compounds = parts.groupBy("run").agg(F.every("is_word").alias("is_compound"))
+    return known.subtract(compounds.where("is_compound").select("run"))
 
 
-def segment(runs: DataFrame, dictionary: DataFrame) -> DataFrame:
+def segment(runs: DataFrame, dictionary: DataFrame, whole_runs: bool = True) -> DataFrame:
     """Return each distinct Chinese ``run`` that holds a dictionary word, cut into ``words``.
 
     From left to right the longest word wins. A stretch that no word covers stays in one piece, so
-    the words of a run always spell the whole run.
+    the words of a run always spell the whole run. Without ``whole_runs``, only words that are
+    shorter than the run count.
     """
-    longest = dictionary.agg(F.max(F.length("word"))).first()[0] or 1
     run = F.col("run")
+    # Only the lengths of words with the right first character are tried at a position.
+    sizes = dictionary.groupBy(F.substring("word", 1, 1).alias("initial")).agg(
+        F.collect_set(F.length("word")).alias("sizes")
+    )
     # Candidates carry a digest instead of their run, which may be thousands of characters long.
     texts = runs.select("run").where(run.rlike(r"^\p{IsHan}")).distinct()
     texts = texts.withColumn("digest", F.sha2(run, 256))
-    room = F.least(F.lit(longest), F.length(run) - F.col("start") + 1)
+    characters = F.posexplode(F.regexp_extract_all(run, F.lit("."), 0)).alias("place", "initial")
+    tries = F.collect_list(F.struct((F.col("place") + 1).alias("start"), "sizes")).alias("tries")
+    planned = inner_lookup(texts.select("digest", characters), sizes, "initial")
+    room = F.least(F.length(run) - F.col("start") + 1, F.length(run) - int(not whole_runs))
     matches = (
-        texts.withColumn("start", F.explode(F.sequence(F.lit(1), F.length(run))))
-        .withColumn("size", F.explode(F.sequence(F.lit(1), room)))
+        texts.join(planned.groupBy("digest").agg(tries), "digest")
+        .select("digest", "run", F.inline("tries"))
+        .withColumn("size", F.explode("sizes"))
+        .where(F.col("size") <= room)
         .select("digest", "start", "size", run.substr(F.col("start"), F.col("size")).alias("word"))
         .join(dictionary, "word", "left_semi")
         .groupBy("digest", "start")

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import SHOP_ZONE
-from tillhouse.functions.text import words
+from tillhouse.functions.clock import SHOP_ZONE, ShopClock
+from tillhouse.functions.text import phrase, words
+from tillhouse.functions.values import is_epoch_ms
 from tillhouse.operators.columns import having, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.segmentation import learn_dictionary, script_runs, segment
 from tillhouse.plans import product_stats
 from tillhouse.plans.orders import order_lines, timed
 from tillhouse.plans.traffic import page_views, searches
+from tillhouse.sources.parquet import InputTable
 from tillhouse.sources.shop import Shop
 from tillhouse.storage.scratch import materialize
 
@@ -43,25 +45,44 @@ def product_keyword_stats(spark: SparkSession, data_dir: str, zone: str = SHOP_Z
 def search_keyword_segments(
     spark: SparkSession, data_dir: str, dictionary_path: str | None = None, zone: str = SHOP_ZONE
 ) -> DataFrame:
-    """Count search words per day, after cutting Chinese text into dictionary words.
+    """Count the words of result pages per day, after cutting Chinese text into dictionary words.
 
-    The dictionary is a text file with one word per line. Without one, it is learned from the words
-    that visitors search for on their own.
+    The dictionary is a text file with one word per line, or else the table ``search_words``. If
+    there is neither, it is learned from the words that visitors search for on their own.
     """
     shop = Shop.open(spark, data_dir, zone)
+    texts = searches(page_views(shop.page_log.read()))
+    return _daily_words(texts, shop.clock, _given_dictionary(spark, data_dir, dictionary_path))
+
+
+def search_box_keywords(
+    spark: SparkSession, data_dir: str, dictionary_path: str | None = None, zone: str = SHOP_ZONE
+) -> DataFrame:
+    """Count the words sent from the search box per day, cut as in ``search_keyword_segments``."""
+    sent = having(InputTable(spark, data_dir, "search_log").read(), "mid", "search_text")
+    texts = sent.where(is_epoch_ms(F.col("ts"))).selectExpr("ts AS event_ms", "search_text AS text")
+    return _daily_words(texts, ShopClock(zone), _given_dictionary(spark, data_dir, dictionary_path))
+
+
+def _given_dictionary(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame | None:
+    table = InputTable(spark, data_dir, "search_words")
+    if path is None and not table.exists():
+        return None
+    entries = table.read() if path is None else spark.read.text(path).toDF("word")
+    return entries.select(phrase(F.col("word")).alias("word"))
+
+
+def _daily_words(texts: DataFrame, clock: ShopClock, dictionary: DataFrame | None) -> DataFrame:
     runs = materialize(
-        searches(page_views(shop.page_log.read()))
-        .select(
-            shop.clock.day(F.col("event_ms")).alias("dt"),
+        texts.select(
+            clock.day(F.col("event_ms")).alias("dt"),
             F.explode(script_runs(F.col("text"))).alias("run"),
         )
         .groupBy("dt", "run")
         .agg(F.count("*").alias("ct"))
     )
-    if dictionary_path is None:
+    if dictionary is None:
         dictionary = materialize(learn_dictionary(runs))
-    else:
-        dictionary = spark.read.text(dictionary_path).select(F.trim("value").alias("word"))
     return (
         lookup(runs, segment(runs, dictionary), "run")
         .select("dt", F.explode(F.coalesce("words", F.array("run"))).alias("keyword"), "ct")

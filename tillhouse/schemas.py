@@ -68,6 +68,10 @@ SKU_EVENTS = """
     sku_num bigint, refund_amount decimal(18,2), refund_reason_type string, appraise string,
     create_time string"""
 
+SEARCH_LOG = "seq bigint, mid string, search_text string, ts bigint"
+
+SEARCH_WORDS = "id bigint, word string"
+
 DIM_USER_INFO = """
     id bigint, login_name string, nick_name string, user_level string, birthday string,
     gender string, create_time string"""

@@ -13,7 +13,6 @@ from tillhouse import schemas
 from tillhouse.functions.values import parse_id, typed_entries
 from tillhouse.operators.joins import matching
 from tillhouse.session import cached, fits_broadcast
-from tillhouse.sources.base import empty_frame
 from tillhouse.sources.parquet import INPUT_SCHEMAS, InputTable
 
 USERS = "dim_user_info"
@@ -76,16 +75,6 @@ class Dimensions:
 
         return cls(spark, read_table)
 
-    def only(self, *names: str) -> Dimensions:
-        """Treat all other dimensions as empty, for a job that has no use for their labels."""
-
-        def read_table(name: str) -> DataFrame:
-            if name in names:
-                return self._read_table(name)
-            return empty_frame(self._spark, _SCHEMAS[name])
-
-        return Dimensions(self._spark, read_table)
-
     @contextmanager
     def cut_to(self, batch: DataFrame) -> Iterator[Dimensions]:
         """Lend out the dimensions with the large ones cut down to what a micro-batch refers to.

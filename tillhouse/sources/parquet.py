@@ -16,6 +16,8 @@ INPUT_SCHEMAS = {
     "order_detail": schemas.ORDER_DETAIL,
     "payment_info": schemas.PAYMENT_INFO,
     "sku_events": schemas.SKU_EVENTS,
+    "search_log": schemas.SEARCH_LOG,
+    "search_words": schemas.SEARCH_WORDS,
     "dim_user_info": schemas.DIM_USER_INFO,
     "dim_sku_info": schemas.DIM_SKU_INFO,
     "dim_spu_info": schemas.DIM_SPU_INFO,
@@ -37,6 +39,10 @@ class InputTable(Source):
         self._location = self._folder / self._file_name
         self._schema = INPUT_SCHEMAS[name]
 
+    def exists(self) -> bool:
+        """Tell whether the folder has this table."""
+        return self._location.exists()
+
     def read(self) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(self._location.path)
 

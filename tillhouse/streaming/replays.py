@@ -6,7 +6,6 @@ interrupted replay resumes it.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,6 @@ from tillhouse.functions.clock import SHOP_ZONE
 from tillhouse.functions.measures import total
 from tillhouse.operators.columns import union_all
 from tillhouse.sources.changes import from_messages
-from tillhouse.sources.dimensions import CATEGORIES, PROVINCES, SKUS, SPUS, TRADEMARKS
 from tillhouse.sources.shop import Shop
 from tillhouse.storage.scratch import output_folder
 from tillhouse.streaming import chain
@@ -230,7 +228,6 @@ def product_stats_stream(
 ) -> DataFrame:
     """Join orders and payments, and total all activity per sku every ten seconds."""
     shop = Shop.open(spark, data_dir)
-    shop = replace(shop, dimensions=shop.dimensions.only(SKUS, SPUS, TRADEMARKS, CATEGORIES))
     warehouse = replay(shop, ["wide_orders", "wide_payments", "product_stats"], output_dir)
     return warehouse.product_stats.read().drop("dt")
 
@@ -240,7 +237,6 @@ def province_stats_stream(
 ) -> DataFrame:
     """Join orders, and total their lines and revenue per province every ten seconds."""
     shop = Shop.open(spark, data_dir)
-    shop = replace(shop, dimensions=shop.dimensions.only(PROVINCES))
     return replay(shop, ["wide_orders", "province_stats"], output_dir).province_stats.read()
 
 
