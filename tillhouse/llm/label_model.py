@@ -1,9 +1,9 @@
 """A generative model of noisy, correlated voters (after Ratner and others, 2016).
 
 Given the hidden class, each voter fires with a chance of its own, which may depend on one other
-voter. That tree of dependencies is the one that explains the most (Chow and Liu, 1968), and keeps
-voters that echo each other from counting twice. Expectation maximisation fits it to the counts of
-the distinct vote patterns, so its cost does not depend on the number of documents.
+voter. That forest of strong dependencies is the one that explains the most (Chow and Liu, 1968),
+and keeps voters that echo each other from counting twice. Expectation maximisation fits it to the
+counts of the distinct vote patterns, so its cost does not depend on the number of documents.
 """
 
 from dataclasses import dataclass
@@ -12,13 +12,16 @@ import numpy as np
 
 _ITERATIONS = 50
 _SMOOTHING = 0.25
+# A dependency must explain this share of a voter's entropy. Weaker ones would soak up the very
+# agreement from which the accuracies are learned.
+_MIN_DEPENDENCE = 0.3
 
 
 @dataclass(frozen=True)
 class LabelModel:
     """``chances[c, v, p, x]`` is the chance that voter v says x in class c if its parent says p.
 
-    The root of the tree is its own parent, and its chances do not depend on p. ``fire_rates[c, v]``
+    A root is its own parent, and its chances do not depend on p. The tables ``fire_rates[c, v]``
     and ``correlations[v, w]``, the information two voters share within a class, describe the fit.
     """
 
@@ -71,11 +74,13 @@ def _most_likely(votes: np.ndarray, class_weights: np.ndarray) -> LabelModel:
 
     independent = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True)
     information = np.tensordot(prior, (joint * np.log(joint / independent)).sum(axis=(3, 4)), 1)
-    parents = _heaviest_tree(information)
+    parents, entropies = _heaviest_tree(information), np.diag(information)
+    needed = _MIN_DEPENDENCE * np.minimum(entropies, entropies[parents])
+    parents = np.where(information[parents, voters] > needed, parents, voters)
     with_parent = joint[:, parents, voters]
     alone = with_parent.sum(axis=2)
     chances = with_parent / with_parent.sum(axis=3, keepdims=True)
-    chances[:, 0] = alone[:, 0, None]
+    chances[:, parents == voters] = alone[:, parents == voters, None]
     return LabelModel(prior, parents, chances, alone[:, :, 1], information)
 
 

@@ -227,7 +227,7 @@ def _calibrated(model: LanguageModel, unseen: DataFrame, limit: int) -> Language
         chances = _softmax(logits * _scale(subwords, *parameters))
         return -np.sum(targets * np.log(chances + 1e-12))
 
-    grid = product(np.geomspace(0.25, 16, 25), np.geomspace(1, 256, 9))
+    grid = product(np.geomspace(1 / 16, 16, 33), np.geomspace(1, 256, 9))
     sharpness, half_evidence = map(float, min(grid, key=loss))
     floor = float(np.quantile(whole_familiarity, 0.01)) / 2
     return replace(model, sharpness=sharpness, half_evidence=half_evidence, min_familiarity=floor)
