@@ -49,8 +49,11 @@ def _repeated_words(words: Column) -> Column:
         starts = _once(F.sort_array(placed), _starts_of_repeats)
         return F.when(all_differ, 0).otherwise(_once(starts, _words_under_windows))
 
-    firsts = F.sequence(F.lit(1), F.size(words) - _WINDOW_WORDS + 1)
-    runs = F.transform(firsts, lambda at: F.concat_ws(" ", F.slice(words, at, _WINDOW_WORDS)))
+    def run_from(first: Column) -> Column:
+        # Inside a lambda, slice would copy all the words for every window.
+        return F.concat_ws(" ", *(words[first + step] for step in range(_WINDOW_WORDS)))
+
+    runs = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), run_from)
     return F.when(F.size(words) > _WINDOW_WORDS, _once(runs, covered)).otherwise(0)
 
 
