@@ -51,14 +51,15 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     ``kept``; a text exactly at a limit is kept. ``row_key`` identifies the judged row.
 
     Null and empty texts fail the fixed rules, and long ones are read whole. A null language or
-    source is a group. Repeated rows are all returned, with the same verdict, but texts with equal
-    statistics count once in an estimate. Other columns are ignored; no rows give no verdicts.
+    source is a group. Repeated rows are all returned, with the same verdict, but copies of a
+    text count once in an estimate. Other columns are ignored; no rows give no verdicts.
     """
     counted = docs.select(
         "doc_id",
         _row_key().alias("row_key"),
         _group_name("lang", "source").alias("own_group"),
         _group_name("lang").alias("language_group"),
+        F.xxhash64("text").alias("text_key"),
         text_statistics(F.col("text")).alias("counts"),
     )
     counts = counted.schema["counts"].dataType.names
@@ -69,9 +70,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     with scratch_root(docs.sparkSession).temporary() as work:
         rows = materialize(counted, work).select("*", "counts.*")
         rows = rows.withColumns({"base_failed": base_failed, **features})
-        different = rows.where("NOT base_failed").select("own_group", "language_group", *features)
+        passed = rows.where("NOT base_failed")
+        different = passed.select("own_group", "language_group", "text_key", *features).distinct()
         levels = F.explode(F.array("own_group", "language_group", F.lit(_WHOLE_CORPUS)))
-        points = materialize(different.distinct(), work).select(levels.alias("group"), *features)
+        points = materialize(different, work).select(levels.alias("group"), *features)
         sizes = points.groupBy("group").count()
         enough = (F.col("count") >= rules.min_peers) | (F.col("group") == _WHOLE_CORPUS)
         groups = broadcast_if_small(materialize(sizes.where(enough).select("group"), work))

@@ -51,10 +51,13 @@ def fit_estimates(
         if estimates.where(F.col("earlier") - F.col("log_determinant") > _TOLERANCE).isEmpty():
             break
     cutoff = chi_square_quantile(_REWEIGHTED_SHARE, size)
-    measured = with_distance(points, estimates, coordinates)
-    regular = measured.where(F.col("squared_distance") <= cutoff)
-    moments = regular.groupBy("group").agg(*_moments(coordinates))
-    return materialize(_from_moments(moments, size, _REWEIGHTED_SHARE), work)
+    # Many outliers leave the first estimate too wide, and one reweighting does not undo all of it.
+    for _ in range(2):
+        measured = with_distance(points, estimates, coordinates)
+        regular = measured.where(F.col("squared_distance") <= cutoff)
+        moments = regular.groupBy("group").agg(*_moments(coordinates))
+        estimates = materialize(_from_moments(moments, size, _REWEIGHTED_SHARE), work)
+    return estimates
 
 
 def with_distance(points: DataFrame, estimates: DataFrame, coordinates: Sequence[str]) -> DataFrame:
