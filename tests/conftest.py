@@ -10,6 +10,9 @@ from tests.odd_shop import odd_tables
 from tests.rows import Inbox
 from tillhouse.session import MIN_PIECE_ROWS_SETTING, overriding
 
+# Tiny inputs need little memory and gain nothing from the optimising compiler.
+JVM_OPTIONS = "-Xmn600m -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,8 +20,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .appName("tillhouse-tests")
         .config("spark.driver.memory", "4g")
-        # Tiny inputs need little memory, and touching less of it starts faster.
-        .config("spark.driver.extraJavaOptions", "-Xmn600m -XX:+UseParallelGC")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.buffer.pageSize", "1m")
         # Lets streaming queries share generated code.
         .config("spark.sql.artifact.isolation.enabled", "false")

@@ -210,6 +210,7 @@ class _Maker(Random):
 
     def header(self, order_id, user_id):
         amounts = ["total_amount", "feight_fee", "coupon_reduce_amount", "original_total_amount"]
+        amounts.append("activity_reduce_amount")
         return {
             "id": order_id,
             "user_id": user_id,
@@ -274,6 +275,7 @@ class _Maker(Random):
             "dim_spu_info": [{"id": n, "spu_name": name} for n, name in enumerate(spu_names, 1)],
             "dim_base": [
                 dict(id=n, base_table=table, dim_name=self.rarely(f"{table} {n}"), iso_code="X")
+                | dict(area_code=f"A{n}", iso_3166_2=f"X-{n}")
                 for table, n in keys
             ],
         }

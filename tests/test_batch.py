@@ -5,17 +5,21 @@ from datetime import date
 import pytest
 
 from tests.compare import assert_matches_sql, rows_of
-from tests.rows import Inbox, change, ms, rule, view
+from tests.rows import DAY, HOUR, Inbox, change, header, line, ms, rule, view
 from tillhouse.batch.changes import order_status_timeline
 from tillhouse.batch.dimensions import dim_table_definitions, dim_user_merge, sku_catalog_export
 from tillhouse.batch.orders import order_wide_backfill
 from tillhouse.batch.stats import (
     product_stats_daily,
+    product_stats_rebuild,
     visitor_stats_daily,
     visitor_stats_late_repair,
 )
 from tillhouse.definitions import definition
 from tillhouse.functions.clock import DayRange
+from tillhouse.reports.revenue import gmv_on_day
+from tillhouse.streaming import chain
+from tillhouse.streaming.runner import Mode, Run
 from tillhouse.warehouse import Warehouse
 
 
@@ -71,3 +75,30 @@ def test_the_catalog_is_published_with_lower_camel_names(spark, odd_shop, tmp_pa
     sku_catalog_export(spark, odd_shop.path, str(tmp_path))
     fields = spark.read.json(str(tmp_path / "sku_catalog")).columns
     assert {"skuId", "tmName", "category3Name", "complete"} < set(fields)
+
+
+def test_a_rebuilt_day_that_has_become_empty_loses_its_rows(spark, tmp_path):
+    for day in (0, 1):
+        moved = Inbox(spark, tmp_path / f"input-{day}")
+        moved.add(order_info=[header(1, day * DAY)], order_detail=[line(1, 1, day * DAY)])
+        stored = order_wide_backfill(spark, moved.path, str(tmp_path))
+    assert rows_of(stored, "detail_id", "dt") == [(1, date(2024, 2, 21))]
+
+
+@pytest.mark.usefixtures("few_state_stores")
+def test_a_rebuild_brings_a_late_order_to_the_dashboard(spark, inbox, tmp_path):
+    folder, day = str(tmp_path / "warehouse"), date(2024, 2, 20)
+    inbox.add(
+        order_info=[header(n, n * DAY) for n in range(2)],
+        order_detail=[line(n, n, n * DAY) for n in range(2)],
+    )
+    jobs, run = ["wide_orders", "wide_payments", "product_stats"], Run(str(tmp_path), Mode.FLUSH)
+    chain.run_jobs(jobs, inbox.shop, Warehouse(spark, folder), run)
+    inbox.add(order_info=[header(5, -HOUR)], order_detail=[line(5, 5, -HOUR, price="7.00")])
+    assert rows_of(gmv_on_day(spark, folder, [20240220]), "gmv") == [(10,)]
+
+    product_stats_rebuild(spark, inbox.path, folder, DayRange(day, day))
+    answers = rows_of(gmv_on_day(spark, folder, [20240220, 20240221]), "date_key", "gmv")
+    assert answers == [(20240220, 17), (20240221, 10)]
+    (file,) = gmv_on_day(spark, folder, [20240220]).inputFiles()
+    assert "/product_stats/" in file and f"/dt={day}/" in file

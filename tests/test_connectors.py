@@ -1,29 +1,44 @@
 """What goes to and comes from Kafka and databases, tested on frames shaped like theirs."""
 
 import json
+from collections import Counter
+from dataclasses import replace
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tillhouse import schemas
+from tillhouse.plans import daily
+from tillhouse.sources.base import Derived
 from tillhouse.sources.changes import uniform_changes
 from tillhouse.sources.dimensions import Dimensions
 from tillhouse.sources.jdbc import as_entries
 from tillhouse.sources.kafka import decode_records
+from tillhouse.sources.shop import Shop
 from tillhouse.storage.appended import AppendedDataset
 from tillhouse.storage.files import Location
 from tillhouse.streaming.publishing import kafka_records, start_publishing
+from tillhouse.streaming.replays import replay
 from tillhouse.streaming.runner import Run
 
 
 def records(spark, *values):
     """Deal made-up values out to two partitions."""
-    rows = [(value and value.encode(), n % 2, n // 2) for n, value in enumerate(values)]
+    encoded = (None if value is None else value.encode() for value in values)
+    rows = [(value, n % 2, n // 2) for n, value in enumerate(encoded)]
     frame = spark.createDataFrame(rows, "value binary, partition int, offset bigint")
     return frame.withColumn("timestamp", F.timestamp_millis(F.lit(5000)))
 
 
+def through_topic(spark, sent, input_name):
+    """Read messages back as a consumer would get them."""
+    messages = sent.collect()
+    received = records(spark, *(message.value for message in messages))
+    return decode_records(received.withColumn("topic", F.lit(messages[0].topic)), input_name)
+
+
 def test_log_lines_keep_their_text_and_get_distinct_positions(spark):
     lines = rows_of(decode_records(records(spark, "{", None, "名"), "app_log"))
     assert [row[1:] for row in lines] == [(5000, "{"), (5000, None), (5000, "名")]
@@ -66,3 +81,55 @@ def test_publishing_resumes_where_it_stopped_and_omits_the_folder_column(spark,
         query = start_publishing(dataset, lambda sent: received.extend(rows_of(sent)), run, "test")
         query.awaitTermination()
     assert received == [(0,), (1,)]
+
+
+@pytest.fixture(scope="module")
+def first_layer(odd_shop):
+    return replay(odd_shop.shop, ["log_intake", "log_split", "change_capture", "routing"])
+
+
+def assert_same_rows(actual, expected):
+    wanted = Counter(map(repr, expected.collect()))
+    assert wanted and Counter(map(repr, actual.collect())) == wanted
+
+
+def test_routed_facts_give_the_same_wide_rows_through_topics_as_through_files(spark, first_layer):
+    from_files = Shop.open(spark, first_layer.routed.location.path.removesuffix("/routed"))
+    sent = kafka_records(first_layer.routed.read())
+
+    def topic(table, input_name):
+        rows = through_topic(spark, sent.where(F.col("topic") == f"dwd_{table}"), input_name)
+        return Derived(lambda: rows)
+
+    facts = {name: topic(name, name) for name in ("order_info", "order_detail", "payment_info")}
+    shops = (replace(from_files, **facts), from_files)
+    assert_same_rows(*map(daily.wide_orders, shops))
+    assert_same_rows(*(daily.wide_payments(shop, daily.wide_orders(shop)) for shop in shops))
+    carts = from_files.sku_events.read().where("source_table = 'cart_info'")
+    assert_same_rows(topic("cart_info", "sku_events").read(), carts)
+
+
+def test_pages_changes_and_raw_lines_come_back_as_they_were_sent(spark, first_layer):
+    from_files = Shop.open(spark, first_layer.routed.location.path.removesuffix("/routed"))
+
+    def round_trip(dataset, input_name):
+        sent = kafka_records(dataset.read().select(*dataset.file_columns), "topic")
+        return through_topic(spark, sent, input_name)
+
+    pages = round_trip(first_layer.pages, "page_log")
+    assert_same_rows(pages, from_files.page_log.read())
+    assert not pages.where("uid IS NOT NULL").isEmpty()
+    changes = round_trip(first_layer.change_messages, "changes").drop("seq", "ts_ms")
+    assert_same_rows(changes, from_files.changes.read().drop("seq", "ts_ms"))
+    lines = round_trip(first_layer.raw_log, "app_log").select("line")
+    assert_same_rows(lines, first_layer.raw_log.read().select("line"))
+
+
+def test_quotes_order_and_unknown_fields_do_not_matter_to_readers(spark):
+    bare = '{"x": [1], "order_price": 1234567890123456.78, "order_id": 7, "total_amount": 100.00}'
+    quoted = '{"order_id": "7", "total_amount": "100.00", "order_price": "1234567890123456.78"}'
+    wide = decode_records(records(spark, bare, quoted), "wide_orders")
+    expected = (7, Decimal("1234567890123456.78"), 100)
+    assert rows_of(wide, "order_id", "order_price", "total_amount") == [expected] * 2
+    payments = decode_records(records(spark, bare, quoted), "payment_info")
+    assert rows_of(payments, "order_id", "total_amount") == [(7, 100)] * 2

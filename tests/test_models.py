@@ -153,3 +153,19 @@ def test_the_demand_forecast_ignores_the_days_that_it_predicts(spark, inbox):
     assert rows_of(sku_demand_forecast(spark, inbox.path)) == [(1, 20, 0, 6.0)]
     inbox.add(order_detail=[line(30, 1, 12 * DAY, sku_num=50), line(31, 1, 13 * DAY)])
     assert rows_of(sku_demand_forecast(spark, inbox.path)) == [(1, 20, 50, 6.0)]
+
+
+def test_a_users_sixth_sku_and_a_skus_last_link_count(spark, inbox):
+    histories = {1: [1, 1, 2, 2, 3, 3, 4, 4, 5, 5, 6], 2: [6, 7], 3: [*range(100, 140), *[99] * 9]}
+    histories |= {uid: [99, uid] for uid in range(100, 141)} | {200: [50], 201: [50]}
+    clicks = [(uid, sku) for uid, skus in histories.items() for sku in skus]
+    inbox.add(page_log=[view(n, n, sku=sku, uid=uid) for n, (uid, sku) in enumerate(clicks)])
+    offers = rows_of(sku_recommendations(spark, inbox.path, top=2).where("uid IN (1, 3)"))
+    assert [row[:3] for row in offers] == [(1, 1, 99), (1, 2, 7), (3, 1, 140), (3, 2, 6)]
+
+
+def test_the_demand_forecast_weighs_days_from_any_time_back(spark, inbox):
+    inbox.add(order_detail=[line(n, 1, (9 - n) * DAY, sku_num=2) for n in range(28)])
+    assert rows_of(sku_demand_forecast(spark, inbox.path), "forecast_units") == [(6.0,)]
+    inbox.add(order_detail=[line(28, 1, (9 - 28) * DAY, sku_num=5)])
+    assert rows_of(sku_demand_forecast(spark, inbox.path), "forecast_units") != [(6.0,)]

@@ -198,3 +198,9 @@ def test_a_learned_dictionary_leaves_out_rare_and_compound_runs(spark):
     counts = [("绿茶", 1), ("绿茶", 1), ("茶杯", 5), ("绿茶茶杯", 9), ("乌龙茶叶", 2), ("红茶", 1), ("tea", 9)]
     learned = learn_dictionary(spark.createDataFrame(counts, "run string, ct bigint"))
     assert {word for (word,) in rows_of(learned)} == {"绿茶", "茶杯", "乌龙茶叶"}
+
+
+def test_a_long_word_is_learned_whole_although_it_holds_a_shorter_one(spark):
+    runs = spark.createDataFrame([("绿茶", 2), ("龙井绿茶叶", 2), ("好龙井绿茶叶", 1)], "run string, ct int")
+    cut = dict(segment(runs, learn_dictionary(runs)).collect())
+    assert cut["好龙井绿茶叶"] == ["好", "龙井绿茶叶"]

@@ -3,14 +3,19 @@
 import re
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from tillhouse.batch.stats import product_stats_daily
 from tillhouse.functions.clock import DayRange
+from tillhouse.operators.joins import inner_lookup, unpartitioned
 from tillhouse.plans.orders import label_orders, order_lines
 from tillhouse.plans.product_stats import all_events
 from tillhouse.plans.traffic import page_views, sku_displays
 from tillhouse.reports.revenue import gmv_of_dates, trademark_top_gmv
 from tillhouse.reports.visits import page_flow
 from tillhouse.session import overriding
+from tillhouse.storage.files import Location
+from tillhouse.storage.keyed import KeyedTable
 
 
 def plan_of(frame, capsys) -> str:
@@ -56,3 +61,41 @@ def test_the_dashboard_reads_only_the_folder_of_its_day(spark, odd_shop, capsys)
     stored = product_stats_daily(spark, odd_shop.path)
     answer = gmv_of_dates(stored, odd_shop.shop.clock, [20240225])
     assert re.search(r"PartitionFilters: .* = 2024-02-25", plan_of(answer, capsys))
+
+
+def test_product_statistics_scan_each_fact_table_once(odd_shop, capsys):
+    scans = re.findall(r"ReadSchema: (.*)", plan_of(all_events(odd_shop.shop), capsys))
+    assert len(scans) == len(set(scans)) == 5
+
+
+def test_a_join_before_an_aggregate_on_its_key_is_split_in_a_plain_session(spark):
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
+    facts = spark.range(40_000, numPartitions=8).select(key, F.hash("id").alias("payload"))
+    joined = unpartitioned(inner_lookup(facts, spark.range(40_000).toDF("key"), "key"), "key")
+    large_data = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with overriding(spark, large_data):
+        totals = joined.groupBy("key").sum("payload")
+        totals.collect()
+    assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_small_lookup_reads_about_as_much_from_a_much_larger_table(spark, tmp_path):
+    def bytes_read():
+        return sum(system.getBytesRead() for system in file_system.getAllStatistics())
+
+    file_system, costs = spark._jvm.org.apache.hadoop.fs.FileSystem, []
+    for size in (100_000, 3_000_000):
+        table = KeyedTable(Location(spark, f"{tmp_path}/{size}"), "mid string, seq bigint", ["mid"])
+        table.upsert(spark.range(size).selectExpr("string(id) AS mid", "id AS seq"))
+        before = bytes_read()
+        # Vectored reads would bypass the counters.
+        plain = {"parquet.hadoop.vectored.io.enabled": "false"}
+        with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k", **plain}):
+            assert len(table.rows_for(spark.range(4).selectExpr("string(id) mid")).collect()) == 4
+        costs.append(bytes_read() - before)
+    assert 0 < costs[1] < min(4 * costs[0], table.location.size() / 10)

@@ -14,12 +14,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, rows_of
 from tests.odd_shop import odd_tables
-from tests.rows import Inbox
+from tests.rows import Inbox, time_text, view
 from tillhouse.catalog import queries
 from tillhouse.definitions import definition
-from tillhouse.streaming import chain
+from tillhouse.streaming import chain, replays
 from tillhouse.streaming.runner import Mode, Run
 from tillhouse.warehouse import Warehouse
 
@@ -51,6 +51,14 @@ SCENARIOS = {
 }
 
 
+@pytest.fixture(scope="module", autouse=True)
+def only_streamed_rows():
+    """Makes replays flush. By settling they would rebuild, and so hide, any rows that were lost."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(replays, "_MODE", Mode.FLUSH)
+        yield
+
+
 def part_of(tables: dict[str, list], number: int, query: str) -> dict[str, list]:
     """Return a third of every topic. What lookups need in advance comes whole with the first."""
     in_advance = {"table_process", *(name for name in tables if name.startswith("dim_"))}
@@ -128,3 +136,16 @@ def test_all_core_jobs_running_at_once_store_the_same(spark, inbox, tmp_path):
     inbox.add(**part_of(tables, 2, "warehouse_full_run"))
     counts = queries()["warehouse_full_run"](spark, inbox.path, str(tmp_path))
     assert_matches_sql(counts, definition("warehouse_full_run"), inbox.path)
+
+
+def test_windows_that_closed_at_the_live_allowance_survive_a_crash(spark, inbox, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    jobs, run = ["unique_visits", "jumps", "visitor_stats"], Run(str(tmp_path / "checkpoints"))
+    for first in (0, 3):
+        inbox.add(page_log=[view(n, 60 * n, mid=str(n)) for n in range(first, first + 3)])
+        chain.run_jobs(jobs, inbox.shop, warehouse, run)
+        assert warehouse.visitor_stats.read().count() == first + 1
+        lose_last_commits(tmp_path / "checkpoints")
+    chain.run_jobs(jobs, inbox.shop, warehouse, run)
+    stored = rows_of(warehouse.visitor_stats.read(), "stt", "uv_ct", "pv_ct", "uj_ct")
+    assert stored == [(time_text(60 * n), 1, 1, 1) for n in range(4)]

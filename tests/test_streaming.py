@@ -9,6 +9,7 @@ import pytest
 from tests.compare import rows_of
 from tests.rows import DAY, HOUR, change, header, line, log_line, ms, payment, rule, time_text, view
 from tillhouse.session import overriding
+from tillhouse.sources.shop import Shop
 from tillhouse.streaming import chain
 from tillhouse.streaming.routing import start_routing
 from tillhouse.streaming.runner import Mode, Run, StreamJob
@@ -326,3 +327,35 @@ def test_mistaken_requests_are_refused(feed, jobs, options, complaint):
 def test_a_flush_without_its_upstream_jobs_is_refused(feed):
     with pytest.raises(ValueError, match="'jumps'. must run before"):
         feed("unique_visits", "visitor_stats", mode=Mode.FLUSH)
+
+
+def test_each_followed_table_gets_its_own_rows(feed, warehouse):
+    changes = [change(1, "a", after={"id": "1"}), change(2, "b", after={"id": "1"})]
+    feed("table_capture", options={"table": "shop.a"}, db_changes=changes)
+    feed("table_capture", options={"table": "shop.b"})
+    assert rows_of(warehouse.followed("shop.a").read(), "seq") == [(1,)]
+    assert rows_of(warehouse.followed("shop.b").read(), "seq") == [(2,)]
+
+
+def test_a_restart_with_another_database_or_zone_is_refused(feed, inbox, warehouse, tmp_path):
+    feed("change_capture")
+    with pytest.raises(ValueError, match="database 'shop', not 'other'"):
+        feed("change_capture", options={"database": "other"})
+    elsewhere = Shop.open(inbox.shop.spark, inbox.path, "Europe/Paris")
+    with pytest.raises(ValueError, match="zone '.08:00', not 'Europe/Paris'"):
+        chain.run_jobs(["change_capture"], elsewhere, warehouse, Run(str(tmp_path / "checkpoints")))
+
+
+def test_an_order_that_turns_hot_after_an_empty_start_is_spread(spark, feed, tmp_path):
+    feed("wide_orders", "unpaid_orders")
+    feed(
+        "wide_orders",
+        "unpaid_orders",
+        order_info=[header(1, 0)],
+        order_detail=[line(n, 1, 0) for n in range(200)],
+        payment_info=[payment(n, 1, 60) for n in range(200)],
+    )
+    for job in ("wide_orders", "unpaid_orders"):
+        reader = spark.read.format("statestore").option("joinSide", "right")
+        state = reader.load(str(tmp_path / "checkpoints" / job / "query"))
+        assert state.groupBy("key").count().agg({"count": "max"}).first()[0] < 100

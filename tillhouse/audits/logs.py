@@ -1,17 +1,19 @@
 """Checks on the app log and the page topic."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import SHOP_ZONE
 from tillhouse.functions.json_text import allow_repeated_keys, parse_document, text_at
-from tillhouse.functions.measures import ratio
+from tillhouse.functions.measures import ratio, total
 from tillhouse.functions.values import epoch_ms_or_null
 from tillhouse.operators.columns import with_computed
 from tillhouse.plans.traffic import page_views, with_lateness
 from tillhouse.sources.shop import Shop
+from tillhouse.storage.appended import AppendedDataset
 
 _SECTION_PATHS = {"root": "$", "common": "$.common", "page": "$.page", "start": "$.start"}
 
@@ -89,3 +91,22 @@ def new_visitor_flag_audit(spark: SparkSession, data_dir: str, zone: str = SHOP_
         F.count_if(claims & ~is_first).alias("false_claim_ct"),
         F.count_if(is_first & ~claims).alias("unclaimed_ct"),
     )
+
+
+def stored_page_days(pages: AppendedDataset, first_open_day: date) -> DataFrame:
+    """Describe each day of stored page records, with the number of files that hold it."""
+    days = (
+        pages.read()
+        .withColumn("file", F.input_file_name())
+        .groupBy("dt")
+        .agg(
+            F.count("*").alias("row_ct"),
+            F.count_distinct("mid").alias("device_ct"),
+            total(F.array_size("displays.pos_id")).alias("display_ct"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            F.count_distinct("file").alias("file_ct"),
+        )
+    )
+    closed = F.coalesce(F.col("dt") < first_open_day, F.lit(False)).alias("closed")
+    return days.select("dt", closed, *days.columns[1:])

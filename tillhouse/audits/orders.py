@@ -7,7 +7,7 @@ from tillhouse import codes
 from tillhouse.functions.clock import SHOP_ZONE
 from tillhouse.functions.measures import MONEY_TOTAL, money_total, ratio
 from tillhouse.operators.columns import having, union_all
-from tillhouse.operators.joins import inner_lookup, lookup
+from tillhouse.operators.joins import inner_lookup, lookup, unpartitioned
 from tillhouse.plans.orders import is_created_with, is_paid_in_time, once_per_id, order_lines
 from tillhouse.sources.shop import Shop
 from tillhouse.storage.scratch import materialize
@@ -27,7 +27,7 @@ def order_join_misses(spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE)
 
     is_joined = is_created_with(own_ms, header_ms)
     outcomes = (
-        inner_lookup(lines.drop("id").distinct(), headers, "order_id")
+        unpartitioned(inner_lookup(lines.drop("id").distinct(), headers, "order_id"), "order_id")
         .groupBy("order_id")
         .agg(F.bool_or(is_joined).alias("joined"))
     )

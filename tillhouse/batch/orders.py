@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.batch.rebuilt import store_rebuilt
 from tillhouse.functions.clock import ALL_DAYS, SHOP_ZONE, DayRange
 from tillhouse.functions.values import parse_day
 from tillhouse.operators.joins import inner_lookup, lookup
-from tillhouse.plans import orders
+from tillhouse.plans import daily, orders
 from tillhouse.sources.shop import Shop
 from tillhouse.storage.replaced import replace_days
 
@@ -21,9 +22,8 @@ def order_wide_rebuild(
 ) -> DataFrame:
     """Rebuild the wide orders of some days exactly as the live job joins them."""
     shop = Shop.open(spark, data_dir, zone).around(days)
-    wide = orders.label_orders(orders.order_lines(shop), shop.dimensions)
-    dated = wide.withColumn("dt", F.col("create_date").cast("date"))
-    return replace_days(dated, output_dir, "rebuilt_orders", days)
+    dated = daily.wide_orders(shop).withColumn("dt", F.col("create_date").cast("date"))
+    return store_rebuilt(dated, output_dir, "wide_orders", "rebuilt_orders", days)
 
 
 def payment_wide_rebuild(
@@ -35,12 +35,11 @@ def payment_wide_rebuild(
 ) -> DataFrame:
     """Rebuild the wide payments of some days exactly as the live job joins them."""
     shop = Shop.open(spark, data_dir, zone).around(days)
-    wide = orders.label_orders(orders.order_lines(shop), shop.dimensions)
-    paid = orders.join_payments(wide, shop.payment_info.read(), shop.clock).select(
+    paid = daily.wide_payments(shop, daily.wide_orders(shop)).select(
         *schemas.column_names(schemas.WIDE_PAYMENTS),
         parse_day(F.col("payment_create_time")).alias("dt"),
     )
-    return replace_days(paid, output_dir, "rebuilt_payments", days)
+    return store_rebuilt(paid, output_dir, "wide_payments", "rebuilt_payments", days)
 
 
 def order_wide_backfill(

@@ -6,6 +6,7 @@ A job that takes ``days`` reads only the input near those days and replaces only
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.batch.rebuilt import store_rebuilt
 from tillhouse.functions.clock import ALL_DAYS, SHOP_ZONE, DayRange
 from tillhouse.functions.event_time import event_window, window_bounds, with_event_time
 from tillhouse.functions.measures import money_total, ratio, total
@@ -33,11 +34,8 @@ def product_stats_rebuild(
     zone: str = SHOP_ZONE,
 ) -> DataFrame:
     """Rebuild the ten-second product statistics, with product names."""
-    shop = Shop.open(spark, data_dir, zone).around(days)
-    events = with_event_time(product_stats.all_events(shop))
-    partial = product_stats.subtotals(events, event_window())
-    windows = product_stats.product_windows(partial, shop.dimensions, shop.clock)
-    return replace_days(windows, output_dir, "product_windows", days)
+    windows = product_stats.all_product_windows(Shop.open(spark, data_dir, zone).around(days))
+    return store_rebuilt(windows, output_dir, "product_stats", "product_windows", days)
 
 
 def visitor_stats_rebuild(
@@ -51,7 +49,8 @@ def visitor_stats_rebuild(
     shop = Shop.open(spark, data_dir, zone).around(days)
     events = visitor_stats.all_events(page_views(shop.page_log.read()), shop.clock)
     windows = visitor_stats.visitor_windows(with_event_time(events), shop.clock)
-    return replace_days(_with_window_day(windows), output_dir, "visitor_windows", days)
+    dated = _with_window_day(windows)
+    return store_rebuilt(dated, output_dir, "visitor_stats", "visitor_windows", days)
 
 
 def province_stats_rebuild(
@@ -64,8 +63,9 @@ def province_stats_rebuild(
     """Rebuild the ten-second province statistics, without the time of the run."""
     shop = Shop.open(spark, data_dir, zone).around(days)
     lines = lookup(order_lines(shop), shop.dimensions.provinces(), "province_id")
-    windows = province_windows(with_event_time(lines), shop.clock).drop("ts")
-    return replace_days(_with_window_day(windows), output_dir, "province_windows", days)
+    dated = _with_window_day(province_windows(with_event_time(lines), shop.clock))
+    columns = dated.drop("ts").columns
+    return store_rebuilt(dated, output_dir, "province_stats", "province_windows", days, columns)
 
 
 def product_stats_daily(

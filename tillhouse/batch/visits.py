@@ -1,13 +1,11 @@
 """Rebuilding first visits and bounces in batch."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillhouse.batch.rebuilt import store_rebuilt
 from tillhouse.functions.clock import ALL_DAYS, SHOP_ZONE, DayRange
-from tillhouse.operators.columns import having
-from tillhouse.plans import traffic
+from tillhouse.plans import daily
 from tillhouse.sources.shop import Shop
-from tillhouse.storage.replaced import replace_days
 
 _KEPT = ("seq", "mid", "ts", "uid", "ar", "ch", "vc", "is_new", "page.page_id")
 
@@ -20,9 +18,9 @@ def unique_visit_rebuild(
     zone: str = SHOP_ZONE,
 ) -> DataFrame:
     """Rebuild each device's first entry page of each day."""
-    shop = Shop.open(spark, data_dir, zone).around(days)
-    visits = traffic.first_visits(traffic.entries(shop.page_log.read()).select(*_KEPT), shop.clock)
-    return replace_days(visits, output_dir, "rebuilt_visits", days)
+    visits = daily.unique_visits(Shop.open(spark, data_dir, zone).around(days))
+    columns = (*_KEPT, "dt")
+    return store_rebuilt(visits, output_dir, "unique_visits", "rebuilt_visits", days, columns)
 
 
 def user_jump_rebuild(
@@ -33,8 +31,6 @@ def user_jump_rebuild(
     zone: str = SHOP_ZONE,
 ) -> DataFrame:
     """Rebuild the entry pages from which visitors bounced, each with its reason."""
-    shop = Shop.open(spark, data_dir, zone).around(days)
-    views = traffic.page_views(shop.page_log.read())
-    judged = traffic.with_jump_reason(views.select(*_KEPT, traffic.is_entry().alias("is_entry")))
-    jumps = having(judged, "reason").drop("is_entry").withColumn("dt", shop.clock.day(F.col("ts")))
-    return replace_days(jumps, output_dir, "rebuilt_jumps", days)
+    jumps = daily.jumps(Shop.open(spark, data_dir, zone).around(days))
+    columns = (*_KEPT, "reason", "dt")
+    return store_rebuilt(jumps, output_dir, "jumps", "rebuilt_jumps", days, columns)

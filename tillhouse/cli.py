@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
@@ -13,15 +14,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog import queries
 from tillhouse.functions.clock import SHOP_ZONE, DayRange, ShopClock
-from tillhouse.reports.revenue import TODAY, gmv_of_dates
+from tillhouse.reports.revenue import TODAY, gmv_of_dates, requested_days
 from tillhouse.session import build_session
 from tillhouse.sources.jdbc import database_dimensions
 from tillhouse.sources.kafka import with_topics
 from tillhouse.sources.shop import Shop
 from tillhouse.storage.appended import AppendedDataset
+from tillhouse.storage.compaction import FILE_BYTES, compact
 from tillhouse.storage.files import Location
-from tillhouse.streaming import chain, publishing
+from tillhouse.streaming import chain, publishing, serving
+from tillhouse.streaming.quarantine import replay_quarantine
 from tillhouse.streaming.runner import Mode, Run
+from tillhouse.streaming.topics import linked_by_topics
 from tillhouse.warehouse import Warehouse
 
 _JOB_OPTIONS = ("lateness", "retention", "cadence", "spread", "database", "start_at", "table")
@@ -47,8 +51,9 @@ def _build(args: argparse.Namespace) -> None:
     """Build or catch up all core layers from the raw inputs, and show their sizes."""
     options = _given(args, _JOB_OPTIONS)
     spark = build_session()
-    run = _run(args)
-    chain.build_warehouse(spark, args.input, args.warehouse, run, args.zone, **options).show()
+    args.mode = args.mode or Mode.SETTLE
+    places = (args.input, args.warehouse, _run(args))
+    chain.build_warehouse(spark, *places, args.zone, args.seed, **options).show()
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -57,9 +62,13 @@ def _stream(args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     shop = Shop.open(spark, args.input, args.zone)
     options = _given(args, _JOB_OPTIONS)
-    if args.topic:
+    topics = dict(args.topic or ())
+    if args.topic_folder:
+        warehouse = linked_by_topics(warehouse, Location(spark, args.topic_folder), topics)
+    elif topics:
         # A topic has an end per partition, which only the broker can start a stream at.
-        shop = with_topics(shop, args.kafka, dict(args.topic), options.pop("start_at", "oldest"))
+        start_at = options.pop("start_at", "oldest")
+        shop, warehouse = with_topics(shop, warehouse, args.kafka, topics, start_at)
     if args.dimensions_jdbc:
         shop = replace(shop, dimensions=database_dimensions(spark, args.dimensions_jdbc))
     shop = chain.fed_by(args.after, shop, warehouse)
@@ -79,8 +88,9 @@ def _query(args: argparse.Namespace) -> None:
 
 def _gmv(args: argparse.Namespace) -> None:
     """Print a day's gross merchandise value from the stored product statistics, as JSON."""
-    stats = _existing_warehouse(args).product_stats.read()
-    answer = gmv_of_dates(stats, ShopClock(args.zone), [args.date])
+    clock = ShopClock(args.zone)
+    stats = _existing_warehouse(args).product_stats.read(requested_days([args.date], clock))
+    answer = gmv_of_dates(stats, clock, [args.date])
     reply = F.struct("status", F.col("gmv").alias("data"))
     print(answer.select(F.to_json(reply, {"ignoreNullFields": "false"})).first()[0])
 
@@ -93,9 +103,7 @@ def _sql(args: argparse.Namespace) -> None:
 
 def _publish(args: argparse.Namespace) -> None:
     """Forward a stored dataset to Kafka or to a database table."""
-    dataset = _existing_warehouse(args).datasets().get(args.dataset)
-    if not isinstance(dataset, AppendedDataset):
-        raise SystemExit(f"{args.dataset} is not a dataset that can be followed")
+    dataset = _appended_dataset(args, args.dataset)
     if args.kafka:
         system, sink = "kafka", publishing.kafka_sink(args.kafka, args.to)
     else:
@@ -104,6 +112,43 @@ def _publish(args: argparse.Namespace) -> None:
     publishing.start_publishing(dataset, sink, _run(args), name).awaitTermination()
 
 
+def _serve(args: argparse.Namespace) -> None:
+    """Publish what is new in the dimensions and dashboard tables as keyed upserts."""
+    spark = build_session()
+    tables = serving.served_tables(_existing_warehouse(args)).values()
+    if args.folder:
+        destination = serving.StoredUpserts(Location(spark, args.folder))
+    elif args.kafka:
+        destination = serving.ForwardedUpserts(publishing.kafka_upsert_sink(args.kafka))
+    else:
+        destination = serving.ForwardedUpserts(publishing.jdbc_sink(args.jdbc, "upserts"))
+    address = args.folder or args.kafka or args.jdbc
+    restart_folder = Location(spark, args.checkpoints) / f"serve-{zlib.crc32(address.encode()):x}"
+    serving.publish_upserts(tables, destination, restart_folder)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the small files of days that are over, and list the folders that can be archived."""
+    for name in args.datasets:
+        dataset = _appended_dataset(args, name)
+        compact(dataset, args.first_open_day, args.file_mb << 20)
+        for folder in dataset.superseded():
+            print(folder)
+
+
+def _replay(args: argparse.Namespace) -> None:
+    """Deliver the quarantined changes that have a rule by now."""
+    rules = Shop.open(build_session(), args.input).table_process
+    replay_quarantine(_existing_warehouse(args), rules.read())
+
+
+def _appended_dataset(args: argparse.Namespace, name: str) -> AppendedDataset:
+    dataset = _existing_warehouse(args).datasets().get(name)
+    if not isinstance(dataset, AppendedDataset):
+        raise SystemExit(f"{name} is not a dataset that a job appends to")
+    return dataset
+
+
 def _existing_warehouse(args: argparse.Namespace) -> Warehouse:
     """Open a warehouse for reading. A mistyped folder would otherwise look like an empty one."""
     spark = build_session()
@@ -113,7 +158,7 @@ def _existing_warehouse(args: argparse.Namespace) -> Warehouse:
 
 
 def _run(args: argparse.Namespace) -> Run:
-    return Run(args.checkpoints, **_given(args, ("mode", "interval", "max_files")))
+    return Run(args.checkpoints, **_given(args, ("mode", "interval", "max_files", "slice_days")))
 
 
 def _given(args: argparse.Namespace, names: Sequence[str]) -> dict[str, object]:
@@ -149,9 +194,11 @@ def _parser() -> argparse.ArgumentParser:
     stores.add_argument("--warehouse", required=True, help="folder of stored datasets")
     zoned.add_argument("--zone", default=SHOP_ZONE, help="the shop's time zone (%(default)s)")
     streams.add_argument("--checkpoints", required=True, help="folder of restart data")
-    streams.add_argument("--mode", type=Mode, choices=list(Mode), help="catch-up by default")
+    mode_help = "build settles by default, and other commands catch up"
+    streams.add_argument("--mode", type=Mode, choices=list(Mode), help=mode_help)
     streams.add_argument("--interval", type=_seconds, help="seconds between live micro-batches")
     streams.add_argument("--max-files", type=int, help="most input files per micro-batch")
+    streams.add_argument("--slice-days", type=int, help="most days that settling rebuilds at once")
     tunes.add_argument("--lateness", type=_seconds, help="seconds that input may be out of order")
     tunes.add_argument("--retention", type=_seconds, help="seconds that a period stays correctable")
     tunes.add_argument("--cadence", type=_seconds, help="seconds between decisions on jumps")
@@ -171,7 +218,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add("list", _list)
-    add("build", _build, reads, stores, streams, tunes, zoned)
+    build = add("build", _build, reads, stores, streams, tunes, zoned)
+    build.add_argument("--seed", action="store_true", help="start from the input's dimensions")
 
     stream = add("stream", _stream, reads, stores, streams, tunes, zoned)
     jobs = {"nargs": "+", "choices": list(chain.JOBS), "metavar": "JOB"}
@@ -180,6 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--table", help="the database.table that table_capture follows")
     stream.add_argument("--kafka", default="localhost:9092", help="bootstrap servers for --topic")
     stream.add_argument("--topic", type=_assignment, action="append", metavar="INPUT=TOPIC")
+    stream.add_argument("--topic-folder", help="link the jobs by JSON topics in this folder")
     stream.add_argument("--dimensions-jdbc", metavar="URL", help="read dimensions from a database")
 
     query = add("query", _query, reads, shows)
@@ -204,4 +253,18 @@ def _parser() -> argparse.ArgumentParser:
     target = publish.add_mutually_exclusive_group(required=True)
     target.add_argument("--kafka", help="bootstrap servers")
     target.add_argument("--jdbc", help="JDBC URL")
+
+    serve = add("serve", _serve, stores)
+    serve.add_argument("--checkpoints", required=True, help="folder of restart data")
+    target = serve.add_mutually_exclusive_group(required=True)
+    target.add_argument("--folder", help="folder that gets the upserts of each table")
+    target.add_argument("--kafka", help="bootstrap servers; each table is a keyed topic")
+    target.add_argument("--jdbc", help="JDBC URL; rows are added to the table upserts")
+
+    merge = add("compact", _compact, stores)
+    merge.add_argument("datasets", nargs="+", metavar="DATASET")
+    merge.add_argument("--first-open-day", type=date.fromisoformat, required=True)
+    merge.add_argument("--file-mb", type=int, default=FILE_BYTES >> 20, help="size of a file")
+
+    add("replay", _replay, reads, stores)
     return parser

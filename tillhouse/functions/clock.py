@@ -1,7 +1,8 @@
 """Shop time. No expression here depends on the time zone of the session or the machine."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, tzinfo
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,6 +60,19 @@ class ShopClock:
         seconds = (parse_time(text) - F.expr(_WALL_CLOCK_EPOCH)).cast("bigint")
         return F.unix_millis(F.to_utc_timestamp(F.timestamp_seconds(seconds), self.zone))
 
+    def text_of(self, ms: int) -> str:
+        """Like ``text``, for a single instant."""
+        return f"{datetime.fromtimestamp(ms // 1000, self._tzinfo):%Y-%m-%d %H:%M:%S}"
+
+    def start_of(self, day: date) -> int:
+        """Return the instant at which a shop day begins."""
+        return 1000 * int(datetime(day.year, day.month, day.day, tzinfo=self._tzinfo).timestamp())
+
+    @property
+    def _tzinfo(self) -> tzinfo:
+        is_offset = self.zone.startswith(("+", "-"))
+        return datetime.strptime(self.zone, "%z").tzinfo if is_offset else ZoneInfo(self.zone)
+
 
 @dataclass(frozen=True)
 class DayRange:
@@ -73,6 +87,9 @@ class DayRange:
 
     _MARGIN = timedelta(days=2)
 
+    def __contains__(self, day: date) -> bool:
+        return (self.first or day) <= day <= (self.last or day)
+
     def holds(self, day: Column) -> Column:
         """Tell whether a date lies in the range."""
         return _between(day, self.first, self.last)

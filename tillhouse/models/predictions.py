@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import SHOP_ZONE, ShopClock
 from tillhouse.models import DEFAULT_CUTOFF, classifier
-from tillhouse.operators.joins import inner_lookup, lookup
+from tillhouse.operators.joins import inner_lookup, lookup, unpartitioned
 from tillhouse.plans.orders import is_paid_in_time, once_per_id, timed
 from tillhouse.plans.traffic import is_entry, page_views, with_jump_reason
 from tillhouse.sources.shop import Shop
@@ -59,7 +59,7 @@ def order_payment_prediction(
         "order_id", F.col("event_ms").alias("paid_ms")
     )
     paid = (
-        inner_lookup(payments, orders, "order_id")
+        unpartitioned(inner_lookup(payments, orders, "order_id"), "order_id")
         .where(is_paid_in_time(F.col("paid_ms"), F.col("event_ms")))
         .select("order_id")
         .distinct()

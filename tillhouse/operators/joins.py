@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import with_computed
 
+_MAX_LISTED_VALUES = 256
+
 
 def lookup(rows: DataFrame, dimension: DataFrame, key: str, found: str | None = None) -> DataFrame:
     """Add the columns of a dimension with one row per key. A miss gives nulls and drops nothing.
@@ -16,7 +18,7 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, found: str | None =
     Dimensions grow with the shop, so there is no broadcast hint. Spark broadcasts one whose size
     is under its threshold; a larger one is shuffled, and adaptive execution splits the hot keys.
     """
-    dimension = _splittable(dimension, key)
+    dimension = unpartitioned(dimension, key)
     if found is None:
         return rows.join(dimension, key, "left")
     joined = rows.join(dimension.withColumn(found, F.lit(True)), key, "left")
@@ -25,15 +27,28 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, found: str | None =
 
 def inner_lookup(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Like ``lookup``, but keep only the rows whose key is found."""
-    return rows.join(_splittable(dimension, key), key)
+    return rows.join(unpartitioned(dimension, key), key)
+
+
+def unpartitioned(rows: DataFrame, key: str) -> DataFrame:
+    """Make Spark forget that rows are partitioned by the key, as after an aggregation or a join.
+
+    Adaptive execution splits a hot key of a join only if both sides come straight from a shuffle,
+    and nothing after the join relies on its partitioning.
+    """
+    return with_computed(rows, key, F.col(key))
 
 
-def _splittable(dimension: DataFrame, key: str) -> DataFrame:
-    """Make Spark forget that a side is partitioned by the key, as it is after an aggregation.
+def possibly_among(column: str, wanted: DataFrame) -> Column:
+    """Return a filter that holds wherever an integer column has one of the ``wanted`` values.
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle.
+    A few values are listed one by one, so that Parquet skips the files and pages without them. Many
+    would be found in most pages anyway, and the filter then lets everything pass.
     """
-    return with_computed(dimension, key, F.col(key))
+    values = wanted.dropna().head(_MAX_LISTED_VALUES + 1)
+    if len(values) > _MAX_LISTED_VALUES:
+        return F.lit(True)
+    return F.expr(" OR ".join(["false", *(f"{column} = {value}L" for (value,) in set(values))]))
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,20 +4,27 @@ All inputs become narrow events of one shape. These are totalled in two steps, f
 then per sku, which counts distinct orders exactly without ever holding a set of order ids.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import codes, schemas
 from tillhouse.functions.clock import ShopClock
-from tillhouse.functions.event_time import window_bounds
+from tillhouse.functions.event_time import event_window, window_bounds, with_event_time
 from tillhouse.functions.measures import money_total, total
-from tillhouse.operators.columns import having, union_all
+from tillhouse.operators.columns import having, union_all, with_computed
+from tillhouse.operators.intervals import interval_join
 from tillhouse.plans.catalog import with_sku_labels
-from tillhouse.plans.orders import join_payments, order_lines, timed
-from tillhouse.plans.traffic import clicks, page_views, sku_displays
+from tillhouse.plans.orders import PAYMENT_BOUND, order_lines, timed
+from tillhouse.plans.traffic import clicks, page_views, sku_of
 from tillhouse.sources.dimensions import Dimensions
 from tillhouse.sources.shop import Shop
 
+MEASURES = """
+    display_ct click_ct favor_ct cart_ct order_sku_num order_amount order_ct payment_amount
+    paid_order_ct refund_order_ct refund_amount comment_ct good_comment_ct""".split()
+
 
 def click_events(views: DataFrame) -> DataFrame:
     """Return the clicks among page views."""
@@ -25,8 +32,14 @@ def click_events(views: DataFrame) -> DataFrame:
 
 
 def page_events(views: DataFrame) -> DataFrame:
-    """Return the clicks and displays of page views."""
-    return union_all(click_events(views), _events(sku_displays(views), F.lit("display")))
+    """Return the clicks and displays of page views, in one pass."""
+    opened = F.when(F.col("page.page_id") == codes.PRODUCT_PAGE, F.col("page.item"))
+    own = F.struct(opened.alias("item"), F.col("page.item_type").alias("item_type"))
+    shown = F.arrays_zip(*(F.col(f"displays.{name}").alias(name) for name in ("item", "item_type")))
+    subjects = F.concat(F.array(own), F.coalesce(shown, F.array()))
+    listed = views.select("event_ms", F.posexplode_outer(subjects).alias("place", "subject"))
+    kind = F.when(F.col("place") == 0, "click").otherwise("display")
+    return _events(with_computed(listed, "sku_id", sku_of(F.col("subject"))), kind)
 
 
 def order_events(lines: DataFrame) -> DataFrame:
@@ -47,6 +60,26 @@ def payment_events(paid_lines: DataFrame) -> DataFrame:
     )
 
 
+def sale_events(lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """Return the order and the payment events of tables of timed lines and timed payments.
+
+    Each line enters the join in both roles, so the lines are computed only once.
+    """
+    roles = lines.withColumn("kind", F.explode(F.array(F.lit("order"), F.lit("payment"))))
+    paying = payments.select("order_id", "event_ms", F.lit("payment").alias("kind"))
+    sides = map(with_event_time, (roles, paying))
+    joined = interval_join(*sides, ["order_id", "kind"], timedelta(0), PAYMENT_BOUND, "left")
+    return _events(
+        joined.where("kind = 'order' OR matched_ms IS NOT NULL").withColumn(
+            "event_ms", F.coalesce("matched_ms", "event_ms")
+        ),
+        F.col("kind"),
+        order_id=F.col("order_id"),
+        units=F.col("sku_num"),
+        amount=F.col("order_price"),
+    )
+
+
 def customer_events(sku_events: DataFrame) -> DataFrame:
     """Return timed cart additions, favourites, refunds and comments, named by their table."""
     source = F.col("source_table")
@@ -62,11 +95,8 @@ def customer_events(sku_events: DataFrame) -> DataFrame:
 
 def all_events(shop: Shop) -> DataFrame:
     """Return the events of all kinds from the shop's tables as they stand now."""
-    lines = order_lines(shop)
-    paid_lines = join_payments(lines, shop.payment_info.read(), shop.clock)
     return union_all(
-        order_events(lines),
-        payment_events(timed(paid_lines, shop.clock, "payment_create_time")),
+        sale_events(order_lines(shop), timed(shop.payment_info.read(), shop.clock)),
         customer_events(timed(shop.sku_events.read(), shop.clock)),
         page_events(page_views(shop.page_log.read())),
     )
@@ -125,6 +155,12 @@ def product_windows(partial: DataFrame, dimensions: Dimensions, clock: ShopClock
     )
 
 
+def all_product_windows(shop: Shop) -> DataFrame:
+    """Return the ``product_windows`` of the shop's tables as they stand now."""
+    partial = subtotals(with_event_time(all_events(shop)), event_window())
+    return product_windows(partial, shop.dimensions, shop.clock)
+
+
 def _events(rows: DataFrame, kind: Column, **details: Column) -> DataFrame:
     return having(rows, "sku_id").select(
         "sku_id",

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.codes import PRODUCT_PAGE
 from tillhouse.functions.clock import ShopClock, millis
-from tillhouse.functions.event_time import LIVE_LATENESS, STATS_WINDOW
+from tillhouse.functions.event_time import LIVE_LATENESS, STATS_WINDOW, event_window, window_bounds
+from tillhouse.functions.text import words
 from tillhouse.functions.values import is_epoch_ms, parse_id
 from tillhouse.operators.columns import having, with_required
 from tillhouse.operators.ordered import first_after, max_before, scan_in_order
@@ -70,6 +71,17 @@ def searches(views: DataFrame) -> DataFrame:
     return having(results.select("event_ms", F.col("page.item").alias("text")), "text")
 
 
+def search_words(views: DataFrame) -> DataFrame:
+    """Return each ``keyword`` of the ``searches`` with its time."""
+    return searches(views).select("event_ms", F.explode(words(F.col("text"))).alias("keyword"))
+
+
+def keyword_windows(keywords: DataFrame, clock: ShopClock) -> DataFrame:
+    """Count search words, a table or a stream with event time, per window."""
+    counts = keywords.groupBy(event_window(), "keyword").agg(F.count("*").alias("ct"))
+    return counts.withColumns({**window_bounds(clock), "source": F.lit("SEARCH")})
+
+
 def first_visits(entry_views: DataFrame, clock: ShopClock) -> DataFrame:
     """Keep, for each device and shop day ``dt``, the entry that arrived first."""
     dated = entry_views.withColumn("dt", clock.day(F.col("ts")))

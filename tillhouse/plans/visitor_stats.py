@@ -9,9 +9,10 @@ from tillhouse.functions.event_time import event_window, window_bounds
 from tillhouse.functions.measures import total
 from tillhouse.operators.columns import union_all
 from tillhouse.plans.traffic import first_visits, is_entry, with_jump_reason
+from tillhouse.storage.scratch import materialize
 
 AUDIENCE = ("vc", "ch", "ar", "is_new")
-_MEASURES = ("uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum")
+MEASURES = ("uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum")
 
 
 def view_events(views: DataFrame) -> DataFrame:
@@ -34,15 +35,17 @@ def all_events(views: DataFrame, clock: ShopClock) -> DataFrame:
     slim = views.select(
         "seq", "mid", "ts", "event_ms", *AUDIENCE, is_entry().alias("is_entry"), *_view_measures()
     )
+    # Hot devices are found, summarised and scanned in separate passes, all over this narrow copy.
+    slim = materialize(slim)
     counted = with_jump_reason(slim).withColumn("uj_ct", F.col("reason").isNotNull().cast("int"))
     entries = slim.where("is_entry").select("seq", "mid", "ts", "event_ms", *AUDIENCE)
     events = union_all(counted, visitor_events(first_visits(entries, clock)))
-    return events.select(*AUDIENCE, "event_ms", *_MEASURES)
+    return events.select(*AUDIENCE, "event_ms", *MEASURES)
 
 
 def measure_totals() -> list[Column]:
     """Return the aggregates that turn events into statistics."""
-    return [total(name).alias(name) for name in _MEASURES]
+    return [total(name).alias(name) for name in MEASURES]
 
 
 def visitor_windows(events: DataFrame, clock: ShopClock) -> DataFrame:

@@ -4,18 +4,19 @@ The shop's dashboard defines GMV as the sum of the lines' unit prices, not multi
 What buyers were charged for a line is its ``split_total_amount``.
 """
 
+import time
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.batch.stats import product_stats_daily
 from tillhouse.functions.clock import SHOP_ZONE, ShopClock
 from tillhouse.functions.measures import MONEY_TOTAL, money_total, ratio
 from tillhouse.operators.columns import having
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import inner_lookup, lookup
 from tillhouse.operators.ranking import top_per_group
+from tillhouse.plans.daily import REACH
 from tillhouse.plans.orders import (
     classified_lines,
     is_paid_in_time,
@@ -23,11 +24,21 @@ from tillhouse.plans.orders import (
     order_lines,
     timed,
 )
+from tillhouse.plans.product_stats import all_product_windows
 from tillhouse.sources.shop import Shop
+from tillhouse.storage.revisions import Revised
+from tillhouse.storage.scratch import new_scratch
+from tillhouse.warehouse import Warehouse
 
 TODAY = 0
 
 
+def requested_days(date_keys: Sequence[int], clock: ShopClock) -> list[date]:
+    """Read ``yyyyMMdd`` numbers as distinct days. ``TODAY`` is the current shop day."""
+    today = clock.text_of(time.time_ns() // 1_000_000)[:10]
+    return sorted({date.fromisoformat(today if key == TODAY else str(key)) for key in date_keys})
+
+
 def gmv_of_dates(
     product_stats: DataFrame, clock: ShopClock, date_keys: Sequence[int] = (TODAY,)
 ) -> DataFrame:
@@ -35,10 +46,8 @@ def gmv_of_dates(
 
     Dates are ``yyyyMMdd`` numbers. ``gmv`` is null for a day without any statistics.
     """
-    days = [
-        clock.today() if key == TODAY else F.lit(date.fromisoformat(str(key))) for key in date_keys
-    ]
-    requests = product_stats.sparkSession.tvf.explode(F.array_distinct(F.array(*days))).toDF("dt")
+    days = requested_days(date_keys, clock)
+    requests = product_stats.sparkSession.tvf.explode(F.lit(days).cast("array<date>")).toDF("dt")
     totals = (
         product_stats.where(F.col("dt").isin(*days))
         .groupBy("dt")
@@ -56,9 +65,18 @@ def gmv_on_day(
     date_keys: Sequence[int] = (20240229, 20240301, 20240401),
     zone: str = SHOP_ZONE,
 ) -> DataFrame:
-    """Build and store the product statistics, and answer the dashboard's GMV requests from them."""
-    stored = product_stats_daily(spark, data_dir, zone=zone)
-    return gmv_of_dates(stored, ShopClock(zone), date_keys)
+    """Answer the dashboard's GMV requests from the stored product statistics of their days.
+
+    If the folder is no warehouse, the statistics of just those days are built and stored first.
+    """
+    clock = ShopClock(zone)
+    days = requested_days(date_keys, clock)
+    stats = Warehouse(spark, data_dir).product_stats
+    if not stats.location.exists():
+        stats = Warehouse(spark, new_scratch(spark).path).product_stats
+        windows = all_product_windows(Shop.open(spark, data_dir, zone).near(days, REACH))
+        stats.replace_days(windows, dict.fromkeys(days, Revised()))
+    return gmv_of_dates(stats.read(days), clock, date_keys)
 
 
 def gmv_by_day(spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE) -> DataFrame:
@@ -128,8 +146,7 @@ def payment_stats_daily(spark: SparkSession, data_dir: str, zone: str = SHOP_ZON
     )
     paid_ms, header_ms = F.col("event_ms"), F.col("header_ms")
     totals = (
-        once_per_id(payments, "payment_id")
-        .join(orders, "order_id")
+        inner_lookup(once_per_id(payments, "payment_id"), orders, "order_id")
         .where(is_paid_in_time(paid_ms, header_ms))
         .withColumn("delay", F.floor((paid_ms - header_ms) / 1000))
         .groupBy(shop.clock.day(paid_ms).alias("dt"), "payment_type")

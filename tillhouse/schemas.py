@@ -97,6 +97,8 @@ PAGES = f"seq bigint, {DEVICE}, {_PAGE_CONTENT}, ts bigint"
 
 DISPLAYS = f"seq bigint, position int, page_id string, {DISPLAY}"
 
+JUMPS = f"{PAGE_LOG}, reason string"
+
 # The database layer
 
 CHANGES = """

@@ -6,14 +6,23 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import column_names
+from tillhouse import schemas
+from tillhouse.functions.values import typed_entries
 from tillhouse.sources.base import Source
-from tillhouse.sources.changes import uniform_changes
+from tillhouse.sources.changes import from_messages, uniform_changes
+from tillhouse.sources.messages import read_entries, read_record
 from tillhouse.sources.parquet import INPUT_SCHEMAS
 from tillhouse.sources.shop import Shop
+from tillhouse.sources.stored import as_page_log
+from tillhouse.warehouse import RECORD_LAYERS, Warehouse
 
 _MAX_PARTITIONS = 1 << 16
 
+# How many records stand for one file when a run is paced.
+_RECORDS_PER_FILE = 1_000_000
+
+_FACTS = ("order_info", "order_detail", "payment_info", "sku_events")
+
 # A change event as Debezium's JSON converter writes it with schemas off. The connector should be
 # set to write decimals and times as text.
 _DEBEZIUM_EVENT = """
@@ -34,15 +43,22 @@ class KafkaTopic(Source):
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         reader = self._spark.readStream.format("kafka").options(**self._options)
+        if max_files is not None:
+            reader = reader.option("maxOffsetsPerTrigger", max_files * _RECORDS_PER_FILE)
         return reader.option("startingOffsets", self._starting_offsets).load()
 
 
 def with_topics(
-    shop: Shop, servers: str, topics: Mapping[str, str], start_at: str = "oldest"
-) -> Shop:
-    """Return the shop with some inputs, such as ``app_log``, read from the given topics.
-
-    The rule log is always read from its beginning.
+    shop: Shop,
+    warehouse: Warehouse,
+    servers: str,
+    topics: Mapping[str, str],
+    start_at: str = "oldest",
+) -> tuple[Shop, Warehouse]:
+    """Read some inputs, such as ``app_log``, or layers, such as ``wide_orders``, from topics.
+
+    The rule log is always read from its beginning. Order holds only within a partition, so the
+    rule log needs a single one, the app log a key of the device, and changes a key of the row.
     """
     sources = {}
     for name, topic in topics.items():
@@ -50,13 +66,15 @@ def with_topics(
         sources[name] = KafkaTopic(shop.spark, servers, topic, start).map(decode_records, name)
     if "db_changes" in sources:
         sources["changes"] = sources["db_changes"].map(uniform_changes)
-    return replace(shop, **sources)
+    layers = {name: sources.pop(name) for name in RECORD_LAYERS if name in sources}
+    return replace(shop, **sources), warehouse.with_datasets(**layers)
 
 
 def decode_records(records: DataFrame, input_name: str) -> DataFrame:
-    """Give Kafka records the schema of an input table.
+    """Give Kafka records the schema of an input table or of a layer of the warehouse.
 
-    ``app_log`` holds any text and ``db_changes`` Debezium events. All others hold JSON rows.
+    ``app_log`` holds any text, ``db_changes`` Debezium events and ``changes`` uniform change
+    messages. All others hold JSON rows, which keep their own ``seq`` if they have one.
     """
     text = F.col("value").cast("string")
     received_ms = F.unix_millis("timestamp")
@@ -72,9 +90,28 @@ def decode_records(records: DataFrame, input_name: str) -> DataFrame:
             F.col("event.before").alias("before_row"),
             F.col("event.after").alias("after_row"),
         )
+    if input_name == "changes":
+        messages = records.select(_seq(), received_ms.alias("ts_ms"), text.alias("message"))
+        return from_messages(messages)
+    if input_name in _FACTS:
+        return _facts(records.withColumn("entries", read_entries(text)), input_name)
+    if input_name == "page_log":
+        return as_page_log(decode_records(records, "pages"))
+    schema = (INPUT_SCHEMAS | RECORD_LAYERS)[input_name]
+    rows = records.select(_seq().alias("position"), read_record(text, schema))
+    if "seq" in rows.columns:
+        rows = rows.withColumn("seq", F.coalesce("seq", "position"))
+    return rows.drop("position")
+
+
+def _facts(records: DataFrame, input_name: str) -> DataFrame:
     schema = INPUT_SCHEMAS[input_name]
-    rows = records.withColumn("row", F.from_json(text, schema))
-    return rows.select(*(_seq() if c == "seq" else f"row.{c}" for c in column_names(schema)))
+    columns = dict(zip(schemas.column_names(schema), typed_entries(F.col("entries"), schema)))
+    if "source_table" in columns:
+        # Routed sku events come in a topic per table, and don't name it themselves.
+        routed_from = F.nullif(F.regexp_extract("topic", "^dwd_(.+)", 1), F.lit(""))
+        columns["source_table"] = F.coalesce(routed_from, F.col("entries")["source_table"])
+    return records.withColumns(columns).select(*columns)
 
 
 def _seq() -> Column:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
+from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import SHOP_ZONE, DayRange, ShopClock
+from tillhouse.functions.clock import SHOP_ZONE, DayRange, ShopClock, millis
 from tillhouse.sources import stored
 from tillhouse.sources.base import Source
 from tillhouse.sources.changes import uniform_changes
@@ -16,6 +18,8 @@ from tillhouse.sources.dimensions import Dimensions
 from tillhouse.sources.parquet import InputTable
 from tillhouse.warehouse import Warehouse
 
+_DAY = timedelta(days=1)
+
 
 @dataclass(frozen=True)
 class Shop:
@@ -73,12 +77,31 @@ class Shop:
 
     def around(self, days: DayRange) -> Shop:
         """Return the shop with only the pages and facts that can bear on the given days."""
-        created_near = days.near_text(F.col("create_time"))
+        return self._where(days.near_ms(F.col("ts")), days.near_text(F.col("create_time")))
+
+    def near(self, days: Collection[date], reach: timedelta) -> Shop:
+        """Return the shop with only the pages and facts at most ``reach`` away from some days."""
+        firsts = sorted(day for day in days if day - _DAY not in days)
+        lasts = sorted(day for day in days if day + _DAY not in days)
+        viewed, created = F.lit(False), F.lit(False)
+        for first, last in zip(firsts, lasts, strict=True):
+            start = self.clock.start_of(first) - millis(reach)
+            end = self.clock.start_of(last + _DAY) + millis(reach)
+            viewed |= F.col("ts").between(start, end)
+            created |= F.col("create_time").between(*map(self.clock.text_of, (start, end)))
+        return self._where(viewed, created)
+
+    def since(self, day: date, reach: timedelta) -> Shop:
+        """Return the shop without the pages and facts from more than ``reach`` before a day."""
+        start = self.clock.start_of(day) - millis(reach)
+        return self._where(F.col("ts") >= start, F.col("create_time") >= self.clock.text_of(start))
+
+    def _where(self, viewed: Column, created: Column) -> Shop:
         return replace(
             self,
-            page_log=self.page_log.map(lambda rows: rows.where(days.near_ms(F.col("ts")))),
+            page_log=self.page_log.map(lambda rows: rows.where(viewed)),
             **{
-                topic: getattr(self, topic).map(lambda rows: rows.where(created_near))
+                topic: getattr(self, topic).map(lambda rows: rows.where(created))
                 for topic in ("order_info", "order_detail", "payment_info", "sku_events")
             },
         )

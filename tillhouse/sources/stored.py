@@ -22,7 +22,7 @@ def landed_log(warehouse: Warehouse) -> dict[str, Source]:
 
 def split_pages(warehouse: Warehouse) -> dict[str, Source]:
     """The page records that the log job has stored."""
-    return {"page_log": warehouse.pages.map(_as_page_log)}
+    return {"page_log": warehouse.pages.map(as_page_log)}
 
 
 def captured_changes(warehouse: Warehouse) -> dict[str, Source]:
@@ -52,7 +52,8 @@ def routed_facts(warehouse: Warehouse) -> dict[str, Source | Dimensions]:
     }
 
 
-def _as_page_log(pages: DataFrame) -> DataFrame:
+def as_page_log(pages: DataFrame) -> DataFrame:
+    """Give the page records of the log job the schema of the page topic."""
     numbered = pages.withColumn("uid", parse_id(F.col("uid")))
     return numbered.select(*schemas.column_names(schemas.PAGE_LOG))
 

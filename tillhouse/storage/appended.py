@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import column_names
 from tillhouse.sources.base import Source, empty_frame
 from tillhouse.storage.files import Location
+from tillhouse.storage.revisions import Revised, Revisions
+
+# The name that Spark gives to the partition of nulls.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _OUTBOX = "_outbox"
+_BATCH = "batch="
 
 
 class AppendedDataset(Source):
-    """Plain Parquet with one folder per micro-batch: ``[<partition>=<value>/]batch=<id>``.
+    """Parquet with one folder per micro-batch: ``[<partition>=<value>/]batch=<id>``.
 
     A folder appears complete, by a rename, and never changes afterwards. A micro-batch that is
     replayed after a failure finds its folder and leaves it alone, so every row is stored once and
     streams that follow the dataset see it once.
 
+    Compaction and rebuilds publish ``revisions`` beside these folders. ``read`` takes a revision in
+    place of the folders that it replaces, while streams go on following the appended ones.
+
     ``partition`` declares the partition column, such as ``"dt date"``. Readers get it after the
     columns of ``schema``.
     """
@@ -28,24 +36,51 @@ class AppendedDataset(Source):
     def __init__(self, location: Location, schema: str, partition: str | None = None) -> None:
         self.location = location
         self.schema = f"{schema}, {partition}" if partition else schema
+        self.partition_column = partition.split()[0] if partition else None
+        self.revisions = Revisions(location / "_revised")
         self._file_schema = schema
-        self._partition_column = partition.split()[0] if partition else None
 
     @property
     def file_columns(self) -> tuple[str, ...]:
         """The columns without the one that only names partition folders."""
         return column_names(self._file_schema)
 
-    def read(self) -> DataFrame:
-        return self._read_folders([self.location]).drop("batch")
-
-    def history(self, partitions: Iterable[str], before_batch: int) -> DataFrame:
-        """Read what earlier micro-batches stored in some partitions, without listing the others."""
-        rows = self._read_folders(self.partition(value).location for value in partitions)
-        return rows.where(F.col("batch") < before_batch).drop("batch")
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """Read all rows, or those with the given partition values without listing the others."""
+        return self.read_folders(None if partitions is None else self.folder_names(partitions))
+
+    def history(self, partitions: Iterable[object], before_batch: int) -> DataFrame:
+        """Read what earlier micro-batches stored in some partitions."""
+        return self.read_folders(self.folder_names(partitions), F.col("batch") < before_batch)
+
+    def read_folders(self, names: Collection[str] | None, kept: Column | None = None) -> DataFrame:
+        """Read the partitions with the given folder names. ``kept`` may test a row's ``batch``."""
+        rows = self.read_with_batches(names)
+        return (rows if kept is None else rows.where(kept)).drop("batch")
+
+    def read_with_batches(self, names: Collection[str] | None) -> DataFrame:
+        """Read partitions with the ``batch`` that appended each row; null for rebuilt rows."""
+        revised = self.revisions.current()
+        if names is None and not revised:
+            return self._scan(self.location, [self.location] if self.location.exists() else [])
+        revised = {name: state for name, state in revised.items() if names is None or name in names}
+        appended = []
+        for name in self.appended_partitions():
+            if name in revised:
+                later = (n for n in self.batch_ids(name) if not revised[name].replaces(n))
+                appended += (self.location / name / f"{_BATCH}{n}" for n in later)
+            elif names is None or name in names:
+                appended.append(self.location / name)
+        rewritten = [
+            self.revisions.folder(state.revision) / name
+            for name, state in revised.items()
+            if state.revision is not None
+        ]
+        rows = self._unrevised(self._scan(self.location, appended), revised)
+        return rows.unionByName(self._scan(self.revisions.location, rewritten))
 
     def stream(self, max_files: int | None = None) -> DataFrame:
-        """Follow the dataset.
+        """Follow the appended rows.
 
         ``max_files`` has no effect: the files of one micro-batch are in no order of time, so they
         have to be read together.
@@ -54,13 +89,36 @@ class AppendedDataset(Source):
         reader = self.location.spark.readStream.schema(f"{self.schema}, batch bigint")
         return reader.parquet(self.location.path).drop("batch")
 
-    def partition(self, value: str) -> AppendedDataset:
-        """Return one partition as a dataset of its own."""
-        folder = self.location / f"{self._partition_column}={value}"
-        return AppendedDataset(folder, self._file_schema)
+    def partition(self, value: str) -> Source:
+        """Return one partition as a source of its own."""
+        (name,) = self.folder_names([value])
+        return _Partition(self, value, AppendedDataset(self.location / name, self._file_schema))
+
+    def folder_names(self, values: Iterable[object]) -> list[str]:
+        """Return the folder names of partition values."""
+        return [f"{self.partition_column}={value}" for value in values]
+
+    def appended_partitions(self) -> list[str]:
+        """List the partition folders. A dataset without partitions has one with the empty name."""
+        names = [name for name in self.location.names() if "=" in name]
+        return names if self.partition_column or not names else [""]
+
+    def batch_ids(self, partition_name: str) -> list[int]:
+        """List the batches that were appended to a partition folder, in order."""
+        names = (self.location / partition_name).names()
+        return sorted(int(name.removeprefix(_BATCH)) for name in names if name.startswith(_BATCH))
+
+    def superseded(self) -> list[str]:
+        """List the folders that only lagging streams still need, for a retention policy."""
+        replaced = [
+            self.location / name / f"{_BATCH}{batch_id}"
+            for name, state in self.revisions.current().items()
+            for batch_id in filter(state.replaces, self.batch_ids(name))
+        ]
+        return [folder.path for folder in replaced + self.revisions.superseded()]
 
     def has_batches(self) -> bool:
-        """Tell whether a job has stored anything here."""
+        """Tell whether a job has appended anything here."""
         return any("=" in name or name == _OUTBOX for name in self.location.names())
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
@@ -71,10 +129,10 @@ class AppendedDataset(Source):
         writer = rows.select(*column_names(self.schema)).write
 
         def write(draft: Location) -> None:
-            writer.parquet(draft.path, partitionBy=self._partition_column)
+            writer.parquet(draft.path, partitionBy=self.partition_column)
 
-        batch = f"batch={batch_id}"
-        if self._partition_column is None:
+        batch = f"{_BATCH}{batch_id}"
+        if self.partition_column is None:
             self.location.publish_once(batch, write)
             return
         # Reaching the outbox fixes the content of all partitions in one step. Handing them out
@@ -82,12 +140,26 @@ class AppendedDataset(Source):
         outbox = self.location / _OUTBOX
         outbox.publish_once(batch, write)
         for name in (outbox / batch).names():
-            if name.startswith(f"{self._partition_column}="):
+            if name.startswith(f"{self.partition_column}="):
                 (outbox / batch / name).move_to(self.location / name / batch)
 
-    def _read_folders(self, folders: Iterable[Location]) -> DataFrame:
+    def _unrevised(self, appended: DataFrame, revised: Mapping[str, Revised]) -> DataFrame:
+        return appended
+
+    def _scan(self, base: Location, folders: list[Location]) -> DataFrame:
         spark, schema = self.location.spark, f"{self.schema}, batch bigint"
-        paths = [folder.path for folder in folders if folder.exists()]
-        if not paths:
+        if not folders:
             return empty_frame(spark, schema)
-        return spark.read.schema(schema).option("basePath", self.location.path).parquet(*paths)
+        reader = spark.read.schema(schema).option("basePath", base.path)
+        return reader.parquet(*(folder.path for folder in folders)).select(*column_names(schema))
+
+
+class _Partition(Source):
+    def __init__(self, dataset: AppendedDataset, value: str, appended: Source) -> None:
+        self._dataset, self._value, self._appended = dataset, value, appended
+
+    def read(self) -> DataFrame:
+        return self._dataset.read([self._value]).drop(self._dataset.partition_column)
+
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        return self._appended.stream(max_files)

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from time import monotonic
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import union_all
-from tillhouse.operators.joins import matching, not_matching, unseen
+from tillhouse.operators.joins import matching, not_matching, possibly_among, unseen
 from tillhouse.operators.ranking import last_per_key
 from tillhouse.schemas import column_names
+from tillhouse.session import fits_broadcast
 from tillhouse.sources.base import empty_frame
 from tillhouse.storage.files import Location
 
@@ -18,6 +19,8 @@ _FULL = "full"
 _MERGED = "merged"
 _CHANGES = "changes"
 
+_KEY_HASH = "_key_hash"
+
 _READER_GRACE_SECONDS = 3600
 
 
@@ -28,6 +31,9 @@ class KeyedTable:
     or the new one. At ``max_change_sets`` the changes are merged into one folder. Only when such
     merges have cost as much as the table itself is a new full copy written.
 
+    Rows are stored in the order of a hash of their key. Looking up a few keys therefore reads a few
+    Parquet pages, however large the table is.
+
     A writer removes the superseded folders that it wrote itself, once readers have had an hour to
     finish. Those of earlier runs stay; see ``superseded``.
 
@@ -56,21 +62,23 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """Read the table as it stands now."""
-        versions = _in_use(self._versions())
-        if not versions:
-            return empty_frame(self.location.spark, self.schema)
-        full = self._read_folder(self.location / versions[0])
-        return self._overlay(full, self._newest_rows(versions[1:])) if versions[1:] else full
+        return self._read_versions(_in_use(self._versions()))
+
+    def written_after(self, version: int) -> tuple[int, DataFrame]:
+        """Return the table's version, -1 at first, and at least the rows written after another."""
+        in_use = _in_use(self._versions())
+        newer = [name for name in in_use if _number(name) > version]
+        return _number(in_use[-1]) if in_use else -1, self._read_versions(newer)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """Read the stored rows that have the key of one of the given rows."""
-        return matching(self.read(), wanted, self.keys)
+        return matching(self._read_near(wanted), wanted, self.keys)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows, at most one per key, replacing stored rows with the same key."""
         rows = rows.select(*column_names(self.schema))
         versions = self._versions()
-        number = int(versions[-1].partition("-")[0]) + 1 if versions else 0
+        number = _number(versions[-1]) + 1 if versions else 0
         kind = self._next_kind(versions)
         if kind == _MERGED:
             rows = self._overlay(self._newest_rows(_in_use(versions)[1:]), rows)
@@ -78,7 +86,8 @@ class KeyedTable:
             rows = self._overlay(self.read(), rows)
         with self.location.temporary() as drafts:
             draft = drafts / kind
-            rows.write.parquet(draft.path, partitionBy=self._partition_by)
+            writer = self._in_hash_order(rows, kind).write
+            writer.parquet(draft.path, partitionBy=self._partition_by)
             if kind == _FULL or not self._read_folder(draft).isEmpty():
                 name = f"{number:010d}-{kind}"
                 draft.move_to(self.location / name)
@@ -87,17 +96,41 @@ class KeyedTable:
 
     def upsert_changed(self, rows: DataFrame) -> None:
         """Upsert the rows that differ from the stored ones, so that a rerun writes nothing."""
-        self.upsert(unseen(rows, self.read(), column_names(self.schema)))
+        self.upsert(unseen(rows, self._read_near(rows), column_names(self.schema)))
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Insert the rows whose key is new, and leave stored rows as they are."""
-        self.upsert(unseen(rows, self.read(), self.keys))
+        self.upsert(unseen(rows, self._read_near(rows), self.keys))
 
     def superseded(self) -> list[str]:
         """List the folders that new readers no longer use, for a retention policy to remove."""
         versions = self._versions()
         return [(self.location / name).path for name in sorted({*versions} - {*_in_use(versions)})]
 
+    def _read_near(self, wanted: DataFrame) -> DataFrame:
+        """Read at least the rows with the wanted keys."""
+        versions = _in_use(self._versions())
+        whole = self._read_versions(versions)
+        if fits_broadcast(whole):
+            return whole
+        keys = (F.col(key).cast(whole.schema[key].dataType) for key in self.keys)
+        is_near = possibly_among(_KEY_HASH, wanted.select(F.xxhash64(*keys)))
+        # Rows that were stored without a hash could have any key.
+        return self._read_versions(versions, is_near | F.col(_KEY_HASH).isNull())
+
+    def _read_versions(self, versions: list[str], kept: Column | None = None) -> DataFrame:
+        if not versions:
+            return empty_frame(self.location.spark, self.schema)
+        oldest, later = self._read_folder(self.location / versions[0], kept), versions[1:]
+        return self._overlay(oldest, self._newest_rows(later, kept)) if later else oldest
+
+    def _in_hash_order(self, rows: DataFrame, kind: str) -> DataFrame:
+        order = [self._partition_by, _KEY_HASH] if self._partition_by else [_KEY_HASH]
+        hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*self.keys))
+        if kind != _CHANGES:
+            hashed = hashed.repartitionByRange(*order)
+        return hashed.sortWithinPartitions(*order)
+
     def _retire_own_folders(self, in_use: list[str]) -> None:
         now = monotonic()
         self._own_superseded_at |= dict.fromkeys(self._own_in_use.difference(in_use), now)
@@ -117,9 +150,9 @@ class KeyedTable:
         spent = sum((self.location / name).size() for name in merges.union(change_sets))
         return _MERGED if 0 < spent < (self.location / full).size() else _FULL
 
-    def _newest_rows(self, versions: list[str]) -> DataFrame:
+    def _newest_rows(self, versions: list[str], kept: Column | None = None) -> DataFrame:
         tagged = (
-            self._read_folder(self.location / name).withColumn("_version", F.lit(number))
+            self._read_folder(self.location / name, kept).withColumn("_version", F.lit(number))
             for number, name in enumerate(versions)
         )
         return last_per_key(union_all(*tagged), self.keys, "_version").drop("_version")
@@ -127,14 +160,18 @@ class KeyedTable:
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return not_matching(stored, changes, self.keys).unionByName(changes)
 
-    def _read_folder(self, folder: Location) -> DataFrame:
-        rows = folder.spark.read.schema(self.schema).parquet(folder.path)
-        return rows.select(*column_names(self.schema))
+    def _read_folder(self, folder: Location, kept: Column | None = None) -> DataFrame:
+        rows = folder.spark.read.schema(f"{self.schema}, {_KEY_HASH} bigint").parquet(folder.path)
+        return (rows if kept is None else rows.where(kept)).select(*column_names(self.schema))
 
     def _versions(self) -> list[str]:
         return [name for name in self.location.names() if name[0].isdigit()]
 
 
+def _number(version: str) -> int:
+    return int(version.partition("-")[0])
+
+
 def _in_use(versions: list[str]) -> list[str]:
     """Return the last full copy and the change sets that apply to it."""
     since_full = _from_last(versions, _FULL)

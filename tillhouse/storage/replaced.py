@@ -1,10 +1,17 @@
 """Tables that a batch job writes anew on every run."""
 
+import re
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import ALL_DAYS, DayRange
-from tillhouse.storage.scratch import output_folder
+from tillhouse.storage.daily import DailyDataset
+from tillhouse.storage.revisions import Revised
+from tillhouse.storage.scratch import materialize, output_folder, scratch_root
+
+_DAY_FOLDER = re.compile(r"dt=[\d-]+")
 
 
 def replace_table(
@@ -20,13 +27,34 @@ def replace_table(
 def replace_days(
     rows: DataFrame, output_dir: str | None, name: str, days: DayRange = ALL_DAYS
 ) -> DataFrame:
-    """Write a folder per ``dt`` of the rows within ``days``, keep all others, return the table.
+    """Make the rows the content of ``days``, keep all other days, and return the table.
 
-    Rebalancing gives a small day one file and spreads a large day over many tasks.
+    There is a folder per ``dt``. Rebalancing gives a small day one file and spreads a large day
+    over many tasks.
     """
     spark = rows.sparkSession
-    path = (output_folder(spark, output_dir) / name).path
+    table = output_folder(spark, output_dir) / name
+    earlier_files = {
+        folder: (table / folder).names()
+        for folder in table.names()
+        if _DAY_FOLDER.fullmatch(folder) and date.fromisoformat(folder.removeprefix("dt=")) in days
+    }
     rebuilt = rows.where(days.holds(F.col("dt"))).hint("rebalance", "dt")
     writer = rebuilt.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy="dt")
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    writer.parquet(table.path, mode="overwrite", partitionBy="dt")
+    for folder, files in earlier_files.items():
+        # Spark has replaced only the days that still have rows.
+        if (table / folder).names() == files:
+            rows.drop("dt").limit(0).write.parquet((table / folder).path, mode="overwrite")
+    return spark.read.schema(rows.schema).parquet(table.path).select(*rows.columns)
+
+
+def repair_days(dataset: DailyDataset, rows: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
+    """Like ``replace_days``, for a dataset that a live job fills and others read."""
+    with scratch_root(rows.sparkSession).temporary() as work:
+        rebuilt = materialize(rows.where(days.holds(F.col("dt"))), work)
+        # Valid times span 130 years, which bounds the list of days.
+        newest = dict(rebuilt.groupBy("dt").agg(F.max(dataset.time_column)).collect())
+        replaced = {*newest, *(day for day in dataset.days() if day in days)}
+        dataset.replace_days(rebuilt, {day: Revised(horizon=newest.get(day)) for day in replaced})
+    return dataset.read()

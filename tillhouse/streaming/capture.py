@@ -1,5 +1,7 @@
 """Jobs that take in raw database changes."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +37,7 @@ def start_change_capture(
     if start_at not in ("oldest", "newest"):
         raise ValueError(f"start_at must be 'oldest' or 'newest', got {start_at!r}")
     job = StreamJob(shop.spark, run, "change_capture", warehouse.change_messages)
+    job.pin("database", database)
     skip_through = job.decide_once(
         "skip_through", lambda: highest_seq(shop.db_changes) if start_at == "newest" else None
     )
@@ -46,9 +49,9 @@ def start_change_capture(
 
 def start_table_capture(shop: Shop, warehouse: Warehouse, run: Run, table: str) -> StreamingQuery:
     """Store the snapshot and the later changes of one ``database.table`` as raw records."""
-    job = StreamJob(shop.spark, run, "table_capture", warehouse.followed_table)
-    records = records_of_table(job.follow(shop.db_changes), table)
-    return job.start(records, warehouse.followed_table.append)
+    dataset = warehouse.followed(table)
+    job = StreamJob(shop.spark, run, f"table_capture-{quote(table, safe='')}", dataset)
+    return job.start(records_of_table(job.follow(shop.db_changes), table), dataset.append)
 
 
 def start_mirror(shop: Shop, warehouse: Warehouse, run: Run) -> StreamingQuery:

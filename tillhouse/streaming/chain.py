@@ -7,12 +7,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.clock import SHOP_ZONE
+from tillhouse.plans.daily import DAILY_PLANS, REACH
+from tillhouse.session import run_together
 from tillhouse.sources import stored
+from tillhouse.sources.base import Derived
 from tillhouse.sources.parquet import InputTable
+from tillhouse.sources.seeding import SEED_TABLES, seed_dimensions
 from tillhouse.sources.shop import Shop
 from tillhouse.streaming import capture, dashboards, logs, orders, pricing, routing, stats, visits
 from tillhouse.streaming.group import JobGroup
-from tillhouse.streaming.runner import Mode, Run
+from tillhouse.streaming.runner import Mode, Run, StreamJob
+from tillhouse.streaming.settling import count_arrivals, mark_complete, rebuild_stale_days
 from tillhouse.warehouse import Warehouse
 
 _ROUTERS = ("routing", "timed_routing")
@@ -68,12 +73,18 @@ def build_warehouse(
     warehouse_dir: str,
     run: Run,
     zone: str = SHOP_ZONE,
+    seed: bool = False,
     **options: object,
 ) -> DataFrame:
-    """Build or catch up all core layers from the raw inputs, and count what is stored then."""
-    for name in RAW_INPUTS:
+    """Build or catch up all core layers from the raw inputs, and count what is stored then.
+
+    With ``seed`` the dimension store starts from the input's dimension tables, and not empty.
+    """
+    for name in (*RAW_INPUTS, *(SEED_TABLES if seed else ())):
         InputTable(spark, input_dir, name).validate()
     warehouse = Warehouse(spark, warehouse_dir)
+    if seed:
+        seed_dimensions(spark, input_dir, warehouse.dimensions)
     run_jobs(CORE_JOBS, Shop.open(spark, input_dir, zone), warehouse, run, **options)
     return warehouse.row_counts()
 
@@ -87,8 +98,44 @@ def run_jobs(
     Each job gets the ``options`` that it has a parameter for.
     """
     _check_request(names, options)
-    if run.mode == Mode.FLUSH:
-        _check_suppliers(names, warehouse)
+    _check_suppliers(names, warehouse, run.mode)
+    for name in names:
+        StreamJob(shop.spark, run, name).pin("zone", shop.clock.zone)
+    (_settle if run.mode == Mode.SETTLE else _stream)(names, shop, warehouse, run, options)
+
+
+def _settle(
+    names: Collection[str], shop: Shop, warehouse: Warehouse, run: Run, options: dict[str, object]
+) -> None:
+    """Take history through the batch plans, and only the newest day through the state stores.
+
+    That day leaves the jobs with the state that they need to go live. Their first run has seen all
+    of it at once; after any other, rows may have been late, and the day is rebuilt like the rest.
+    """
+    flush = replace(run, mode=Mode.FLUSH, max_files=None)
+    suppliers, daily = _SUPPLIED_TOPICS.keys() & names, DAILY_PLANS.keys() & names
+    _stream(suppliers, shop, warehouse, replace(run, mode=Mode.CATCH_UP), options)
+    shop = fed_by(suppliers, shop, warehouse)
+    _stream(set(names) - suppliers - daily, shop, warehouse, flush, options)
+    if not daily:
+        return
+    arrivals = count_arrivals(daily, shop, run)
+    newest_day = arrivals.newest_day
+    is_first_run = not any(StreamJob(shop.spark, run, name).has_run() for name in daily)
+    streamed_day = newest_day if is_first_run else None
+    tail = shop if newest_day is None else shop.since(newest_day, REACH)
+    run_together(
+        shop.spark,
+        lambda: _stream(daily, tail, warehouse, flush, options),
+        lambda: rebuild_stale_days(daily, shop, warehouse, arrivals, run.slice_days, streamed_day),
+    )
+    if streamed_day is not None:
+        mark_complete(daily, warehouse, arrivals, streamed_day)
+
+
+def _stream(
+    names: Collection[str], shop: Shop, warehouse: Warehouse, run: Run, options: dict[str, object]
+) -> None:
     with JobGroup() as group:
         for name, (start, suppliers) in JOBS.items():
             if name not in names:
@@ -121,9 +168,13 @@ def _check_request(names: Collection[str], options: Collection[str]) -> None:
         raise ValueError(f"only one of {sorted(rivals)} can write to a warehouse")
 
 
-def _check_suppliers(names: Collection[str], warehouse: Warehouse) -> None:
+def _check_suppliers(names: Collection[str], warehouse: Warehouse, mode: Mode) -> None:
     """Refuse to close windows for good without an input that only another job can supply."""
     needed = {supplier for name in names for supplier in JOBS[name][1]} - _SUPPLIED_TOPICS.keys()
-    outputs = warehouse.datasets()
-    if absent := [job for job in needed.difference(names) if not outputs[job].has_batches()]:
-        raise ValueError(f"{sorted(absent)} must run before or with this flush")
+    elsewhere = {job: warehouse.datasets()[job] for job in sorted(needed.difference(names))}
+    if mode == Mode.SETTLE and elsewhere:
+        raise ValueError(f"{list(elsewhere)} must be settled with these jobs")
+    stored_here = {job: rows for job, rows in elsewhere.items() if not isinstance(rows, Derived)}
+    absent = [job for job, rows in stored_here.items() if not rows.has_batches()]
+    if mode == Mode.FLUSH and absent:
+        raise ValueError(f"{absent} must run before or with this flush")

@@ -14,7 +14,7 @@ from tillhouse.operators.ranking import top_per_group
 from tillhouse.plans.traffic import clicks, page_views
 from tillhouse.session import cached
 from tillhouse.sources.shop import Shop
-from tillhouse.streaming.orders import joined_orders
+from tillhouse.streaming.orders import DEFAULT_SPREAD, joined_orders
 from tillhouse.streaming.runner import Run, StreamJob, stored_on_days_of
 from tillhouse.warehouse import Warehouse
 
@@ -57,7 +57,7 @@ def start_running_gmv(
     warehouse: Warehouse,
     run: Run,
     retention: timedelta = timedelta(hours=24),
-    spread: int = 1,
+    spread: int = DEFAULT_SPREAD,
 ) -> StreamingQuery:
     """Keep gross merchandise value per hour, with its running total over the day.
 

@@ -37,10 +37,11 @@ def start_log_split(shop: Shop, warehouse: Warehouse, run: Run) -> StreamingQuer
         ):
             warehouse.new_devices.insert_missing(claims)
             repaired = app_log.repair_new_flag(records, warehouse.new_devices.rows_for(claims))
+            day = shop.clock.day(epoch_ms_or_null(F.col("ts")))
             contents = {
                 warehouse.dirty_lines: app_log.dirty_lines(records),
-                warehouse.starts: app_log.start_records(repaired),
-                warehouse.pages: app_log.page_records(repaired),
+                warehouse.starts: app_log.start_records(repaired).withColumn("dt", day),
+                warehouse.pages: app_log.page_records(repaired).withColumn("dt", day),
                 warehouse.displays: app_log.display_records(records),
             }
             writes = (partial(output.append, contents[output], batch_id) for output in outputs)

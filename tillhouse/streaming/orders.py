@@ -11,6 +11,9 @@ from tillhouse.sources.shop import Shop
 from tillhouse.streaming.runner import Run, StreamJob
 from tillhouse.warehouse import Warehouse
 
+# Over how many tasks the rows of every order are dealt, so that one that turns hot later is split.
+DEFAULT_SPREAD = 4
+
 
 def wide_order_lateness(lateness: timedelta) -> timedelta:
     """Return the lateness to allow for rows that have been through the order join.
@@ -24,7 +27,7 @@ def joined_orders(job: StreamJob, shop: Shop, lateness: timedelta, spread: int)
     """Follow headers and lines, and pair them.
 
     Orders that are huge in the backlog are split over many tasks. To be ready for such orders in
-    later input, deal the lines of every order out to ``spread`` tasks. The first start fixes both.
+    later input, every order's lines are dealt out to ``spread`` tasks. The first start fixes both.
     """
     saltings = (
         job.salting("headers", shop.order_info, "id"),
@@ -35,7 +38,11 @@ def joined_orders(job: StreamJob, shop: Shop, lateness: timedelta, spread: int)
 
 
 def start_wide_orders(
-    shop: Shop, warehouse: Warehouse, run: Run, lateness: timedelta = LIVE_LATENESS, spread: int = 1
+    shop: Shop,
+    warehouse: Warehouse,
+    run: Run,
+    lateness: timedelta = LIVE_LATENESS,
+    spread: int = DEFAULT_SPREAD,
 ) -> StreamingQuery:
     """Join headers to their lines, and label them from the dimensions as these stand then."""
     job = StreamJob(shop.spark, run, "wide_orders", warehouse.wide_orders)
@@ -48,7 +55,11 @@ def start_wide_orders(
 
 
 def start_wide_payments(
-    shop: Shop, warehouse: Warehouse, run: Run, lateness: timedelta = LIVE_LATENESS, spread: int = 1
+    shop: Shop,
+    warehouse: Warehouse,
+    run: Run,
+    lateness: timedelta = LIVE_LATENESS,
+    spread: int = DEFAULT_SPREAD,
 ) -> StreamingQuery:
     """Join payments to the wide order lines created up to fifteen minutes before them."""
     job = StreamJob(shop.spark, run, "wide_payments", warehouse.wide_payments)
@@ -63,7 +74,11 @@ def start_wide_payments(
 
 
 def start_unpaid_orders(
-    shop: Shop, warehouse: Warehouse, run: Run, lateness: timedelta = LIVE_LATENESS
+    shop: Shop,
+    warehouse: Warehouse,
+    run: Run,
+    lateness: timedelta = LIVE_LATENESS,
+    spread: int = DEFAULT_SPREAD,
 ) -> StreamingQuery:
     """Raise one alert for each order that got no payment within its fifteen minutes."""
     job = StreamJob(shop.spark, run, "unpaid_orders", warehouse.unpaid_orders)
@@ -72,7 +87,7 @@ def start_unpaid_orders(
     job.flush_after([headers], orders.PAYMENT_BOUND + lateness)
     saltings = (
         job.salting("headers", shop.order_info, "id"),
-        job.salting("payments", shop.payment_info, "order_id"),
+        job.salting("payments", shop.payment_info, "order_id", spread),
     )
     sides = [job.watermarked(job.follow(source), lateness) for source in (headers, payments)]
 

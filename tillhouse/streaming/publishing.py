@@ -37,11 +37,24 @@ def kafka_sink(servers: str, topic: str | None = None) -> Sink:
 def kafka_records(rows: DataFrame, topic: str | None = None) -> DataFrame:
     """Return the ``topic`` and JSON ``value`` that ``kafka_sink`` sends for each row."""
     if topic is not None:
-        return rows.select(F.lit(topic).alias("topic"), F.to_json(F.struct("*")).alias("value"))
+        # Change messages and raw log lines are messages already.
+        ready = [F.col(name) for name in ("message", "line") if name in rows.columns]
+        value = ready[0] if ready and "reason" not in rows.columns else F.to_json(F.struct("*"))
+        return rows.select(F.lit(topic).alias("topic"), value.alias("value"))
     facts = rows.where(F.col("sink_type") == FACT_SINK)
     return facts.select(F.col("sink_table").alias("topic"), F.to_json("payload").alias("value"))
 
 
+def kafka_upsert_sink(servers: str) -> Sink:
+    """Send upserts by their key to a topic per table, which may then be compacted."""
+
+    def send(upserts: DataFrame) -> None:
+        records = upserts.selectExpr("table_name AS topic", "row_key AS key", "value")
+        records.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+
+    return send
+
+
 def jdbc_sink(url: str, table: str, options: Mapping[str, str] | None = None) -> Sink:
     """Insert rows into a database table. ``options`` are Spark's, such as ``batchsize``."""
     return lambda rows: rows.write.jdbc(url, table, mode="append", properties=dict(options or {}))

@@ -1,11 +1,12 @@
-"""Running the streaming jobs over finished input, and reading back what they stored.
+"""Running the streaming jobs over the input that has arrived, and reading back what they stored.
 
-A replay is a flushing run: no row is late and the last windows are closed. The warehouse and the
-restart data go below ``output_dir``, a new scratch folder by default. Passing the folder of an
-interrupted replay resumes it.
+A replay is a settling run: the last windows are closed, and days that later input touches are
+rebuilt, so no row is lost as late. The warehouse and the restart data go below ``output_dir``, a
+new scratch folder by default. Passing the folder of an earlier replay resumes it or catches it up.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +16,34 @@ from tillhouse import schemas
 from tillhouse.functions.clock import SHOP_ZONE
 from tillhouse.functions.measures import total
 from tillhouse.operators.columns import union_all
+from tillhouse.operators.joins import lookup
+from tillhouse.plans import product_stats, visitor_stats
 from tillhouse.sources.changes import from_messages
 from tillhouse.sources.shop import Shop
 from tillhouse.storage.scratch import output_folder
 from tillhouse.streaming import chain
+from tillhouse.streaming.quarantine import held_changes, replay_quarantine
 from tillhouse.streaming.runner import Mode, Run
+from tillhouse.streaming.serving import StoredUpserts, publish_upserts, served_tables
+from tillhouse.streaming.topics import linked_by_topics
 from tillhouse.warehouse import Warehouse
 
+_MODE = Mode.SETTLE
+
 _AUDIENCE = ("ar", "ch", "vc", "is_new")
 
+_LABELLED_LINE = """
+    detail_id order_id create_time sku_num order_price split_total_amount user_id user_age
+    user_gender province_id province_name province_area_code province_iso_code province_3166_2_code
+    sku_id sku_name spu_id spu_name tm_id tm_name category3_id category3_name""".split()
+
+# The statistics tables, each with the column that it is totalled by and its measures.
+_TOTALLED = {
+    "visitor_stats": ("ch", visitor_stats.MEASURES),
+    "product_stats": ("sku_id", product_stats.MEASURES),
+    "province_stats": ("province_id", ("order_count", "order_amount")),
+}
+
 # Nobody waits for the single jumps of a replay, so it decides them in larger steps.
 _JUMP_CADENCE = timedelta(minutes=2)
 
@@ -47,7 +67,7 @@ def replay(
 
 def _locations(spark: SparkSession, output_dir: str | None) -> tuple[str, Run]:
     root = output_folder(spark, output_dir)
-    return (root / "warehouse").path, Run((root / "checkpoints").path, Mode.FLUSH)
+    return (root / "warehouse").path, Run((root / "checkpoints").path, _MODE)
 
 
 # The app log
@@ -109,7 +129,7 @@ def cdc_single_table_stream(
 ) -> DataFrame:
     """Follow one table's snapshot and changes as raw records."""
     warehouse = replay(Shop.open(spark, data_dir), ["table_capture"], output_dir, table=table)
-    return warehouse.followed_table.read()
+    return warehouse.followed(table).read()
 
 
 def cdc_table_mirror(
@@ -133,6 +153,25 @@ def route_live_rules_stream(
     return warehouse.routed.read().select("seq", "rule_seq", "sink_type", "sink_table", "payload")
 
 
+def route_quarantine_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replay by today's rules the changes that had none in their time, and list their outcomes."""
+    shop = Shop.open(spark, data_dir)
+    warehouse = replay(shop, ["timed_routing"], output_dir)
+    replay_quarantine(warehouse, shop.table_process.read())
+    return lookup(held_changes(warehouse), warehouse.released.read(), "seq", "released").select(
+        "seq",
+        F.col("table_name").alias("source_table"),
+        F.col("change_type").alias("operate_type"),
+        F.when(F.col("released"), "replayed").otherwise("waiting").alias("outcome"),
+        "rule_seq",
+        "sink_type",
+        "sink_table",
+        "payload",
+    )
+
+
 def dim_upsert_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -184,7 +223,8 @@ def order_wide_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Join order headers to their lines and add six dimensions."""
-    return replay(Shop.open(spark, data_dir), ["wide_orders"], output_dir).wide_orders.read()
+    warehouse = replay(Shop.open(spark, data_dir), ["wide_orders"], output_dir)
+    return warehouse.wide_orders.read().drop("dt")
 
 
 def payment_wide_stream(
@@ -192,14 +232,15 @@ def payment_wide_stream(
 ) -> DataFrame:
     """Build the wide orders, and join them to the payments of the next fifteen minutes."""
     warehouse = replay(Shop.open(spark, data_dir), ["wide_orders", "wide_payments"], output_dir)
-    return warehouse.wide_payments.read()
+    return warehouse.wide_payments.read().drop("dt")
 
 
 def unpaid_order_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Report the orders that got no payment within their fifteen minutes."""
-    return replay(Shop.open(spark, data_dir), ["unpaid_orders"], output_dir).unpaid_orders.read()
+    warehouse = replay(Shop.open(spark, data_dir), ["unpaid_orders"], output_dir)
+    return warehouse.unpaid_orders.read().drop("dt")
 
 
 def order_lines_dim_refresh_stream(
@@ -220,7 +261,7 @@ def visitor_stats_stream(
     """Find first visits and bounces, and total them with the page views every ten seconds."""
     jobs = ["unique_visits", "jumps", "visitor_stats"]
     warehouse = replay(Shop.open(spark, data_dir), jobs, output_dir, cadence=_JUMP_CADENCE)
-    return warehouse.visitor_stats.read()
+    return warehouse.visitor_stats.read().drop("dt")
 
 
 def product_stats_stream(
@@ -236,15 +277,16 @@ def province_stats_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Join orders, and total their lines and revenue per province every ten seconds."""
-    shop = Shop.open(spark, data_dir)
-    return replay(shop, ["wide_orders", "province_stats"], output_dir).province_stats.read()
+    warehouse = replay(Shop.open(spark, data_dir), ["wide_orders", "province_stats"], output_dir)
+    return warehouse.province_stats.read().drop("dt")
 
 
 def search_keyword_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count the words of search texts every ten seconds."""
-    return replay(Shop.open(spark, data_dir), ["keyword_stats"], output_dir).keyword_stats.read()
+    warehouse = replay(Shop.open(spark, data_dir), ["keyword_stats"], output_dir)
+    return warehouse.keyword_stats.read().drop("dt")
 
 
 def trending_skus_stream(
@@ -261,6 +303,22 @@ def gmv_running_stream(
     return replay(Shop.open(spark, data_dir), ["running_gmv"], output_dir).hourly_gmv.read()
 
 
+def serving_tables_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the dimensions and dashboard tables as upserts, and return what a reader holds."""
+    root = output_folder(spark, output_dir)
+    jobs = ["dimension_upsert", "running_gmv", "trending_skus"]
+    tables = served_tables(replay(Shop.open(spark, data_dir), jobs, root.path))
+    by_kind = {"dimension": [tables.pop("dimensions")], "dashboard": tables.values()}
+    held = []
+    for kind, served in by_kind.items():
+        destination = StoredUpserts(root / "served" / kind)
+        publish_upserts(served, destination, root / "checkpoints" / "serving")
+        held.append(destination.current_rows().select(F.lit(kind).alias("kind"), "*"))
+    return union_all(*held)
+
+
 # Whole paths
 
 
@@ -268,7 +326,8 @@ def log_to_visitor_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the whole log path, from raw lines to visitor statistics."""
-    return replay(Shop.open(spark, data_dir), chain.LOG_PATH, output_dir).visitor_stats.read()
+    warehouse = replay(Shop.open(spark, data_dir), chain.LOG_PATH, output_dir)
+    return warehouse.visitor_stats.read().drop("dt")
 
 
 def changes_to_product_stats(
@@ -286,3 +345,36 @@ def warehouse_full_run(
 ) -> DataFrame:
     """Build the whole warehouse from its raw inputs, and report the size of every core dataset."""
     return chain.build_warehouse(spark, data_dir, *_locations(spark, output_dir), zone)
+
+
+def warehouse_seeded_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, zone: str = SHOP_ZONE
+) -> DataFrame:
+    """Build the whole warehouse on top of the existing dimensions, and return its wide orders."""
+    warehouse_dir, run = _locations(spark, output_dir)
+    chain.build_warehouse(spark, data_dir, warehouse_dir, run, zone, seed=True)
+    return Warehouse(spark, warehouse_dir).wide_orders.read().select(*_LABELLED_LINE)
+
+
+def warehouse_topic_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, zone: str = SHOP_ZONE
+) -> DataFrame:
+    """Run the core jobs linked only by JSON topics, and total their statistics by day.
+
+    A message cannot be taken back, so this is a flushing run, meant for input that has ended.
+    """
+    root = output_folder(spark, output_dir)
+    warehouse_dir, run = _locations(spark, root.path)
+    warehouse = linked_by_topics(Warehouse(spark, warehouse_dir), root / "topics")
+    shop = Shop.open(spark, data_dir, zone)
+    chain.run_jobs(chain.CORE_JOBS, shop, warehouse, replace(run, mode=Mode.FLUSH))
+    return union_all(*(_daily_totals(warehouse, name) for name in _TOTALLED))
+
+
+def _daily_totals(warehouse: Warehouse, dataset: str) -> DataFrame:
+    key, measures = _TOTALLED[dataset]
+    sums = (F.sum(F.col(name).cast("decimal(38,2)")).alias(name) for name in measures)
+    group = (F.lit(dataset).alias("dataset"), "dt", F.col(key).cast("string").alias("group_key"))
+    totals = getattr(warehouse, dataset).read().groupBy(*group).agg(*sums)
+    listed = totals.unpivot(["dataset", "dt", "group_key"], list(measures), "measure", "total")
+    return listed.where(F.col("total") != 0)

@@ -63,15 +63,21 @@ def start_dimension_upsert(shop: Shop, warehouse: Warehouse, run: Run) -> Stream
     return job.start(job.follow(shop.changes), upsert)
 
 
+def deliver_routed(
+    routed: DataFrame, rule_log: DataFrame, warehouse: Warehouse, batch_id: int
+) -> None:
+    """Store routed changes at their destinations."""
+    # Dimensions go first, so that no fact is seen before the rows that it refers to.
+    _update_dimensions(routed, rule_log, warehouse)
+    addressed = routed.withColumn("destination", folder_name(F.col("sink_table")))
+    warehouse.routed.append(addressed, batch_id)
+
+
 def _deliver(decided: DataFrame, rule_log: DataFrame, warehouse: Warehouse, batch_id: int) -> None:
     with cached(decided):
-        routed = routing.routed(decided)
-        # Dimensions go first, so that no fact is seen before the rows that it refers to.
-        _update_dimensions(routed, rule_log, warehouse)
-        addressed = routed.withColumn("destination", folder_name(F.col("sink_table")))
         run_together(
             decided.sparkSession,
-            lambda: warehouse.routed.append(addressed, batch_id),
+            lambda: deliver_routed(routing.routed(decided), rule_log, warehouse, batch_id),
             lambda: warehouse.unrouted.append(routing.unrouted(decided), batch_id),
         )
 

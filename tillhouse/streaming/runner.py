@@ -39,6 +39,8 @@ class Mode(StrEnum):
     """Process what has arrived and stop. Open windows and waits stay open for the next run."""
     FLUSH = "flush"
     """Process what has arrived in one micro-batch, close all windows and waits, and stop."""
+    SETTLE = "settle"
+    """Flush the newest day, and rebuild in batch all days with new input. No row is ever late."""
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,7 @@ class Run:
     mode: Mode = Mode.CATCH_UP
     interval: timedelta = timedelta(seconds=5)
     max_files: int | None = None
+    slice_days: int = 30
 
     def __post_init__(self) -> None:
         if self.mode == Mode.FLUSH and self.max_files is not None:
@@ -64,7 +67,7 @@ class StreamJob:
         self._name = name
         self._folder = Location(spark, run.checkpoint_dir) / name
         self._flush_marks: DataFrame | None = None
-        if not (self._folder / "query").exists():
+        if outputs and not self.has_run():
             # Micro-batches would be numbered from 0 again and be mistaken for replays.
             used = [output.location.path for output in outputs if output.has_batches()]
             if used:
@@ -81,6 +84,21 @@ class StreamJob:
             decisions.publish_once(name, lambda draft: draft.write_text(json.dumps(decide())))
         return json.loads((decisions / name).read_text())
 
+    def last_decision(self, prefix: str) -> Any:
+        """Return the decision whose name is the last with this prefix, or None."""
+        decisions = self._folder / "decisions"
+        names = [name for name in decisions.names() if name.startswith(prefix)]
+        return json.loads((decisions / names[-1]).read_text()) if names else None
+
+    def pin(self, name: str, value: str) -> None:
+        """Record a parameter that the stored rows depend on, and refuse another value later."""
+        if (first := self.decide_once(name, lambda: value)) != value:
+            raise ValueError(f"{self._name} was started with the {name} {first!r}, not {value!r}")
+
+    def has_run(self) -> bool:
+        """Tell whether the query was ever started."""
+        return (self._folder / "query").exists()
+
     def salting(self, name: str, source: Source, key: str, usual: int = 1) -> Salting:
         """Salt one side of a stream join for the hot keys that it has at the job's first start."""
         return Salting(*self.decide_once(name, lambda: Salting.measure(source.read(), key, usual)))
@@ -158,7 +176,7 @@ class StreamJob:
 def stored_on_days_of(dataset: AppendedDataset, rows: DataFrame, batch_id: int) -> DataFrame:
     """Read what earlier micro-batches stored on the days of ``rows``, and no other partition."""
     # Valid times span 130 years, which bounds the list of days.
-    days = [str(row.dt) for row in rows.select("dt").distinct().collect()]
+    days = [row.dt for row in rows.select("dt").distinct().collect()]
     return dataset.history(days, before_batch=batch_id)
 
 

@@ -7,16 +7,14 @@ upstream job had to hold back, as the jump job must, are therefore not lost as l
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.event_time import LIVE_LATENESS, STATS_WINDOW, event_window, window_bounds
-from tillhouse.functions.text import words
+from tillhouse.functions.event_time import LIVE_LATENESS, STATS_WINDOW, event_window
 from tillhouse.operators.columns import union_all
 from tillhouse.plans import product_stats, visitor_stats
 from tillhouse.plans.orders import timed
 from tillhouse.plans.province_stats import province_windows
-from tillhouse.plans.traffic import page_views, searches
+from tillhouse.plans.traffic import keyword_windows, page_views, search_words
 from tillhouse.sources.shop import Shop
 from tillhouse.streaming.orders import wide_order_lateness
 from tillhouse.streaming.runner import Run, StreamJob
@@ -83,14 +81,7 @@ def start_keyword_stats(
 ) -> StreamingQuery:
     """Count the words of search texts."""
     job = StreamJob(shop.spark, run, "keyword_stats", warehouse.keyword_stats)
-    texts = shop.page_log.map(page_views).map(searches)
-    job.flush_after([texts], STATS_WINDOW + lateness)
-    keyword = F.explode(words(F.col("text"))).alias("keyword")
-    keywords = job.follow(texts).select("event_ms", keyword)
-    windows = (
-        job.watermarked(keywords, lateness)
-        .groupBy(event_window(), "keyword")
-        .agg(F.count("*").alias("ct"))
-        .withColumns({**window_bounds(shop.clock), "source": F.lit("SEARCH")})
-    )
+    keywords = shop.page_log.map(page_views).map(search_words)
+    job.flush_after([keywords], STATS_WINDOW + lateness)
+    windows = keyword_windows(job.watermarked(job.follow(keywords), lateness), shop.clock)
     return job.start(windows, warehouse.keyword_stats.append)

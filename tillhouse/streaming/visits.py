@@ -17,7 +17,7 @@ from tillhouse.functions.event_time import (
 )
 from tillhouse.functions.measures import total
 from tillhouse.operators.columns import having
-from tillhouse.operators.joins import unseen
+from tillhouse.operators.joins import possibly_among, unseen
 from tillhouse.plans import traffic
 from tillhouse.session import cached
 from tillhouse.sources.shop import Shop
@@ -68,6 +68,7 @@ def start_jumps(
     Views wait in the state store, in windows that start every ``cadence`` and reach ten seconds
     into the next. When the watermark releases a window, it holds all that can decide the entries
     before that overlap. So state is spread by view, and no task has to buffer a device's views.
+    Only an entry is kept whole, and only in the window that decides it.
 
     A longer cadence stores fewer views twice but reports later. The first start fixes it.
     """
@@ -83,15 +84,15 @@ def start_jumps(
         job.watermarked(job.follow(views), lateness)
         .withColumns({"window": event_window(length, cadence), "is_entry": traffic.is_entry()})
         .withColumn("candidate", F.when(F.col("is_entry") & is_decided_here, record))
-        .groupBy("window", "mid", "ts", "seq", "is_entry", "candidate")
-        .count()
+        .groupBy("window", "mid", "seq")
+        .agg(*(F.first(name).alias(name) for name in ("ts", "is_entry", "candidate")))
     )
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            judged = traffic.with_jump_reason(batch, ["mid", "window"])
+        with cached(batch.withColumn("window", F.col("window.start"))) as views:
+            judged = traffic.with_jump_reason(views, ["mid", "window"])
             jumps = having(judged, "candidate", "reason").select("candidate.*", "reason")
-            warehouse.jumps.append(jumps, batch_id)
+            warehouse.jumps.append(jumps.withColumn("dt", shop.clock.day(F.col("ts"))), batch_id)
 
     return job.start(released, decide)
 
@@ -127,21 +128,24 @@ def start_view_dedup(shop: Shop, warehouse: Warehouse, run: Run) -> StreamingQue
     """Store the first copy of every page view, however much later it is redelivered.
 
     Copies agree in everything but ``seq``, and so fall on the same day. The stored views of that
-    day are the job's memory, which spares it a state store as large as the log.
+    day are the job's memory, which spares it a state store as large as the log. They are stored in
+    order of time, so a small micro-batch reads only the pages that hold its own times.
     """
     dataset = warehouse.distinct_views
     job = StreamJob(shop.spark, run, "view_dedup", dataset)
     content = [name for name in schemas.column_names(schemas.PAGE_LOG) if name != "seq"]
+    order = ["dt", "ts"]
 
     def keep_new(views: DataFrame, batch_id: int) -> None:
         firsts = views.groupBy(*content).agg(F.min("seq").alias("seq"))
         messages = firsts.withColumn("dt", shop.clock.day(F.col("ts")))
         if batch_id == 0:
             # The first micro-batch may be a whole backlog, and has nothing to be compared with.
-            dataset.append(messages, batch_id)
+            dataset.append(messages.sortWithinPartitions(order), batch_id)
             return
         with cached(messages):
             history = stored_on_days_of(dataset, messages, batch_id)
-            dataset.append(unseen(messages, history, content), batch_id)
+            history = history.where(possibly_among("ts", messages.select("ts")))
+            dataset.append(unseen(messages, history, content).sortWithinPartitions(order), batch_id)
 
     return job.start(traffic.page_views(job.follow(shop.page_log)), keep_new)

@@ -1,64 +1,84 @@
 """The datasets that the streaming jobs keep below one warehouse folder."""
 
+from __future__ import annotations
+
+from copy import copy
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.text import folder_name
 from tillhouse.operators.columns import union_all
+from tillhouse.sources.base import Source
 from tillhouse.storage.appended import AppendedDataset
+from tillhouse.storage.daily import DailyDataset
 from tillhouse.storage.dimension_store import DimensionStore
 from tillhouse.storage.files import Location
 from tillhouse.storage.keyed import KeyedTable
 
 _BY_DAY = "dt date"
 
+# The datasets of typed records that one job hands to the next.
+RECORD_LAYERS = {
+    "pages": schemas.PAGES,
+    "unique_visits": schemas.PAGE_LOG,
+    "jumps": schemas.JUMPS,
+    "wide_orders": schemas.WIDE_ORDERS,
+    "wide_payments": schemas.WIDE_PAYMENTS,
+}
+
 
 class Warehouse:
     """Names, schemas and layout of all stored datasets. Nothing is created until a job writes."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        root = Location(spark, path)
+        root = self._root = Location(spark, path)
 
         # The app log
         self.raw_log = AppendedDataset(root / "raw_log", schemas.APP_LOG, _BY_DAY)
         self.dirty_lines = AppendedDataset(root / "dirty_lines", schemas.DIRTY_LINES)
-        self.starts = AppendedDataset(root / "starts", schemas.STARTS)
-        self.pages = AppendedDataset(root / "pages", schemas.PAGES)
+        self.starts = AppendedDataset(root / "starts", schemas.STARTS, _BY_DAY)
+        self.pages = AppendedDataset(root / "pages", schemas.PAGES, _BY_DAY)
         self.displays = AppendedDataset(root / "displays", schemas.DISPLAYS)
         self.new_devices = KeyedTable(root / "new_devices", "mid string, seq bigint", ["mid"])
 
         # Database changes
         self.change_messages = AppendedDataset(root / "change_messages", schemas.CHANGE_MESSAGES)
-        self.followed_table = AppendedDataset(root / "followed_table", schemas.DB_CHANGES)
         self.mirror = KeyedTable(
             root / "mirror", schemas.MIRROR, ["table_name", "pk"], "table_folder"
         )
         self.rule_log = AppendedDataset(root / "rule_log", schemas.TABLE_PROCESS)
         self.routed = AppendedDataset(root / "routed", schemas.ROUTED_CHANGES, "destination string")
         self.unrouted = AppendedDataset(root / "unrouted", schemas.UNROUTED_CHANGES)
+        self.released = AppendedDataset(root / "released", schemas.ROUTED_CHANGES)
         self.dimensions = DimensionStore(root / "dimensions")
 
         # Visits
         self.distinct_views = AppendedDataset(root / "distinct_views", schemas.PAGE_LOG, _BY_DAY)
-        self.unique_visits = AppendedDataset(root / "unique_visits", f"{schemas.PAGE_LOG}, dt date")
-        self.jumps = AppendedDataset(root / "jumps", f"{schemas.PAGE_LOG}, reason string")
+        self.unique_visits = DailyDataset(root / "unique_visits", schemas.PAGE_LOG, "ts")
+        self.jumps = DailyDataset(root / "jumps", schemas.JUMPS, "ts")
         self.sessions = AppendedDataset(root / "sessions", schemas.SESSIONS)
 
         # Orders
-        self.wide_orders = AppendedDataset(root / "wide_orders", schemas.WIDE_ORDERS)
-        self.wide_payments = AppendedDataset(root / "wide_payments", schemas.WIDE_PAYMENTS)
-        self.unpaid_orders = AppendedDataset(root / "unpaid_orders", schemas.UNPAID_ORDERS)
+        self.wide_orders = DailyDataset(root / "wide_orders", schemas.WIDE_ORDERS, "create_time")
+        self.wide_payments = DailyDataset(
+            root / "wide_payments", schemas.WIDE_PAYMENTS, "payment_create_time"
+        )
+        self.unpaid_orders = DailyDataset(
+            root / "unpaid_orders", schemas.UNPAID_ORDERS, "create_time"
+        )
         self.daily_skus = KeyedTable(
             root / "daily_skus", schemas.DAILY_SKUS, ["sku_id", "visible_from"]
         )
         self.priced_lines = AppendedDataset(root / "priced_lines", schemas.PRICED_LINES, _BY_DAY)
 
         # Statistics
-        self.visitor_stats = AppendedDataset(root / "visitor_stats", schemas.VISITOR_STATS)
-        self.product_stats = AppendedDataset(root / "product_stats", schemas.PRODUCT_STATS, _BY_DAY)
-        self.province_stats = AppendedDataset(root / "province_stats", schemas.PROVINCE_STATS)
-        self.keyword_stats = AppendedDataset(root / "keyword_stats", schemas.KEYWORD_STATS)
+        self.visitor_stats = DailyDataset(root / "visitor_stats", schemas.VISITOR_STATS, "stt")
+        self.product_stats = DailyDataset(root / "product_stats", schemas.PRODUCT_STATS, "stt")
+        self.province_stats = DailyDataset(root / "province_stats", schemas.PROVINCE_STATS, "stt")
+        self.keyword_stats = DailyDataset(root / "keyword_stats", schemas.KEYWORD_STATS, "stt")
 
         # Dashboard tables
         self.trending_skus = KeyedTable(
@@ -67,9 +87,20 @@ class Warehouse:
         self.order_values = AppendedDataset(root / "order_values", schemas.ORDER_VALUES, _BY_DAY)
         self.hourly_gmv = KeyedTable(root / "hourly_gmv", schemas.HOURLY_GMV, ["dt", "hour_of_day"])
 
+    def followed(self, table: str) -> AppendedDataset:
+        """Return the raw records of one ``database.table``."""
+        return AppendedDataset(self._root / f"followed-{quote(table, safe='')}", schemas.DB_CHANGES)
+
+    def with_datasets(self, **stand_ins: Source) -> Warehouse:
+        """Return the warehouse with some datasets replaced, such as by topics."""
+        changed = copy(self)
+        vars(changed).update(stand_ins)
+        return changed
+
     def datasets(self) -> dict[str, AppendedDataset | KeyedTable]:
         """Return all datasets by name, with the rows of all dimension tables as ``dimensions``."""
-        return {**vars(self), "dimensions": self.dimensions.rows}
+        public = {name: value for name, value in vars(self).items() if not name.startswith("_")}
+        return {**public, "dimensions": self.dimensions.rows}
 
     def create_views(self) -> None:
         """Offer the existing datasets and dimension tables, as they stand now, to SQL by name."""
