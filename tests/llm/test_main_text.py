@@ -29,6 +29,10 @@ LAYOUTS = {
         </div><div><div><p>{long}</p></div></div><div><p>{short}</p></div>""",
     "table": """<table><tr><td colspan=2>{short}<tr><td><ul>{menu}</ul><td><h2>{title}</h2>{body}
         <td><p>{short}</table>""",
+    "site header in a wrapper": """<div id="w"><header><h1>Site</h1><p>{long}</p></header>
+        <ul>{menu}</ul><h1>{title}</h1>{body}<div>{short}</div></div>""",
+    "many unnamed comments": """<h1>{title}</h1><div class="t">{body}</div><div class="u"><ol>
+        <li><p>{long}</p><li><p>{long}</p><li><p>{long}</p><li><p>{long}</p></ol></div>""",
     "one form": """<form action="a>b"><div class="nav"><ul>{menu}</ul></div><div id="c">
         <h1>{title}</h1>{body}</div><p hidden>{long}</p></form>""",
 }
@@ -56,6 +60,7 @@ def test_the_article_is_found_whole_and_alone(layout, seed):
         ("</div></p>1 < 2, plain", "1 < 2, plain"),
         ('<p>Seen <i style="display: none">no <i>no</i> no</i>too<a href="x', "Seen too"),
         ("<article><div>One, two.</div><div>Three.</div></article>", "One, two. Three."),
+        ("<header><h1>Site</h1><p>A long motto, indeed.</p></header><p>Hi.</p>", "Hi."),
         (f"<ul>{MENU}</ul><footer>All rights reserved.</footer>", ""),
     ],
 )

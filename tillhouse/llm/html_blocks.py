@@ -54,6 +54,7 @@ class Element:
 
     ``holder`` is the nearest element, itself included, that is no paragraph, list or the like.
     ``frame`` also passes over tables and sections. ``article`` is the nearest article or main part.
+    ``header`` marks what lies in a header outside of those, where only a headline can be content.
     """
 
     def __init__(self, tag: str, parent: Element | None, words: frozenset = frozenset()) -> None:
@@ -62,8 +63,7 @@ class Element:
         self.holder = parent.holder if tag in _PROSE else self
         self.frame = parent.frame if tag in _PROSE or tag in _SUBDIVISIONS else self
         self.article = self if tag in ("article", "main") else parent and parent.article
-        is_header = tag == "header" or not words.isdisjoint(_HEADER_WORDS)
-        self.header = self if is_header else parent and parent.header
+        self.header = not self.article and (tag == "header" or not words.isdisjoint(_HEADER_WORDS))
         self.unseen = tag in _UNSEEN or bool(parent and parent.unseen)
         self.furniture = tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)
         self.landmarks, self.plain = {tag} & {"article", "h1", "main"}, 0
@@ -168,7 +168,7 @@ def _read_attributes(rest: str) -> tuple[frozenset, bool]:
 
 
 def _settle_furniture(elements: list[Element]) -> None:
-    """Pass the mark of furniture on to children, unless the element is a wrapper of the article."""
+    """Pass the marks of furniture and headers on, unless an element is the article's wrapper."""
     root = elements[0]
     for element in reversed(elements[1:]):
         element.parent.plain += element.plain
@@ -176,4 +176,8 @@ def _settle_furniture(elements: list[Element]) -> None:
     for element in elements[1:]:
         marks, holds_most = element.landmarks, 2 * element.plain > root.plain
         wraps = "main" in marks or ("h1" in marks and ("article" in marks or holds_most))
-        element.furniture = element.parent.furniture or (element.furniture and not wraps)
+        wraps |= element.tag == "form" and element.plain == root.plain
+        wraps &= element.tag != "header" or marks != {"h1"}
+        is_furniture = element.furniture or (element.header and element.parent is root)
+        element.furniture = element.parent.furniture or (is_furniture and not wraps)
+        element.header = element.parent.header or (element.header and not wraps)

@@ -9,6 +9,7 @@ Pages are independent, so no text is shuffled.
 import math
 import re
 from collections import Counter, defaultdict
+from collections.abc import Hashable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from tillhouse.llm.html_blocks import Block, Element, read_blocks
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？،।]")
 _NEIGHBOUR_WEIGHT, _FOREIGN_NEIGHBOUR_WEIGHT = 0.5, 0.05
 # How much more a block counts inside an article element, and again right after the headline.
-_PROMINENCE = 4
+_PROMINENCE = 6
 _LEAD_IN_BLOCKS = 4
 
 
@@ -46,14 +47,11 @@ def main_text(html: str, threshold: float = 0.25) -> str:
     prominence = _prominence(blocks)
     scores = _path_scores(blocks, prominence)
     floor = threshold * max(scores.values(), default=0)
-    content = [scores[b.element.path] >= floor and 5 * b.plain > len(b.text) for b in blocks]
+    content = [scores[block.element.path] >= floor and _may_be_content(block) for block in blocks]
     if not any(content):
         return ""
 
-    weights = Counter()
-    for block, factor, selected in zip(blocks, prominence, content):
-        weights[block.element.holder] += block.plain * factor * selected
-    region = _region(+weights)
+    region = _region(blocks, [factor * selected for factor, selected in zip(prominence, content)])
     kept = [
         (block.element.holder in region or block.element.frame in region)
         and (selected or _is_prose(block))
@@ -96,41 +94,56 @@ def _path_scores(blocks: list[Block], prominence: list[int]) -> dict[int, float]
 
 def _prominence(blocks: list[Block]) -> list[int]:
     """Favour what the page marks as its article, and what stands with or under its headline."""
-    introduced = set()
-    for at, block in enumerate(blocks):
-        if block.element.tag == "h1" and not _is_site_title(block):
-            introduced = {near.element.holder for near in blocks[at : at + 2]}
-            break
+    titles = [at for at, block in enumerate(blocks) if block.element.tag == "h1" and block.plain]
+    title = min(titles, key=lambda at: blocks[at].element.header, default=len(blocks))
+    parts = _parts(blocks)
+    introduced = parts[title : title + 2]
     return [
-        _PROMINENCE ** (bool(block.element.article) + (block.element.holder in introduced))
-        for block in blocks
+        _PROMINENCE ** (bool(block.element.article) + (part in introduced))
+        * (not block.element.header)
+        for block, part in zip(blocks, parts)
     ]
 
 
-def _region(weights: Counter) -> set[Element]:
-    """Return the element with the most content, its siblings of the same kind, and its article."""
+def _parts(blocks: list[Block]) -> list[Hashable]:
+    """Return the part of the page that each block is in: its holder, or a row of like holders.
+
+    Siblings with the same path continue one text if they are named, are sections, or each wrap a
+    single block. Others may just as well be the columns of the page.
+    """
+    holders = [block.element.holder for block in blocks]
+    sizes = Counter(holders)
+    return [
+        (one.parent, one.path)
+        if one.named or one.article or one.tag == "section" or (sizes[one] == 1 and one.tag != "td")
+        else one
+        for one in holders
+    ]
+
+
+def _region(blocks: list[Block], factors: list[int]) -> set[Element]:
+    """Return the holders in the part with the most content, and the article around them."""
+    parts, weights = _parts(blocks), Counter()
+    for block, part, factor in zip(blocks, parts, factors):
+        weights[part] += block.plain * factor
     best = max(weights, key=weights.get)
-    siblings = [part for part in weights if part.parent is best.parent and part.path == best.path]
-    # Without a name to go by, only their number or size tells parts of a text from page columns.
-    if not (best.named or best.tag == "section" or best.article or len(siblings) > 3):
-        siblings = [part for part in siblings if 4 * weights[part] >= weights[best]]
-    return {*siblings, best.article or best}
+    holders = {block.element.holder for block, part in zip(blocks, parts) if part == best}
+    return holders | {holder.article for holder in holders if holder.article}
 
 
 def _headline(blocks: list[Block], first: int) -> int:
     """Return the position of the heading shortly before the first block, or else of that block."""
     for at in range(first, max(first - _LEAD_IN_BLOCKS, -1), -1):
         block = blocks[at]
-        if block.element.tag in ("h1", "h2") and not _is_site_title(block):
+        if block.element.tag in ("h1", "h2") and block.plain:
             return at if block.element.tag == "h1" or at == first - 1 else first
     return first
 
 
-def _is_site_title(block: Block) -> bool:
-    header = block.element.header
-    at_top = header is not None and header.parent.parent is None
-    return not block.element.article and (at_top or not block.plain)
+def _may_be_content(block: Block) -> bool:
+    return not block.element.header and 5 * block.plain > len(block.text)
 
 
 def _is_prose(block: Block) -> bool:
-    return block.element.tag == "h1" or 2 * block.plain > len(block.text)
+    mostly_plain = 2 * block.plain > len(block.text)
+    return not block.element.header and (block.element.tag == "h1" or mostly_plain)
