@@ -152,7 +152,7 @@ def test_each_record_that_a_join_loses_has_its_reason(spark, inbox):
 def test_each_break_in_a_rows_changes_has_its_name(spark, inbox):
     a, b = {"id": "1", "x": None}, {"id": "1"}
     steps = [("c", a, None), ("c", dict(reversed(a.items())), {}), ("c", b, None), ("u", a, b)]
-    steps += [("u", a, b), ("d", None, a), ("u", b, a), ("r", a, None)]
+    steps += [("u", a, b, 60), ("d", None, a), ("u", b, a), ("r", a, None)]
     inbox.add(db_changes=[change(seq, "t", *step) for seq, step in enumerate(steps)])
     assert rows_of(cdc_continuity_check(spark, inbox.path), "seq", "prev_seq", "problem") == [
         (1, 0, "repeat"),

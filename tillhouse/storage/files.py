@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -96,5 +98,12 @@ class Location:
                 draft.move_to(self / name)
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        path_class, configuration = _hadoop(self.spark.sparkContext)
+        path = path_class(self.path)
+        return path.getFileSystem(configuration), path
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    """Look these up once, since each part of their names is a call to the JVM."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
