@@ -1,7 +1,6 @@
 """Token totals that follow a changing corpus without counting it again."""
 
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import text_slices
 from tillhouse.llm.tokenizing import SLICE_BYTES, shared_encoder
+from tillhouse.operators.columns import union_all
 from tillhouse.operators.joins import matching, not_matching
 from tillhouse.storage.files import Location
+from tillhouse.storage.scratch import materialize
 
 _GROUP = ("tokenizer", "source", "lang")
 _TOTALS = "tokenizer string, source string, lang string, documents long, tokens long"
@@ -82,10 +83,8 @@ class TokenLedger:
         def write(draft: Location) -> None:
             entries = (draft / "entries").path
             with draft.temporary() as work:
-                changes = self._changes(counts, deleted)
-                changes.write.parquet(work.path)
-                stored = self._spark.read.schema(changes.schema).parquet(work.path)
-                self._entries(stored, known).sortWithinPartitions("doc_id").write.parquet(entries)
+                changes = materialize(self._changes(counts, deleted), work)
+                self._entries(changes, known).sortWithinPartitions("doc_id").write.parquet(entries)
             deltas = self._spark.read.schema(_TOTALS).parquet(entries)
             totals = _netted(self._read("totals", _TOTALS, known[-1:]).union(deltas), _GROUP)
             totals.write.parquet((draft / "totals").path)
@@ -103,8 +102,7 @@ class TokenLedger:
             parts.append(counts.select(doc_id, *group, F.lit(1).alias("documents"), tokens))
         if deleted is not None:
             parts.append(deleted.select(doc_id))
-        changes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        return changes.where(F.col("doc_id").isNotNull())
+        return union_all(*parts).where(F.col("doc_id").isNotNull())
 
     def _entries(self, changes: DataFrame, earlier: list[int]) -> DataFrame:
         deleted = changes.where(F.col("documents").isNull())
