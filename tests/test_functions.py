@@ -76,3 +76,11 @@ def test_words_fold_only_ascii_case_and_keep_punctuation(spark):
 def test_lower_camel():
     names = ["price", "category3_id", "SKU_NAME"]
     assert [text.lower_camel(name) for name in names] == ["price", "category3Id", "skuName"]
+
+
+@pytest.mark.parametrize("zone", ["+08:00", "-03:30", "UTC", "GMT+8", "Europe/Paris"])
+def test_single_instants_are_converted_as_columns_are(spark, zone):
+    clock = ShopClock(zone)
+    start = clock.start_of(date(2024, 7, 1))
+    (text,) = spark.range(1).select(clock.text(F.lit(start))).first()
+    assert text == clock.text_of(start) == "2024-07-01 00:00:00"

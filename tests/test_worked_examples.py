@@ -13,6 +13,7 @@ from tillhouse.batch.dimensions import dim_sku_history
 from tillhouse.batch.stats import product_stats_rebuild
 from tillhouse.plans.product_stats import MEASURES
 from tillhouse.reports.buyers import cart_conversion
+from tillhouse.reports.keywords import search_box_keywords
 from tillhouse.reports.order_lines import order_source_attribution
 from tillhouse.reports.visits import visit_facts, visit_funnel
 from tillhouse.streaming.replays import product_stats_stream
@@ -171,3 +172,14 @@ def test_a_skus_history_has_one_row_per_stretch_without_a_change(spark, inbox):
     )
     found = rows_of(dim_sku_history(spark, inbox.path), "valid_from", "valid_to", "price")
     assert found == [(None, ms(10), 1), (ms(10), ms(30), 2), (ms(40), None, None)]
+
+
+def test_search_box_texts_are_cut_by_the_dictionary_table(spark, inbox):
+    texts = ["绿茶粉茶杯 Tea", "好喝绿茶TEA", "", None]
+    inbox.add(
+        search_words=[{"word": word} for word in ("绿茶", "绿茶粉 ", "茶杯", "茶杯", "", None)],
+        search_log=[dict(seq=n, mid="m", search_text=t, ts=ms(0)) for n, t in enumerate(texts)]
+        + [dict(seq=9, mid="m", search_text="茶杯", ts=-1)],
+    )
+    counts = dict(rows_of(search_box_keywords(spark, inbox.path), "keyword", "ct"))
+    assert counts == {"绿茶粉": 1, "茶杯": 1, "tea": 2, "好喝": 1, "绿茶": 1}

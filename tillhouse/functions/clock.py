@@ -1,7 +1,8 @@
 """Shop time. No expression here depends on the time zone of the session or the machine."""
 
+import re
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta, tzinfo
+from datetime import date, datetime, timedelta, timezone, tzinfo
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -13,6 +14,7 @@ SHOP_ZONE = "+08:00"
 DAY_MS = 86_400_000
 
 _WALL_CLOCK_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_OFFSET = re.compile(r"(?:UTC|GMT|Z)?(?:([+-])(\d\d?):?(\d\d)?)?")
 
 
 def millis(span: timedelta) -> int:
@@ -70,8 +72,10 @@ class ShopClock:
 
     @property
     def _tzinfo(self) -> tzinfo:
-        is_offset = self.zone.startswith(("+", "-"))
-        return datetime.strptime(self.zone, "%z").tzinfo if is_offset else ZoneInfo(self.zone)
+        if offset := _OFFSET.fullmatch(self.zone):
+            sign, hours, minutes = offset.groups("0")
+            return timezone(timedelta(hours=int(sign + hours), minutes=int(sign + minutes)))
+        return ZoneInfo(self.zone)
 
 
 @dataclass(frozen=True)

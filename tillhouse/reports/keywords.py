@@ -66,7 +66,7 @@ def search_box_keywords(
 
 def _given_dictionary(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame | None:
     table = InputTable(spark, data_dir, "search_words")
-    if path is None and not table.exists():
+    if path is None and (not table.exists() or table.read().isEmpty()):
         return None
     entries = table.read() if path is None else spark.read.text(path).toDF("word")
     return entries.select(phrase(F.col("word")).alias("word"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions.clock import SHOP_ZONE
 from tillhouse.functions.measures import total
+from tillhouse.functions.values import EPOCH_MS_LIMIT
 from tillhouse.operators.columns import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import product_stats, visitor_stats
@@ -47,6 +48,9 @@ _TOTALLED = {
 # Nobody waits for the single jumps of a replay, so it decides them in larger steps.
 _JUMP_CADENCE = timedelta(minutes=2)
 
+# The dashboard tables have no days to rebuild, so a replay keeps all their periods correctable.
+_FOREVER = timedelta(milliseconds=EPOCH_MS_LIMIT)
+
 
 def replay(
     shop: Shop,
@@ -293,14 +297,16 @@ def trending_skus_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rank the ten most clicked skus of the last hour, every ten minutes."""
-    return replay(Shop.open(spark, data_dir), ["trending_skus"], output_dir).trending_skus.read()
+    shop = Shop.open(spark, data_dir)
+    return replay(shop, ["trending_skus"], output_dir, retention=_FOREVER).trending_skus.read()
 
 
 def gmv_running_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep gross merchandise value per hour, with its running total over the day."""
-    return replay(Shop.open(spark, data_dir), ["running_gmv"], output_dir).hourly_gmv.read()
+    shop = Shop.open(spark, data_dir)
+    return replay(shop, ["running_gmv"], output_dir, retention=_FOREVER).hourly_gmv.read()
 
 
 def serving_tables_publish(
@@ -309,7 +315,7 @@ def serving_tables_publish(
     """Publish the dimensions and dashboard tables as upserts, and return what a reader holds."""
     root = output_folder(spark, output_dir)
     jobs = ["dimension_upsert", "running_gmv", "trending_skus"]
-    tables = served_tables(replay(Shop.open(spark, data_dir), jobs, root.path))
+    tables = served_tables(replay(Shop.open(spark, data_dir), jobs, root.path, retention=_FOREVER))
     by_kind = {"dimension": [tables.pop("dimensions")], "dashboard": tables.values()}
     held = []
     for kind, served in by_kind.items():
