@@ -1,13 +1,15 @@
 """Choosing the best conversations out of trees of replies.
 
 Self-joins double the distance to each message's known ancestor, so a thread of any depth takes a
-logarithmic number of passes and no row ever carries a list of ancestors. The same jumps, taken from
-the longest down, then list the messages on the chosen paths.
+logarithmic number of passes and no row ever carries a list of ancestors. A tree leaves once all its
+messages have reached a root. The same jumps, taken from the longest down, then list the messages on
+the chosen paths.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.columns import union_all
 from tillhouse.operators.joins import inner_lookup, lookup
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.storage.files import Location
@@ -34,14 +36,15 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     nodes = stored.withColumns({"node": _node(F.col("message_id")), "parent": _node(parent_id)})
 
     with scratch_root(messages.sparkSession).temporary() as work:
-        *jumps, climbed = _climb(nodes, work)
-        leaves = climbed.where("ancestor IS NULL").join(
-            nodes.select(F.col("parent").alias("node")).distinct(), "node", "left_anti"
-        )
-        paths = _ranked(leaves, per_tree)
-        for jump in reversed(jumps):
-            paths = _with_ancestors(paths, jump)
-        paths = materialize(paths)
+        jumps, rooted = _climb(nodes, work)
+        parents = nodes.select(F.col("parent").alias("node")).distinct()
+        leaves = materialize(_ranked(rooted.join(parents, "node", "left_anti"), per_tree), work)
+        paths = leaves.limit(0)
+        for level, jump in reversed(list(enumerate(jumps))):
+            # A path joins in at the longest jump that fits into it.
+            joining = leaves.where(F.col("position").between(2**level + 1, 2 ** (level + 1)))
+            paths = _with_ancestors(paths.unionByName(joining), jump)
+        paths = materialize(paths.unionByName(leaves.where("position = 1")))
     texts = nodes.select("node", "tree_id", "message_id", "role", "text")
     return inner_lookup(paths, texts, "node").select(
         "tree_id", "branch_rank", "branch_score", "position", "message_id", "role", "text"
@@ -52,29 +55,32 @@ def _node(message_id: Column) -> Column:
     return F.struct("tree_id", message_id.alias("message_id"))
 
 
-def _climb(nodes: DataFrame, work: Location) -> list[DataFrame]:
-    """Return tables in which ``ancestor`` lies 1, 2, 4, ... steps up, or is null past the root.
+def _climb(nodes: DataFrame, work: Location) -> tuple[list[DataFrame], DataFrame]:
+    """Return the tables of each ``ancestor`` 1, 2, 4, ... steps up, and the nodes with a root.
 
     ``steps`` and ``total`` count and sum the messages from a node up to, but without, its ancestor.
-    In the last table only the messages that reach no root still have one.
+    Past the root the ancestor is null, and they cover the whole path.
     """
     existing = nodes.select(F.col("node").alias("parent"), F.col("node").alias("ancestor"))
     state = lookup(nodes.select("node", "parent", "score"), existing, "parent").select(
         "node", "ancestor", F.lit(1).cast("long").alias("steps"), F.col("score").alias("total")
     )
-    tables, climbed_before = [], None
+    tree = F.struct("node.tree_id").alias("tree")
+    jumps, rooted, climbed_before = [], [], None
     while True:
         state = materialize(state, work)
-        tables.append(state)
-        climbing = state.where("ancestor IS NOT NULL")
+        climbing, arrived = state.where("ancestor IS NOT NULL"), state.where("ancestor IS NULL")
+        rooted.append(arrived.where(2 * F.col("steps") > 2 ** len(jumps)))
         count = climbing.count()
         if count in (0, climbed_before):
-            return tables
+            return jumps, union_all(*rooted)
+        jumps.append(climbing)
+        needed = arrived.select("*", tree).join(climbing.select(tree).distinct(), "tree", "semi")
         above = state.toDF("ancestor", "next", "more_steps", "more_total")
-        doubled = inner_lookup(climbing, above, "ancestor").selectExpr(
+        doubled = climbing.join(above, "ancestor").selectExpr(
             "node", "next", "steps + more_steps", "total + more_total"
         )
-        state, climbed_before = state.where("ancestor IS NULL").union(doubled), count
+        state, climbed_before = needed.drop("tree").union(doubled), count
 
 
 def _ranked(leaves: DataFrame, per_tree: int | None) -> DataFrame:
