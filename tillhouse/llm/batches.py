@@ -16,7 +16,9 @@ def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
     runs = (np.cumsum(sizes) - sizes) // max_bytes
     starts = np.flatnonzero(np.diff(runs, prepend=-1)).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
+    yield from (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
+    # Workers outlive their tasks, and an idle one would otherwise keep its peak for good.
+    pa.default_memory_pool().release_unused()
 
 
 def text_batches(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
