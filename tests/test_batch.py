@@ -102,3 +102,23 @@ def test_a_rebuild_brings_a_late_order_to_the_dashboard(spark, inbox, tmp_path):
     assert answers == [(20240220, 17), (20240221, 10)]
     (file,) = gmv_on_day(spark, folder, [20240220]).inputFiles()
     assert "/product_stats/" in file and f"/dt={day}/" in file
+
+
+@pytest.mark.usefixtures("few_state_stores")
+def test_late_views_are_repaired_in_the_warehouse_once(spark, inbox, tmp_path):
+    folder = tmp_path / "warehouse"
+    warehouse = Warehouse(spark, str(folder))
+    inbox.add(page_log=[view(1, 0), view(2, DAY)])
+    jobs, run = ["unique_visits", "jumps", "visitor_stats"], Run(str(tmp_path), Mode.FLUSH)
+    chain.run_jobs(jobs, inbox.shop, warehouse, run)
+    inbox.add(page_log=[view(3, 1, came_from="home")])
+
+    visitor_stats_late_repair(spark, inbox.path, str(folder))
+    assert rows_of(warehouse.visitor_stats.read(), "dt", "pv_ct", "uj_ct") == [
+        (date(2024, 2, 20), 2, 0),
+        (date(2024, 2, 21), 1, 1),
+    ]
+    assert list(warehouse.visitor_stats.revisions.current()) == ["dt=2024-02-20"]
+    files = sorted(folder.rglob("*"))
+    visitor_stats_late_repair(spark, inbox.path, str(folder))
+    assert sorted(folder.rglob("*")) == files

@@ -11,11 +11,15 @@ from tillhouse.functions.json_text import allow_repeated_keys, read_object
 SCHEMA = "a string, n bigint, o struct<a string, n bigint>, l array<struct<a string, n bigint>>"
 SCALARS = ["null", "true", "7", "-7", "2.5", '"7"', '" 7"', '""', '"true"', '"{x"', '"\\u00e9\\n"']
 
+SPELLINGS = ["2.10", "1e3", "-1.0E+2", "7.0", "-0", '"2.10"', '"at:2.10"', '"\\":1.50"', '"\\\\"']
+
 
 def random_json(rng: Random, data_type) -> str:
     """Write a value that mostly has the expected kind, with unknown and repeated keys."""
     if rng.random() < 0.1:
         return rng.choice([*SCALARS, "{}", "[]", '[{"a":1}]', '{"a":"x"}', "9" * 20])
+    if rng.random() < 0.1:
+        return rng.choice(SPELLINGS)
     if isinstance(data_type, StructType):
         fields = rng.choices(data_type.fields, k=rng.randrange(5))
         keys = [field.name if rng.random() < 0.9 else field.name.upper() for field in fields]
@@ -52,7 +56,7 @@ def expected_value(value, data_type):
 
 def expected_record(line: str, schema: StructType):
     try:
-        return expected_value(json.loads(line), schema)
+        return expected_value(json.loads(line, parse_int=str, parse_float=str), schema)
     except ValueError:
         return None
 
@@ -67,3 +71,11 @@ def test_read_object_agrees_with_the_standard_library(spark):
     results = frame.withColumn("record", read_object("line", schema)).toArrow().to_pylist()
     wrong = [row for row in results if row["record"] != expected_record(row["line"], schema)]
     assert wrong == []
+
+
+def test_a_number_keeps_its_spelling_at_the_end_of_a_long_line(spark):
+    line = '{"x":"' + '\\":1.0' * 50_000 + '",' + '"n":1,' * 50_000 + '"a":2.10}'
+    allow_repeated_keys(spark)
+    frame = spark.createDataFrame([(line,)], "line string")
+    (record,) = frame.select(read_object("line", StructType.fromDDL(SCHEMA))).first()
+    assert (record.a, record.n) == ("2.10", 1)

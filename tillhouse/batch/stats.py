@@ -3,6 +3,8 @@
 A job that takes ``days`` reads only the input near those days and replaces only their folders.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +19,11 @@ from tillhouse.plans.province_stats import province_windows
 from tillhouse.plans.traffic import is_entry, page_views, with_lateness
 from tillhouse.session import cached
 from tillhouse.sources.shop import Shop
+from tillhouse.storage.daily import DailyDataset
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.replaced import replace_days
 from tillhouse.storage.scratch import output_folder
+from tillhouse.warehouse import Warehouse
 
 _REPAIRED_WINDOWS = """
     stt string, edt string, vc string, ch string, ar string, is_new string, on_time_ct bigint,
@@ -146,6 +150,9 @@ def visitor_stats_late_repair(
 
     Windows not stored yet are first stored as a live job would have closed them. Then only those
     with late views are upserted, and only where they differ, so a rerun writes nothing.
+
+    If ``output_dir`` is a warehouse, the days of its ``visitor_stats`` that lack a correction are
+    rebuilt too. They are rebuilt whole, as a late view can undo a bounce in another window.
     """
     shop = Shop.open(spark, data_dir, zone)
     audience = visitor_stats.AUDIENCE
@@ -179,7 +186,21 @@ def visitor_stats_late_repair(
     with cached(windows):
         table.insert_missing(windows.where(F.col("on_time_ct") > 0).withColumns(as_closed))
         table.upsert_changed(windows.where(F.col("late_ct") > 0))
-    return table.read().where(F.col("late_ct") > 0)
+    corrected = table.read().where(F.col("late_ct") > 0)
+    if output_dir is not None:
+        for day in _days_lacking(corrected, Warehouse(spark, output_dir).visitor_stats):
+            visitor_stats_rebuild(spark, data_dir, output_dir, DayRange(day, day), zone)
+    return corrected
+
+
+def _days_lacking(corrected: DataFrame, stored: DailyDataset) -> list[date]:
+    """Return the stored days on which a corrected window is absent or has other measures."""
+    if not (days := list(stored.days())):
+        return []
+    compared = ["dt", "stt", *visitor_stats.AUDIENCE, "pv_ct", "sv_ct", "dur_sum"]
+    wanted = _with_window_day(corrected).where(F.col("dt").isin(days)).select(compared)
+    lacking = wanted.subtract(stored.read().select(compared))
+    return sorted(row.dt for row in lacking.select("dt").distinct().collect())
 
 
 def _with_window_day(windows: DataFrame) -> DataFrame:

@@ -18,6 +18,11 @@ _STRICT_OPTIONS = """map(
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'irregular')"""
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# The start of a member's value that parsers would spell anew, such as 2.10, 1e3 or -0.
+_BEFORE_RESPELLED = r":\s*+(?=-0|-?\d++[.eE])"
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the last of several equal keys count. By default variants reject such an object."""
@@ -27,7 +32,8 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 def read_object(column: str, schema: StructType) -> Column:
     """Read text that is exactly one standard JSON object as a struct; null for any other text.
 
-    Quotes around a number don't matter. A field that is absent or of the wrong kind is null.
+    Quotes around a number don't matter: in a text field it keeps its spelling. A field that is
+    absent or of the wrong kind is null.
     """
     item = StructType([*schema, StructField("seal", LongType())]).simpleString()
     sealed = f"items array<{item}>, irregular string"
@@ -35,12 +41,12 @@ def read_object(column: str, schema: StructType) -> Column:
     members = ", ".join(f"{value}.{name} AS {name}" for name in schema.names)
     choice = f"""
         CASE WHEN parsed.irregular IS NULL
-              AND {_is_intact(column, "get(parsed.items, {}).seal")}
+              AND {_is_intact("quoted", "get(parsed.items, {}).seal")}
               AND ({_has_doubtful_text(value, schema)}) IS NOT TRUE
              THEN if({value} IS NULL, NULL, struct({members}))
-             ELSE {_read_variant(column, schema)} END"""
-    parsed = f"from_json({_sealed(column)}, '{sealed}', {_STRICT_OPTIONS})"
-    return F.expr(_let("parsed", parsed, choice))
+             ELSE {_read_variant("quoted", schema)} END"""
+    parsed = f"from_json({_sealed('quoted')}, '{sealed}', {_STRICT_OPTIONS})"
+    return F.expr(_let("quoted", _numbers_quoted(column), _let("parsed", parsed, choice)))
 
 
 def parse_document(column: str) -> Column:
@@ -54,6 +60,16 @@ def text_at(column: str, path: str) -> Column:
     return F.expr(_typed(text, StringType(), column, f"'{path}'"))
 
 
+def _numbers_quoted(text: str) -> str:
+    """Quote the members that would lose their spelling. A malformed text stays malformed.
+
+    Each match goes on from the last one and steps over whole strings, so these are never touched.
+    """
+    passed = rf'\G(?:[^":]++|{_STRING}|(?!{_BEFORE_RESPELLED}):)*+{_BEFORE_RESPELLED}'
+    quoted = f"""regexp_replace({text}, r'({passed})({_NUMBER})', '$1"$2"')"""
+    return f"if({text} RLIKE r'{_BEFORE_RESPELLED}', {quoted}, {text})"
+
+
 def _sealed(text: str) -> str:
     """Put a text into a list, between two copies of its hash.
 
