@@ -59,6 +59,20 @@ def test_a_batch_counts_once_whatever_fails_or_is_repeated(spark, ledger, monkey
         ledger.commit(4, batch)
 
 
+def test_commits_after_compaction_do_not_read_the_old_entries(spark, ledger, tmp_path):
+    ledger.compact()
+    ledger.commit(1, table(spark, [(n, "v1", "a", None, 10 * n) for n in (1, 2, 3)], COUNTS))
+    ledger.compact()
+    ledger.compact()
+    for file in (tmp_path / "ledger" / "batch-1" / "entries").iterdir():
+        # Corrupted for the test, so that reading it would fail.
+        file.write_text("unreadable")
+    ledger.commit(2, table(spark, [(1, "v1", "b", None, 7)], COUNTS), table(spark, [(2,)]))
+    ledger.commit(3, table(spark, [(1, "v1", "b", None, 9)], COUNTS))
+    assert rows_of(ledger.totals()) == [("v1", "a", None, 1, 30), ("v1", "b", None, 1, 9)]
+    assert rows_of(ledger.totals(as_of=1)) == [("v1", "a", None, 3, 60)]
+
+
 def test_whole_texts_are_counted_by_the_tokenizer(spark):
     path = tokenizer_file(TOKENIZER)
     texts = [None, "", "It's 12 o'clock, 绿茶.", "unbelievably long " * 20_000]

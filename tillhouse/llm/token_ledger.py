@@ -18,6 +18,7 @@ _GROUP = ("tokenizer", "source", "lang")
 _TOTALS = "tokenizer string, source string, lang string, documents long, tokens long"
 _ENTRIES = f"doc_id long, {_TOTALS}"
 _BATCH_PREFIX = "batch-"
+_BALANCE_PREFIX = "balance-"
 
 
 def token_count(spark: SparkSession, text: Column | str, tokenizer_path: str) -> Column:
@@ -53,8 +54,7 @@ class TokenLedger:
 
     def batch_ids(self) -> list[int]:
         """Return the committed batches in order."""
-        names = (name for name in self._folder.names() if name.startswith(_BATCH_PREFIX))
-        return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names)
+        return self._numbers(_BATCH_PREFIX)
 
     def totals(self, as_of: int | None = None) -> DataFrame:
         """Return the totals after the last batch, or after batch ``as_of``; no empty groups."""
@@ -92,6 +92,20 @@ class TokenLedger:
         self._folder.publish_once(f"{_BATCH_PREFIX}{batch_id}", write)
         return True
 
+    def compact(self) -> None:
+        """Net all entries into a balance of one per document and tokenizer.
+
+        Later commits read it in place of the batches so far, so their cost follows the corpus and
+        not its history. Totals stay as they are, and without a new batch nothing is written.
+        """
+        known = self.batch_ids()
+        if not known or known[-1] in self._numbers(_BALANCE_PREFIX):
+            return
+        balance = _netted(self._history(known), ("doc_id", *_GROUP))
+        by_id = balance.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+        name = f"{_BALANCE_PREFIX}{known[-1]}"
+        self._folder.publish_once(name, lambda draft: by_id.write.parquet((draft / "entries").path))
+
     def _changes(self, counts: DataFrame | None, deleted: DataFrame | None) -> DataFrame:
         """Return counts and deletions in one table; ``documents`` is 1 for a count, else null."""
         doc_id = F.col("doc_id").cast("long")
@@ -113,7 +127,7 @@ class TokenLedger:
 
         # The range reaches the Parquet statistics, so a batch of new ids skips all old entries.
         lowest, greatest = changes.agg(F.min("doc_id"), F.max("doc_id")).first()
-        history = self._read("entries", _ENTRIES, earlier)
+        history = self._history(earlier)
         history = history.where(F.col("doc_id").between(F.lit(lowest), F.lit(greatest)))
         replaced = matching(history, counts, ["doc_id", "tokenizer"])
         withdrawn = replaced.union(matching(history, deleted, ["doc_id"])).withColumns(
@@ -121,8 +135,22 @@ class TokenLedger:
         )
         return _netted(added.unionByName(withdrawn), ("doc_id", *_GROUP))
 
-    def _read(self, part: str, schema: str, batch_ids: list[int]) -> DataFrame:
-        paths = [(self._folder / f"{_BATCH_PREFIX}{number}" / part).path for number in batch_ids]
+    def _history(self, batch_ids: list[int]) -> DataFrame:
+        """Return the last balance, if there is one, and the entries of the batches after it."""
+        balanced = self._numbers(_BALANCE_PREFIX)[-1:]
+        if not balanced:
+            return self._read("entries", _ENTRIES, batch_ids)
+        later = self._read("entries", _ENTRIES, [n for n in batch_ids if n > balanced[0]])
+        return self._read("entries", _ENTRIES, balanced, _BALANCE_PREFIX).union(later)
+
+    def _numbers(self, prefix: str) -> list[int]:
+        names = (name for name in self._folder.names() if name.startswith(prefix))
+        return sorted(int(name.removeprefix(prefix)) for name in names)
+
+    def _read(
+        self, part: str, schema: str, numbers: list[int], prefix: str = _BATCH_PREFIX
+    ) -> DataFrame:
+        paths = [(self._folder / f"{prefix}{number}" / part).path for number in numbers]
         return self._spark.read.schema(schema).parquet(*paths)
 
 
