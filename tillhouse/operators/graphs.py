@@ -93,12 +93,21 @@ def page_rank(
     raise ArithmeticError(f"PageRank did not converge in {_MAX_PASSES * _STEPS_PER_PASS} steps")
 
 
+def _never_broadcast(per_node: DataFrame) -> DataFrame:
+    """Have a table with a row per node joined on the executors.
+
+    Left to itself, Spark broadcasts the scores or the edges of a graph of moderate size, which
+    takes them through the driver anew in every step.
+    """
+    return per_node.hint("shuffle_hash")
+
+
 def _damped_links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """Return the share of its source's score that each edge carries, and an empty loop per node.
 
     The loop keeps a node without incoming edges in the result and holds what it passes on in all.
     """
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    outgoing = _never_broadcast(edges.groupBy("source").agg(F.sum("weight").alias("outgoing")))
     carrying = inner_lookup(edges, outgoing, "source").select(
         "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
     )
@@ -112,7 +121,7 @@ def _damped_links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFra
 
 
 def _flow(scores: DataFrame, links: DataFrame, spread: float) -> DataFrame:
-    sources = scores.select(F.col("node").alias("source"), "score")
+    sources = _never_broadcast(scores.select(F.col("node").alias("source"), "score"))
     return (
         inner_lookup(links, sources, "source")
         .groupBy(F.col("target").alias("node"))
@@ -126,6 +135,6 @@ def _flow(scores: DataFrame, links: DataFrame, spread: float) -> DataFrame:
 
 def _extrapolated(start: DataFrame, end: DataFrame, ahead: float) -> DataFrame:
     """Move every score on by the share ``ahead`` of the way that it has just come."""
-    both = end.join(start.select("node", F.col("score").alias("start")), "node")
+    both = end.join(_never_broadcast(start.select("node", F.col("score").alias("start"))), "node")
     further = F.col("score") + ahead * (F.col("score") - F.col("start"))
     return both.select("node", F.greatest(further, F.lit(0.0)).alias("score"))
