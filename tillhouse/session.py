@@ -1,5 +1,6 @@
 """Spark session helpers."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 # Session setting: a hot key is not split into pieces of fewer rows than this.
 MIN_PIECE_ROWS_SETTING = "spark.tillhouse.minPieceRows"
 
+# How many blocks rely on a default, by session and setting.
+_DEFAULT_USERS: dict[tuple[object, str], int] = {}
+_DEFAULTS_LOCK = threading.Lock()
+
 
 def build_session(app_name: str = "tillhouse") -> SparkSession:
     """Return a session with the settings that suit the warehouse's jobs."""
@@ -62,6 +67,27 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def shared_default(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Supply a setting that the session lacks, until the last thread that needs it is done."""
+    # Several Python objects may stand for one session.
+    use = (spark._jsparkSession, key)
+    with _DEFAULTS_LOCK:
+        applies = use in _DEFAULT_USERS or spark.conf.get(key, None) is None
+        if applies:
+            spark.conf.set(key, value)
+            _DEFAULT_USERS[use] = _DEFAULT_USERS.get(use, 0) + 1
+    try:
+        yield
+    finally:
+        if applies:
+            with _DEFAULTS_LOCK:
+                _DEFAULT_USERS[use] -= 1
+                if not _DEFAULT_USERS[use]:
+                    del _DEFAULT_USERS[use]
+                    spark.conf.unset(key)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for several uses inside a block.

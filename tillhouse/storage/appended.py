@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.schemas import column_names
 from tillhouse.sources.base import Source, empty_frame
 from tillhouse.storage.files import Location
+from tillhouse.storage.partitioned import write_partitioned
 from tillhouse.storage.revisions import Revised, Revisions
 
 # The name that Spark gives to the partition of nulls.
@@ -126,10 +127,10 @@ class AppendedDataset(Source):
 
         The rows are computed in either case, since that is what commits the state of a stream.
         """
-        writer = rows.select(*column_names(self.schema)).write
+        declared = rows.select(*column_names(self.schema))
 
         def write(draft: Location) -> None:
-            writer.parquet(draft.path, partitionBy=self.partition_column)
+            write_partitioned(declared, draft, self.partition_column)
 
         batch = f"{_BATCH}{batch_id}"
         if self.partition_column is None:

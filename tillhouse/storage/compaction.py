@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
+from itertools import accumulate
 from math import ceil
 from urllib.parse import unquote
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.storage.appended import NULL_PARTITION, AppendedDataset
 from tillhouse.storage.files import Location
+from tillhouse.storage.partitioned import write_partitioned
 from tillhouse.storage.revisions import Revised
 
 FILE_BYTES = 64 << 20
@@ -65,9 +67,12 @@ def _write_few_files(
     column = dataset.partition_column
     counts = {name: max(1, ceil(size / file_bytes)) for name, size in sizes.items()}
     while True:
-        file_number = F.pmod(_row_hash(rows), _per_partition(dataset, counts))
-        dealt = rows.repartition(sum(counts.values()), _partition_text(dataset), file_number)
-        dealt.write.parquet(draft.path, mode="overwrite", partitionBy=column)
+        # Numbering the files of all days in one series gives each file a task of its own.
+        firsts = dict(zip(counts, accumulate(counts.values(), initial=0)))
+        within_day = F.pmod(_row_hash(rows), _per_partition(dataset, counts))
+        file_number = (_per_partition(dataset, firsts) + within_day).cast("int")
+        dealt = rows.repartitionById(sum(counts.values()), file_number)
+        write_partitioned(dealt, draft, column, "overwrite")
         files = {name: _data_file_sizes(draft / name) for name in counts}
         allowed = {name: max(1, ceil(sum(own) / file_bytes)) for name, own in files.items()}
         if all(len(files[name]) <= allowed[name] for name in counts):
