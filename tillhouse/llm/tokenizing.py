@@ -19,6 +19,7 @@ SLICE_BYTES = 8 << 20
 
 _MAX_REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
+_WORDS_PER_CHUNK = 1 << 16
 # A tokenizer that gives this text the ids of its words, one by one, ignores white space.
 _PROBE = " It's  a\tb,\n\nc. 12 3\r\n-\x0b-\x0cNew York "
 
@@ -40,8 +41,8 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = self._ids(_PROBE) == list(chain(*map(self._ids, _PROBE.split())))
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.uint32()))
+        self._words = pa.chunked_array([[]], pa.string())
+        self._word_ids = pa.chunked_array([[]], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the list of ids of each text. Null has none."""
@@ -61,18 +62,21 @@ class TextEncoder:
             # Frequent words tend to come first, so the older half is the one to keep.
             half = len(self._words) // 2
             self._words, self._word_ids = self._words[:half], self._word_ids[:half]
-        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        found = pc.index_in(self._words, words)
+        known = found.drop_null().to_numpy()
         places = np.full(len(words), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        places[known] = np.arange(len(known))
         unknown = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unknown))
+        places[places < 0] = len(known) + np.arange(len(unknown))
         learned = [
             self._encode_words(unknown[start : start + _WORDS_PER_CALL])
             for start in range(0, len(unknown), _WORDS_PER_CALL)
         ]
-        self._words = pa.concat_arrays([self._words, unknown])
-        self._word_ids = pa.concat_arrays([self._word_ids, *learned])
-        return self._word_ids.take(places)
+        recalled = self._word_ids.filter(found.is_valid()).chunks
+        ids = pa.chunked_array([*recalled, *learned], self._word_ids.type).combine_chunks()
+        self._words = _extended(self._words, [unknown])
+        self._word_ids = _extended(self._word_ids, learned)
+        return ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode words as one text, which is twice as fast, and part the ids by their places."""
@@ -84,6 +88,14 @@ class TextEncoder:
         return pa.ListArray.from_arrays(offsets, np.array(encoding.ids, np.uint32))
 
 
+def _extended(stored: pa.ChunkedArray, more: list[pa.Array]) -> pa.ChunkedArray:
+    """Append values, copying no more of the stored ones than a last chunk that is still short."""
+    *full, last = stored.chunks
+    if len(last) >= _WORDS_PER_CHUNK:
+        full, last = [*full, last], last[:0]
+    return pa.chunked_array([*full, pa.concat_arrays([last, *more])])
+
+
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], TextEncoder]:
     """Send a tokenizer file to the executors. Tasks call the result to get an encoder."""
     shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
