@@ -5,6 +5,7 @@ then per sku, which counts distinct orders exactly without ever holding a set of
 """
 
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ MEASURES = """
     display_ct click_ct favor_ct cart_ct order_sku_num order_amount order_ct payment_amount
     paid_order_ct refund_order_ct refund_amount comment_ct good_comment_ct""".split()
 
+# Session setting: the input rows per task when windows are totalled in batch.
+ROWS_PER_TASK_SETTING = "spark.tillhouse.productRowsPerTask"
+
 
 def click_events(views: DataFrame) -> DataFrame:
     """Return the clicks among page views."""
@@ -157,8 +161,26 @@ def product_windows(partial: DataFrame, dimensions: Dimensions, clock: ShopClock
 
 def all_product_windows(shop: Shop) -> DataFrame:
     """Return the ``product_windows`` of the shop's tables as they stand now."""
-    partial = subtotals(with_event_time(all_events(shop)), event_window())
-    return product_windows(partial, shop.dimensions, shop.clock)
+    return batch_windows(all_events(shop), shop)
+
+
+def batch_windows(events: DataFrame, shop: Shop) -> DataFrame:
+    """Return the ``product_windows`` of a table of events that come from the shop's topics.
+
+    Most skus have one event per window, so the totals are nearly as many as the events, and far
+    wider. The narrow events are therefore shuffled once, to a number of tasks that grows with the
+    input, and both steps of totalling happen there. A busy sku is spread by its windows.
+    """
+    windowed = with_event_time(events).withColumn("window", event_window())
+    dealt = windowed.repartition(_window_tasks(shop), "window", "sku_id")
+    return product_windows(subtotals(dealt, "window"), shop.dimensions, shop.clock)
+
+
+def _window_tasks(shop: Shop) -> int:
+    topics = (shop.page_log, shop.sku_events, shop.order_detail, shop.payment_info)
+    rows = union_all(*(topic.read().select() for topic in topics)).count()
+    per_task = int(shop.spark.conf.get(ROWS_PER_TASK_SETTING, "150000"))
+    return max(ceil(rows / per_task), shop.spark.sparkContext.defaultParallelism)
 
 
 def _events(rows: DataFrame, kind: Column, **details: Column) -> DataFrame:

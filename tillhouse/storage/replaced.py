@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import ALL_DAYS, DayRange
 from tillhouse.storage.daily import DailyDataset
+from tillhouse.storage.partitioned import write_partitioned
 from tillhouse.storage.revisions import Revised
 from tillhouse.storage.scratch import materialize, output_folder, scratch_root
 
@@ -40,8 +41,7 @@ def replace_days(
         if _DAY_FOLDER.fullmatch(folder) and date.fromisoformat(folder.removeprefix("dt=")) in days
     }
     rebuilt = rows.where(days.holds(F.col("dt"))).hint("rebalance", "dt")
-    writer = rebuilt.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(table.path, mode="overwrite", partitionBy="dt")
+    write_partitioned(rebuilt, table, "dt", "overwrite", partitionOverwriteMode="dynamic")
     for folder, files in earlier_files.items():
         # Spark has replaced only the days that still have rows.
         if (table / folder).names() == files:
