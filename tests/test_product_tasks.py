@@ -9,9 +9,10 @@ from tests.rows import DAY, view
 from tillhouse.batch.stats import product_stats_rebuild
 from tillhouse.plans.product_stats import ROWS_PER_TASK_SETTING
 from tillhouse.session import overriding
+from tillhouse.streaming.replays import product_stats_stream
 
 
-@pytest.mark.parametrize("job", [product_stats_rebuild])
+@pytest.mark.parametrize("job", [product_stats_stream, product_stats_rebuild])
 def test_product_windows_get_tasks_by_the_size_of_their_input(spark, few_state_stores, inbox, job):
     tasks = spark.sparkContext.defaultParallelism + 5
     history = [view(n, 0, sku=n // 2) for n in range(10 * tasks - 2)]

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.event_time import event_window, with_event_time
+from tillhouse.functions.event_time import with_event_time
 from tillhouse.operators.columns import having, union_all
 from tillhouse.operators.salting import UNSALTED
 from tillhouse.plans import orders, product_stats, traffic, visitor_stats
@@ -86,8 +86,7 @@ def product_windows(shop: Shop, lines: DataFrame, paid_lines: DataFrame) -> Data
         product_stats.order_events(orders.timed(lines, shop.clock)),
         product_stats.payment_events(orders.timed(paid_lines, shop.clock, "payment_create_time")),
     )
-    partial = product_stats.subtotals(with_event_time(events), event_window())
-    return product_stats.product_windows(partial, shop.dimensions, shop.clock)
+    return product_stats.batch_windows(events, shop)
 
 
 def province_totals(shop: Shop, lines: DataFrame) -> DataFrame:

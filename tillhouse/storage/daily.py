@@ -11,6 +11,7 @@ from tillhouse.functions.clock import ShopClock
 from tillhouse.schemas import column_names
 from tillhouse.storage.appended import NULL_PARTITION, AppendedDataset
 from tillhouse.storage.files import Location
+from tillhouse.storage.partitioned import write_partitioned
 from tillhouse.storage.revisions import Revised
 
 
@@ -45,8 +46,8 @@ class DailyDataset(AppendedDataset):
             states[name] = replace(state, batches=[appended[0], appended[-1]] if appended else None)
         rebuilt = self._dated(rows).select(*column_names(self.schema))
         # Rebalancing gives a small day one file and spreads a large day over many tasks.
-        writer = rebuilt.where(F.col("dt").isin(*days)).hint("rebalance", "dt").write
-        self.revisions.publish(states, lambda draft: writer.parquet(draft.path, partitionBy="dt"))
+        balanced = rebuilt.where(F.col("dt").isin(*days)).hint("rebalance", "dt")
+        self.revisions.publish(states, lambda draft: write_partitioned(balanced, draft, "dt"))
 
     def mark_complete(self, day: date, input_rows: int) -> None:
         """Note that the streamed rows of a day account for this many input rows."""
