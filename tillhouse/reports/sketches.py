@@ -39,7 +39,8 @@ def approx_visitors_rollup(
     """Estimate distinct devices per day, channel and area, and for their totals.
 
     Only ``days`` are read from the log. Their sketches are stored next to those of earlier runs,
-    and the estimates come from all stored sketches.
+    and the estimates come from all stored sketches. Without a range, only the days that the log
+    has entries for are replaced.
     """
     shop = Shop.open(spark, data_dir, zone).around(days)
     daily = (
@@ -47,7 +48,8 @@ def approx_visitors_rollup(
         .groupBy(shop.clock.day(F.col("ts")).alias("dt"), "ch", "ar")
         .agg(F.count("*").alias("entry_ct"), _device_sketch(F.lit(True)).alias("devices"))
     )
-    return combine_visitor_sketches(replace_days(daily, output_dir, "visitor_sketches", days))
+    stored = replace_days(daily, output_dir, "visitor_sketches", days, keep_absent=days == ALL_DAYS)
+    return combine_visitor_sketches(stored)
 
 
 def combine_visitor_sketches(sketches: DataFrame) -> DataFrame:

@@ -26,12 +26,16 @@ def replace_table(
 
 
 def replace_days(
-    rows: DataFrame, output_dir: str | None, name: str, days: DayRange = ALL_DAYS
+    rows: DataFrame,
+    output_dir: str | None,
+    name: str,
+    days: DayRange = ALL_DAYS,
+    keep_absent: bool = False,
 ) -> DataFrame:
     """Make the rows the content of ``days``, keep all other days, and return the table.
 
     There is a folder per ``dt``. Rebalancing gives a small day one file and spreads a large day
-    over many tasks.
+    over many tasks. Those of ``days`` that have no rows are emptied, unless ``keep_absent``.
     """
     spark = rows.sparkSession
     table = output_folder(spark, output_dir) / name
@@ -44,7 +48,7 @@ def replace_days(
     write_partitioned(rebuilt, table, "dt", "overwrite", partitionOverwriteMode="dynamic")
     for folder, files in earlier_files.items():
         # Spark has replaced only the days that still have rows.
-        if (table / folder).names() == files:
+        if not keep_absent and (table / folder).names() == files:
             rows.drop("dt").limit(0).write.parquet((table / folder).path, mode="overwrite")
     return spark.read.schema(rows.schema).parquet(table.path).select(*rows.columns)
 
