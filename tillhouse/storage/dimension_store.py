@@ -1,9 +1,13 @@
 """The dimension tables that the routing rules define."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import folder_name
+from tillhouse.operators.columns import having, union_all
+from tillhouse.operators.ranking import last_per_key
 from tillhouse.storage.files import Location
 from tillhouse.storage.keyed import KeyedTable
 
@@ -48,25 +52,29 @@ class DimensionStore:
         A column takes its value, null included, from the highest-seq record that has it. The store
         remembers that seq, so replayed and reordered records cannot bring back older values.
         """
-        updates = records.select(
-            "sink_table",
-            F.try_element_at("payload", "sink_pk").alias("pk"),
-            F.col("payload").alias("attrs"),
-            F.transform_values("payload", lambda _name, _value: F.col("seq")).alias("attr_seqs"),
-        ).dropna(subset="pk")
-        cells = (
-            updates.unionByName(self.rows.rows_for(updates).select(*updates.columns))
-            .select("sink_table", "pk", "attr_seqs", F.explode("attrs").alias("name", "value"))
-            .withColumn("seq", F.try_element_at("attr_seqs", "name"))
-            .groupBy("sink_table", "pk", "name")
-            .agg(F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq"))
+        keys = self.rows.keys
+        updates = having(records.withColumn("pk", F.try_element_at("payload", "sink_pk")), "pk")
+        # Of a key's records with the same columns only the last counts. So a key that changes all
+        # the time is cut down before the shuffle, and has few versions left to merge.
+        shaped = updates.select(*keys, F.map_keys("payload").alias("names"), "payload", "seq")
+        latest = last_per_key(shaped, [*keys, "names"], "seq")
+        stored = self.rows.rows_for(updates)
+        versions = union_all(
+            latest.select(*keys, _cells("payload", lambda _name: F.col("seq"))),
+            stored.select(*keys, _cells("attrs", lambda name: F.try_element_at("attr_seqs", name))),
         )
-        merged = cells.groupBy("sink_table", "pk").agg(
-            F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("attrs"),
-            F.map_from_entries(F.collect_list(F.struct("name", "seq"))).alias("attr_seqs"),
-            F.max("seq").alias("last_seq"),
+        merged = versions.groupBy(*keys).agg(_newest_cells(F.collect_list("cells")).alias("cells"))
+        named = merged.withColumn("names", F.sort_array(F.array_distinct(F.map_keys("cells"))))
+        listed = F.transform("names", lambda name: F.try_element_at("cells", name))
+        self.rows.upsert(
+            named.withColumn("listed", listed).select(
+                *keys,
+                F.map_from_arrays("names", "listed.value").alias("attrs"),
+                F.map_from_arrays("names", "listed.seq").alias("attr_seqs"),
+                F.array_max("listed.seq").alias("last_seq"),
+                folder_name(F.col("sink_table")).alias("table_folder"),
+            )
         )
-        self.rows.upsert(merged.withColumn("table_folder", folder_name(F.col("sink_table"))))
 
     def table_names(self) -> list[str]:
         """List the tables that have been created."""
@@ -84,3 +92,21 @@ class DimensionStore:
             raise KeyError(f"no dimension table is named {name!r}")
         columns = [F.col("attrs")[column].alias(column) for column in layout.column_names]
         return self.entries(name).select(*columns)
+
+
+def _cells(values: str, seq_of: Callable[[Column], Column]) -> Column:
+    """Pair every value of a map with the seq of the record that it comes from."""
+
+    def cell(name: Column, value: Column) -> Column:
+        return F.struct(seq_of(name).alias("seq"), value.alias("value"))
+
+    return F.transform_values(values, cell).alias("cells")
+
+
+def _newest_cells(versions: Column) -> Column:
+    """Merge a list of ``_cells``, keeping for each column the cell with the highest seq."""
+
+    def merge(left: Column, right: Column) -> Column:
+        return F.map_zip_with(left, right, lambda _name, one, other: F.greatest(one, other))
+
+    return F.aggregate(F.slice(versions, 2, F.size(versions)), versions[0], merge)
