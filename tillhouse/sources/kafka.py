@@ -10,7 +10,7 @@ from tillhouse import schemas
 from tillhouse.functions.values import typed_entries
 from tillhouse.sources.base import Source
 from tillhouse.sources.changes import from_messages, uniform_changes
-from tillhouse.sources.messages import read_entries, read_record
+from tillhouse.sources.messages import read_entries, read_records
 from tillhouse.sources.parquet import INPUT_SCHEMAS
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.stored import as_page_log
@@ -98,7 +98,7 @@ def decode_records(records: DataFrame, input_name: str) -> DataFrame:
     if input_name == "page_log":
         return as_page_log(decode_records(records, "pages"))
     schema = (INPUT_SCHEMAS | RECORD_LAYERS)[input_name]
-    rows = records.select(_seq().alias("position"), read_record(text, schema))
+    rows = read_records(records, text, schema, _seq().alias("position"))
     if "seq" in rows.columns:
         rows = rows.withColumn("seq", F.coalesce("seq", "position"))
     return rows.drop("position")
